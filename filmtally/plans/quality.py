@@ -25,8 +25,12 @@ RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 REASONS = ("repeat", "no_score", "not_a_number", "off_scale", "unknown_movie")
 
 
-def _classified(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Distinct rating rows with ``copies`` and the first non-repeat ``reason`` (or null)."""
+def classify_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Distinct rating rows with ``copies`` and the first non-repeat ``reason`` (or null).
+
+    Rows are grouped on all four columns (nulls group together), so the check of
+    each distinct row runs once however many copies arrived.
+    """
     distinct = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     known = catalogue_ids(movies).withColumn("known", F.lit(True))
     flagged = distinct.join(known, "movieId", "left")
@@ -47,7 +51,7 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     copy is then checked for a missing, malformed or off-scale score and for
     an unknown movie.
     """
-    c = _classified(ratings, movies)
+    c = classify_rows(ratings, movies)
     repeats = c.where(F.col("copies") > 1).select(
         *RATING_COLUMNS,
         F.explode(F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))).alias("reason"),
@@ -58,7 +62,7 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def clean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows that pass every check, one per distinct row, with the score as a number."""
-    c = _classified(ratings, movies).where(F.col("reason").isNull())
+    c = classify_rows(ratings, movies).where(F.col("reason").isNull())
     return c.select("userId", "movieId", parse_score("rating").alias("rating"), "timestamp")
 
 
