@@ -49,15 +49,13 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Of each set of identical rows, all copies but one are ``repeat``; the kept
     copy is then checked for a missing, malformed or off-scale score and for
-    an unknown movie.
+    an unknown movie.  Each distinct row is classified once and expanded to its
+    quarantined copies in the same pass.
     """
     c = classify_rows(ratings, movies)
-    repeats = c.where(F.col("copies") > 1).select(
-        *RATING_COLUMNS,
-        F.explode(F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))).alias("reason"),
-    )
-    first_copies = c.where(F.col("reason").isNotNull()).select(*RATING_COLUMNS, "reason")
-    return repeats.unionByName(first_copies)
+    repeats = F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))
+    first = F.when(F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(F.array().cast("array<string>"))
+    return c.select(*RATING_COLUMNS, F.explode(F.concat(repeats, first)).alias("reason"))
 
 
 def clean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def report_batch(
     t: Catalogue,
     requests: DataFrame,
     output_root: str,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Run every valid request, store each result, and report ``request_id, valid, rows``."""
     checked = request_checks(requests).join(

@@ -26,11 +26,27 @@ def _user_ids(users) -> list[int]:
 
 
 def _activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    movies_count = ratings.groupBy("userId").agg(F.count(F.lit(1)).alias("numOfMovies"))
-    pairs = ratings.select("userId", "movieId").distinct()
-    labels = pairs.join(movie_labels(movies), "movieId").select("userId", "genre").distinct()
-    genres_count = labels.groupBy("userId").agg(F.count(F.lit(1)).alias("numOfGenres"))
-    return movies_count.join(genres_count, "userId").select("userId", "numOfMovies", "numOfGenres")
+    """Rows per user and distinct labels per user from one scan of ratings.
+
+    Ratings are reduced to (userId, movieId) row counts, and each pair is
+    joined to its movie's label set (a left join, so ratings of unknown movies
+    still count as rows).  Exploding the set gives one row per (pair, label);
+    only a pair's first row carries its row count, so the totals are not
+    multiplied.  Two hash aggregations follow: per (user, label), which also
+    removes repeated labels, then per user.  All aggregates are fixed-width,
+    so both stay hash-based and partially aggregated.
+    """
+    pairs = ratings.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
+    label_sets = movie_labels(movies).groupBy("movieId").agg(F.collect_set("genre").alias("labels"))
+    rows = pairs.join(label_sets, "movieId", "left").select(
+        "userId", "n", F.posexplode_outer("labels").alias("pos", "genre")
+    )
+    carried = F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("n"))
+    per_label = rows.groupBy("userId", "genre").agg(F.sum(carried).alias("n"))
+    per_user = per_label.groupBy("userId").agg(
+        F.sum("n").alias("numOfMovies"), F.count("genre").alias("numOfGenres")
+    )
+    return per_user.where(F.col("numOfGenres") > 0)
 
 
 def user_activity(ratings: DataFrame, movies: DataFrame, users) -> DataFrame:
