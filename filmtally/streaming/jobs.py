@@ -150,28 +150,37 @@ def start_top_by_watches(
 ) -> StreamingQuery:
     """Keep the ``n`` most-watched catalogue movies after every batch.
 
-    Counts only grow, so a movie outside the previous top ``n`` whose count did
-    not change cannot enter it.  The new ranking is therefore the top ``n`` of
-    the previous ranking together with the movies changed in this batch; no
-    batch ever reads all movies' counts.
+    Each batch first stores the new counts of the movies it changed
+    (``<table>/counts``, a changelog of all current counts).  Counts only grow,
+    so a movie outside the previous top ``n`` whose count did not change cannot
+    enter it: the new ranking (``<table>/top``) is the top ``n`` of the
+    previous ranking together with the changed movies.  No batch reads the
+    counts of all movies.
     """
     if n < 0:
         raise ValueError("n must not be negative")
     counts = stream.groupBy("movieId").agg(F.count(F.lit(1)).alias("count"))
     titles = movie_titles(movies)
     spark = stream.sparkSession
+    counts_table = os.path.join(table, "counts")
+    top_table = os.path.join(table, "top")
 
     def store(df: DataFrame, batch_id: int) -> None:
-        changed = df.join(titles, "movieId").select("movieId", "title", "count")
-        prior = _latest_snapshot(read_log(spark, table, TOP_SCHEMA), batch_id)
+        write_batch(df.join(titles, "movieId").select("movieId", "title", "count"), counts_table, batch_id)
+        changed = _batch_rows(read_log(spark, counts_table, TOP_SCHEMA), batch_id)
+        prior = _latest_snapshot(read_log(spark, top_table, TOP_SCHEMA), batch_id)
         pool = prior.unionByName(changed).groupBy("movieId", "title").agg(F.max("count").alias("count"))
         ranked = top_n(pool, n, [F.col("count").desc(), F.col("movieId"), F.col("title")])
-        write_batch(ranked, table, batch_id)
+        write_batch(ranked, top_table, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store)
     return _start(writer, checkpoint, available_now)
 
 
+def _batch_rows(log: DataFrame, batch_id: int) -> DataFrame:
+    return log.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
+
 def _latest_snapshot(log: DataFrame, batch_id: int) -> DataFrame:
     earlier = log.where(F.col(BATCH_COLUMN) < batch_id)
     newest = earlier.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
@@ -179,7 +188,7 @@ def _latest_snapshot(log: DataFrame, batch_id: int) -> DataFrame:
 
 
 def read_top_by_watches(spark: SparkSession, table: str) -> DataFrame:
-    log = read_log(spark, table, TOP_SCHEMA)
+    log = read_log(spark, os.path.join(table, "top"), TOP_SCHEMA)
     snap = _latest_snapshot(log, 2**62)
     return snap.orderBy(F.col("count").desc(), "movieId", "title").select("title", "count")
 
@@ -288,26 +297,25 @@ def start_validate_ratings(
         same = F.lit(True)
         for col in RATING_COLUMNS:
             same = same & F.col("c." + col).eqNullSafe(F.col("s." + col))
-        marked = c.join(s_, same, "left").select("c.*", F.col("s.seen").isNotNull().alias("seen"))
-        old = marked.where("seen")
-        new = marked.where(~F.col("seen"))
-        repeats_old = old.select(
-            *RATING_COLUMNS, F.explode(F.array_repeat(F.lit("repeat"), F.col("copies").cast("int"))).alias("reason")
+        marked = c.join(s_, same, "left").select("c.*", F.col("s.seen").isNotNull().alias("seen")).persist()
+        # Every copy of a row seen before is a repeat; otherwise all copies but one
+        # are, and that one copy carries its own reason (if any).
+        kept = F.when(F.col("seen"), F.lit(0)).otherwise(F.lit(1))
+        repeats = F.array_repeat(F.lit("repeat"), (F.col("copies") - kept).cast("int"))
+        own = F.when(~F.col("seen") & F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(
+            F.array().cast("array<string>")
         )
-        repeats_new = new.where(F.col("copies") > 1).select(
-            *RATING_COLUMNS,
-            F.explode(F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))).alias("reason"),
-        )
-        flagged = new.where(F.col("reason").isNotNull()).select(*RATING_COLUMNS, "reason")
-        write_batch(new.select(*RATING_COLUMNS), os.path.join(table, "firsts"), batch_id)
-        write_batch(repeats_old.unionByName(repeats_new).unionByName(flagged), quarantine_table, batch_id)
-        write_batch(
-            new.where(F.col("reason").isNull()).select(
+        quarantined = marked.select(*RATING_COLUMNS, F.explode(F.concat(repeats, own)).alias("reason"))
+        new = marked.where(~F.col("seen"))
+        try:
+            write_batch(new.select(*RATING_COLUMNS), os.path.join(table, "firsts"), batch_id)
+            write_batch(quarantined, quarantine_table, batch_id)
+            clean = new.where(F.col("reason").isNull()).select(
                 "userId", "movieId", parse_score("rating").alias("rating"), "timestamp"
-            ),
-            clean_table,
-            batch_id,
-        )
+            )
+            write_batch(clean, clean_table, batch_id)
+        finally:
+            marked.unpersist()
 
     writer = stream.select(*RATING_COLUMNS).writeStream.foreachBatch(store)
     return _start(writer, checkpoint, available_now)
