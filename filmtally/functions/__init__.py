@@ -20,6 +20,7 @@ from filmtally.functions.text import (
     nfc,
     normalise_tag,
     path_safe,
+    with_normalised_tag,
 )
 from filmtally.functions.titles import (
     has_any_year,
@@ -48,4 +49,5 @@ __all__ = [
     "path_safe",
     "release_year",
     "round_half_away",
+    "with_normalised_tag",
 ]

@@ -7,7 +7,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -26,14 +26,37 @@ def nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
 
 
+def _trim_lower(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(" "))
+    return F.when(trimmed != "", F.lower(trimmed))
+
+
 def normalise_tag(tag: Column | str) -> Column:
     """NFC form, U+0020 spaces removed at both ends, then lower case.
 
     ``Slow``, `` slow`` and ``SLOW`` become ``slow``; composed and decomposed
     ``café`` become one text.  A tag that is empty after trimming becomes null.
     """
-    trimmed = F.btrim(nfc(_col(tag)), F.lit(" "))
-    return F.when(trimmed != "", F.lower(trimmed))
+    return _trim_lower(nfc(_col(tag)))
+
+
+# Text made only of ASCII characters is already in NFC form.
+NON_ASCII_PATTERN = r"[^\x00-\x7F]"
+
+
+def with_normalised_tag(df: DataFrame, tag: str = "tag", out: str = "tag") -> DataFrame:
+    """``df`` with ``out`` = :func:`normalise_tag` of ``tag``, null tags dropped.
+
+    Only rows holding non-ASCII text go through the Python normaliser; ASCII
+    rows are normalised by built-in expressions alone.  Python UDFs are
+    evaluated for every row that reaches them, so the split is made on rows,
+    not inside one expression.
+    """
+    present = df.where(F.col(tag).isNotNull())
+    non_ascii = F.col(tag).rlike(NON_ASCII_PATTERN)
+    plain = present.where(~non_ascii).withColumn(out, _trim_lower(F.col(tag)))
+    other = present.where(non_ascii).withColumn(out, normalise_tag(tag))
+    return plain.unionByName(other)
 
 
 # One integer argument item: optional spaces, optional sign, ASCII digits, optional spaces.

@@ -19,6 +19,7 @@ from filmtally.operators.catalog import (
     movie_years,
     titled_labels,
 )
+from filmtally.sources.sinks import write_table
 from filmtally.sources.tables import read_movies
 
 
@@ -107,6 +108,11 @@ def genre_bridge_table(movies: DataFrame) -> DataFrame:
     return genre_bridge(movies)
 
 
+def write_genre_bridge(movies: DataFrame, path: str) -> str:
+    """Store the bridge as a Parquet table at the new folder ``path``."""
+    return write_table(genre_bridge_table(movies), path)
+
+
 def movie_years_table(movies: DataFrame) -> DataFrame:
     """``movieId, title, year`` for every distinct (movieId, title)."""
     return movie_years(movies)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from filmtally.functions.labels import NO_GENRES, label_array
 from filmtally.functions.scores import is_number_text, on_scale, parse_score
 from filmtally.functions.titles import has_any_year
 from filmtally.operators.catalog import catalogue_ids
+from filmtally.operators.skew import hot_key_values, salted_join
 from filmtally.sources.sinks import is_complete, path_exists, write_table
 from filmtally.sources.tables import Catalogue, read_movies, read_ratings
 
@@ -33,7 +35,7 @@ def classify_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     distinct = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     known = catalogue_ids(movies).withColumn("known", F.lit(True))
-    flagged = distinct.join(known, "movieId", "left")
+    flagged = salted_join(distinct, known, "movieId", "left", hot=hot_key_values(ratings, "movieId"))
     score = parse_score("rating")
     reason = (
         F.when(F.col("rating").isNull(), "no_score")
@@ -44,6 +46,17 @@ def classify_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return flagged.select(*RATING_COLUMNS, "copies", reason.alias("reason"))
 
 
+def _quarantined(c: DataFrame) -> DataFrame:
+    repeats = F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))
+    first = F.when(F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(F.array().cast("array<string>"))
+    return c.select(*RATING_COLUMNS, F.explode(F.concat(repeats, first)).alias("reason"))
+
+
+def _clean(c: DataFrame) -> DataFrame:
+    kept = c.where(F.col("reason").isNull())
+    return kept.select("userId", "movieId", parse_score("rating").alias("rating"), "timestamp")
+
+
 def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Quarantined ratings rows with the first reason that applies.
 
@@ -52,28 +65,29 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     an unknown movie.  Each distinct row is classified once and expanded to its
     quarantined copies in the same pass.
     """
-    c = classify_rows(ratings, movies)
-    repeats = F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))
-    first = F.when(F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(F.array().cast("array<string>"))
-    return c.select(*RATING_COLUMNS, F.explode(F.concat(repeats, first)).alias("reason"))
+    return _quarantined(classify_rows(ratings, movies))
 
 
 def clean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows that pass every check, one per distinct row, with the score as a number."""
-    c = classify_rows(ratings, movies).where(F.col("reason").isNull())
-    return c.select("userId", "movieId", parse_score("rating").alias("rating"), "timestamp")
+    return _clean(classify_rows(ratings, movies))
 
 
 def run_validation(ratings: DataFrame, movies: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write clean rows and quarantined rows to two new tables; return rows per reason.
 
-    The classification is computed once and written to the quarantine table; the
-    report is read from what was written.
+    Rows are classified once; the classification is kept (memory, then local
+    disk) for the two writes and released afterwards.  A lost block is
+    recomputed from its lineage.  The report is read from the written
+    quarantine table.
     """
-    write_table(clean_ratings(ratings, movies), clean_path)
-    write_table(validate_ratings(ratings, movies), quarantine_path)
-    spark = ratings.sparkSession
-    written = spark.read.parquet(quarantine_path)
+    c = classify_rows(ratings, movies).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(_clean(c), clean_path)
+        write_table(_quarantined(c), quarantine_path)
+    finally:
+        c.unpersist()
+    written = ratings.sparkSession.read.parquet(quarantine_path)
     return written.groupBy("reason").agg(F.count(F.lit(1)).alias("numRows"))
 
 
@@ -98,6 +112,11 @@ def validate_movies(movies: DataFrame) -> DataFrame:
     return rows.select("movieId", "title", "genres", F.explode(found).alias("issue"))
 
 
+def write_movie_issues(movies: DataFrame, path: str) -> str:
+    """Store :func:`validate_movies` as a Parquet table at the new folder ``path``."""
+    return write_table(validate_movies(movies), path)
+
+
 def _latest_key() -> Column:
     """Ordering of competing rows of one key: timestamp, then rating text (null lowest)."""
     return F.struct("timestamp", "rating")

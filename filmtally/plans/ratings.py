@@ -16,6 +16,8 @@ from filmtally.functions.scores import parse_score
 from filmtally.operators.aggregates import mean_rating, merged_stats, watch_stats, with_score
 from filmtally.operators.catalog import catalogue_ids, movie_labels, movie_titles, movie_years
 from filmtally.operators.ranking import top_n, top_n_per_group
+from filmtally.operators.skew import hot_key_values, salted_join
+from filmtally.sources.sinks import write_table
 from filmtally.sources.tables import Catalogue, read_ratings
 
 
@@ -44,6 +46,11 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def write_movie_rating_stats(ratings: DataFrame, movies: DataFrame, path: str) -> str:
+    """Store :func:`movie_rating_stats` as a Parquet table at the new folder ``path``."""
+    return write_table(movie_rating_stats(ratings, movies), path)
+
+
 def movie_stats_by_ids(ratings: DataFrame, movies: DataFrame, movie_ids: list[int]) -> DataFrame:
     """Mean score (two places) and non-null score count for the listed movies.
 
@@ -141,7 +148,8 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     and the final grouping move one row per rater, not per rating.
     """
     pairs = ratings.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
-    orphans = pairs.join(catalogue_ids(movies), "movieId", "left_anti")
+    hot = hot_key_values(ratings, "movieId")
+    orphans = salted_join(pairs, catalogue_ids(movies), "movieId", "left_anti", hot=hot)
     return orphans.groupBy("movieId").agg(
         F.sum("n").alias("numRows"), F.count(F.lit(1)).alias("numUsers")
     )

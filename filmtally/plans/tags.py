@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmtally.functions.text import normalise_tag
+from filmtally.functions.text import with_normalised_tag
 from filmtally.sources.tables import read_tags
 
 SEPARATOR = ", "
@@ -86,7 +86,7 @@ def shared_tags_pair(tags: DataFrame, a: int, b: int) -> DataFrame:
 
 def tag_counts(tags: DataFrame) -> DataFrame:
     """Per normalised tag: rows, distinct users and distinct movies."""
-    norm = tags.select(normalise_tag("tag").alias("tag"), "userId", "movieId").where(F.col("tag").isNotNull())
+    norm = with_normalised_tag(tags.select("tag", "userId", "movieId")).where(F.col("tag").isNotNull())
     return norm.groupBy("tag").agg(
         F.count(F.lit(1)).alias("numRows"),
         F.count_distinct("userId").alias("numUsers"),

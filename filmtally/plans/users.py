@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from filmtally.functions.text import integer_items_col
 from filmtally.operators.catalog import genre_bridge, movie_labels
 from filmtally.operators.ranking import rows_at_max
+from filmtally.operators.skew import hot_key_values, salted_join
 from filmtally.sources.tables import Catalogue, read_requests
 
 
@@ -38,7 +39,8 @@ def _activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     pairs = ratings.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
     label_sets = movie_labels(movies).groupBy("movieId").agg(F.collect_set("genre").alias("labels"))
-    rows = pairs.join(label_sets, "movieId", "left").select(
+    hot = hot_key_values(ratings, "movieId")
+    rows = salted_join(pairs, label_sets, "movieId", "left", hot=hot).select(
         "userId", "n", F.posexplode_outer("labels").alias("pos", "genre")
     )
     carried = F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("n"))
@@ -63,15 +65,14 @@ def user_activity_all(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return _activity(ratings, movies)
 
 
-def _rated_bridge(pairs: DataFrame, movies: DataFrame) -> DataFrame:
-    """Label occurrences of each pair's movie: pairs x bridge on movieId."""
-    return pairs.join(genre_bridge(movies), "movieId")
-
-
 def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per (userId, genre): label occurrences over the distinct catalogue movies rated."""
+    """Per (userId, genre): label occurrences over the distinct catalogue movies rated.
+
+    The pairs-to-bridge join is salted on hot movies (found in the raw ratings).
+    """
     pairs = ratings.select("userId", "movieId").distinct()
-    return _rated_bridge(pairs, movies).groupBy("userId", "genre").agg(F.count(F.lit(1)).alias("count"))
+    rated = salted_join(pairs, genre_bridge(movies), "movieId", hot=hot_key_values(ratings, "movieId"))
+    return rated.groupBy("userId", "genre").agg(F.count(F.lit(1)).alias("count"))
 
 
 def favourite_genres(ratings: DataFrame, movies: DataFrame, users) -> DataFrame:
@@ -115,7 +116,7 @@ def favourite_genres_by_request(requests: DataFrame, ratings: DataFrame, movies:
     )
     rated = ratings.select("userId", "movieId").join(wanted, "userId").select("request_id", "movieId").distinct()
     counts = (
-        rated.join(genre_bridge(movies), "movieId")
+        salted_join(rated, genre_bridge(movies), "movieId")
         .groupBy("request_id", "genre")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmtally.functions.scores import parse_score
-from filmtally.functions.text import normalise_tag
+from filmtally.functions.text import with_normalised_tag
 from filmtally.operators.aggregates import mean_rating
 from filmtally.operators.catalog import movie_labels, movie_titles
 from filmtally.operators.ranking import top_n
@@ -231,7 +231,7 @@ def start_tag_counts(stream: DataFrame, table: str, checkpoint: str, available_n
     """Store each batch's (tag, userId, movieId) row counts after normalising tags."""
 
     def store(df: DataFrame, batch_id: int) -> None:
-        norm = df.select(normalise_tag("tag").alias("tag"), "userId", "movieId").where(F.col("tag").isNotNull())
+        norm = with_normalised_tag(df.select("tag", "userId", "movieId")).where(F.col("tag").isNotNull())
         write_batch(norm.groupBy("tag", "userId", "movieId").agg(F.count(F.lit(1)).alias("n")), table, batch_id)
 
     writer = stream.writeStream.foreachBatch(store)
