@@ -33,10 +33,46 @@ def _like_literal(text: str) -> str:
     return "%" + text.lower().replace("\\", "\\\\") + "%"
 
 
+def titled_movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row per rated catalogue (movieId, title): ``watches, numWatched, sumRating``.
+
+    Every per-movie report (statistics by id or title, rankings by total or
+    by watches) is a selection from this table, so a batch of such reports
+    can share one aggregation of the ratings.
+    """
+    return _titled_stats(watch_stats(ratings), movies)
+
+
+def _with_mean(stats: DataFrame) -> DataFrame:
+    return stats.select("movieId", "title", mean_rating().alias("avgRating"), "numWatched")
+
+
+def stats_for_ids(stats: DataFrame, movie_ids: list[int]) -> DataFrame:
+    """:func:`movie_stats_by_ids` answered from :func:`titled_movie_stats`."""
+    ids = sorted({int(m) for m in movie_ids})
+    return _with_mean(stats.where(F.col("movieId").isin(ids))).orderBy("movieId", "title")
+
+
+def stats_for_title(stats: DataFrame, text: str) -> DataFrame:
+    """:func:`movie_stats_by_title` answered from :func:`titled_movie_stats`."""
+    return _with_mean(stats.where(F.lower("title").like(_like_literal(text)))).orderBy("movieId", "title")
+
+
+def top_sum_from(stats: DataFrame, n: int) -> DataFrame:
+    """:func:`top_by_rating_sum` answered from per-movie statistics with titles."""
+    ranked = top_n(stats, n, [F.col("sumRating").desc_nulls_last(), F.col("movieId"), F.col("title")])
+    return ranked.select("title", "sumRating")
+
+
+def top_watches_from(stats: DataFrame, n: int) -> DataFrame:
+    """:func:`top_by_watches` answered from per-movie watch counts with titles."""
+    ranked = top_n(stats, n, [F.col("watches").desc(), F.col("movieId"), F.col("title")])
+    return ranked.select("title", F.col("watches").alias("count"))
+
+
 def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rated catalogue movie: ``avgRating, numWatched, sumRating, watches``."""
-    stats = _titled_stats(watch_stats(ratings), movies)
-    return stats.select(
+    return titled_movie_stats(ratings, movies).select(
         "movieId",
         "title",
         mean_rating().alias("avgRating"),
@@ -60,10 +96,7 @@ def movie_stats_by_ids(ratings: DataFrame, movies: DataFrame, movie_ids: list[in
     ids = sorted({int(m) for m in movie_ids})
     r = ratings.where(F.col("movieId").isin(ids))
     m = movies.where(F.col("movieId").isin(ids))
-    stats = _titled_stats(watch_stats(r), m)
-    return stats.select("movieId", "title", mean_rating().alias("avgRating"), "numWatched").orderBy(
-        "movieId", "title"
-    )
+    return stats_for_ids(titled_movie_stats(r, m), ids)
 
 
 def movie_stats_by_id(ratings: DataFrame, movies: DataFrame, movie_id: int) -> DataFrame:
@@ -79,26 +112,19 @@ def movie_stats_by_title(ratings: DataFrame, movies: DataFrame, text: str) -> Da
     """
     titles = movie_titles(movies).where(F.lower("title").like(_like_literal(text)))
     ids = titles.select("movieId").distinct()
-    stats = watch_stats(ratings.join(ids, "movieId", "left_semi"))
-    joined = stats.join(titles, "movieId")
-    return joined.select("movieId", "title", mean_rating().alias("avgRating"), "numWatched").orderBy(
-        "movieId", "title"
-    )
+    stats = watch_stats(ratings.join(ids, "movieId", "left_semi")).join(titles, "movieId")
+    return _with_mean(stats).orderBy("movieId", "title")
 
 
 def top_by_rating_sum(ratings: DataFrame, movies: DataFrame, n: int) -> DataFrame:
     """The ``n`` catalogue movies with the largest total score (nulls last; ties by id, title)."""
-    stats = _titled_stats(watch_stats(ratings), movies)
-    ranked = top_n(stats, n, [F.col("sumRating").desc_nulls_last(), F.col("movieId"), F.col("title")])
-    return ranked.select("title", "sumRating")
+    return top_sum_from(titled_movie_stats(ratings, movies), n)
 
 
 def top_by_watches(ratings: DataFrame, movies: DataFrame, n: int) -> DataFrame:
     """The ``n`` catalogue movies with the most ratings rows (ties by id, title)."""
-    counts = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("count"))
-    stats = _titled_stats(counts, movies)
-    ranked = top_n(stats, n, [F.col("count").desc(), F.col("movieId"), F.col("title")])
-    return ranked.select("title", "count")
+    counts = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("watches"))
+    return top_watches_from(_titled_stats(counts, movies), n)
 
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,7 +1,13 @@
 """Batch entry point: run a queue of report requests and store every result.
 
 1. All requests are validated first, in one Spark pass (:mod:`requests`).
-2. Each valid request becomes one lazy query plan over the shared tables.
+2. Work that many requests share is done once and stored for the run under
+   ``<root>/_work/<run id>``: per-movie statistics with titles (one
+   aggregation of all ratings, answering every statistics and ranking
+   request), ratings rows per (user, movie) for the users that any request
+   names (one filtered scan), and the tags of the users to compare.  Each
+   request is then a small query over those tables, not a new pass over the
+   ratings.
 3. Each result is written to its own folder, named by the request's UTC submit
    stamp, option and a path-safe form of its value.  A result is written under
    a staging name and renamed into place only once its write committed, so a
@@ -34,6 +40,7 @@ from filmtally.sources.sinks import (
     result_folder_name,
     write_by_genre,
     write_csv,
+    write_table,
 )
 from filmtally.sources.tables import Catalogue, read_requests
 
@@ -59,30 +66,67 @@ class Request:
     submitted_at: object
 
 
-def build_result(spark: SparkSession, t: Catalogue, query: str, value: str) -> DataFrame | None:
+@dataclass(frozen=True)
+class Shared:
+    """Inputs shared by the requests of one run (each a stored, small table)."""
+
+    movies: DataFrame
+    movie_stats: DataFrame | None
+    user_pairs: DataFrame | None
+    user_tags: DataFrame | None
+
+
+MOVIE_QUERIES = {"movie_stats_by_id", "movie_stats_by_title", "top_by_rating_sum", "top_by_watches"}
+USER_QUERIES = {"user_activity", "favourite_genres"}
+
+
+def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
+def prepare_shared(spark: SparkSession, t: Catalogue, valid: list["Request"], work: str) -> Shared:
+    """Compute and store the tables the valid requests share."""
+    queries = {r.query for r in valid}
+    stats = None
+    if queries & MOVIE_QUERIES:
+        stats = _store(spark, ratings.titled_movie_stats(t.ratings, t.movies), os.path.join(work, "movie_stats"))
+    user_ids = sorted({u for r in valid if r.query in USER_QUERIES for u in integer_items(r.value)})
+    pairs = None
+    if user_ids:
+        wanted = t.ratings.where(F.col("userId").isin(user_ids))
+        pairs = _store(spark, users.rated_pairs(wanted), os.path.join(work, "user_pairs"))
+    tag_ids = sorted({u for r in valid if r.query == "compare_tastes" for u in integer_items(r.value)})
+    user_tags = None
+    if tag_ids:
+        user_tags = _store(spark, t.tags.where(F.col("userId").isin(tag_ids)), os.path.join(work, "user_tags"))
+    return Shared(t.movies, stats, pairs, user_tags)
+
+
+def build_result(spark: SparkSession, s: Shared, query: str, value: str) -> DataFrame | None:
     """The result plan of one valid request; None when the query gives no result."""
     if query == "user_activity":
-        return users.user_activity(t.ratings, t.movies, integer_items(value))
+        return users.user_activity_from_pairs(s.user_pairs, s.movies, integer_items(value))
     if query == "favourite_genres":
-        return users.favourite_genres(t.ratings, t.movies, integer_items(value))
+        return users.favourite_genres_from_pairs(s.user_pairs, s.movies, integer_items(value))
     if query == "compare_tastes":
         a, b = integer_items(value)
-        counts = tags.compare_tastes_counts(spark, t.tags, a, b).collect()
+        counts = tags.compare_tastes_counts(spark, s.user_tags, a, b).collect()
         if any(r["numTags"] == 0 for r in counts):
             return None
-        return tags.compare_tastes(spark, t.tags, a, b)
+        return tags.compare_tastes(spark, s.user_tags, a, b)
     if query == "movie_stats_by_id":
-        return ratings.movie_stats_by_id(t.ratings, t.movies, integer_items(value)[0])
+        return ratings.stats_for_ids(s.movie_stats, integer_items(value))
     if query == "top_by_rating_sum":
-        return ratings.top_by_rating_sum(t.ratings, t.movies, integer_items(value)[0])
+        return ratings.top_sum_from(s.movie_stats, integer_items(value)[0])
     if query == "top_by_watches":
-        return ratings.top_by_watches(t.ratings, t.movies, integer_items(value)[0])
+        return ratings.top_watches_from(s.movie_stats, integer_items(value)[0])
     if query == "movies_by_year":
-        return catalog.movies_by_year(t.movies, value)
+        return catalog.movies_by_year(s.movies, value)
     if query == "movie_stats_by_title":
-        return ratings.movie_stats_by_title(t.ratings, t.movies, value)
+        return ratings.stats_for_title(s.movie_stats, value)
     if query == "movies_by_genre":
-        return catalog.movies_by_genre(t.movies, value.split(","))
+        return catalog.movies_by_genre(s.movies, value.split(","))
     raise ValueError(f"unknown query {query!r}")
 
 
@@ -104,17 +148,30 @@ def store_result(spark: SparkSession, df: DataFrame, query: str, folder: str, st
         raise FileExistsError(f"result folder appeared while writing: {folder}")
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete the work folder this run created (and nothing else)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def count_stored(spark: SparkSession, query: str, folder: str) -> int:
     if query == "movies_by_genre":
         return read_by_genre(spark, folder).count()
     return read_result(spark, folder, RESULT_SCHEMAS[query]).count()
 
 
-def _run_one(spark: SparkSession, t: Catalogue, req: Request, root: str, run_id: str) -> tuple[int, int]:
-    folder = os.path.join(root, result_folder_name(req.submitted_at, req.option, req.value))
+def _folder(root: str, req: Request) -> str:
+    return os.path.join(root, result_folder_name(req.submitted_at, req.option, req.value))
+
+
+def _run_one(spark: SparkSession, shared: Shared, req: Request, root: str, run_id: str) -> tuple[int, int]:
+    folder = _folder(root, req)
     if path_exists(spark, folder):
         return req.request_id, count_stored(spark, req.query, folder)
-    df = build_result(spark, t, req.query, req.value)
+    df = build_result(spark, shared, req.query, req.value)
     if df is None:
         return req.request_id, 0
     staging = os.path.join(root, "_staging", f"{os.path.basename(folder)}-{run_id}")
@@ -140,8 +197,14 @@ def report_batch(
         if r["valid"]
     ]
     run_id = uuid.uuid4().hex[:12]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done = dict(pool.map(lambda q: _run_one(spark, t, q, output_root, run_id), valid))
+    missing = [r for r in valid if not path_exists(spark, _folder(output_root, r))]
+    work = os.path.join(output_root, "_work", run_id)
+    shared = prepare_shared(spark, t, missing, work)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            done = dict(pool.map(lambda q: _run_one(spark, shared, q, output_root, run_id), valid))
+    finally:
+        _remove_own(spark, work)
     report = [(r["request_id"], bool(r["valid"]), done.get(r["request_id"])) for r in rows]
     return spark.createDataFrame(report, "request_id bigint, valid boolean, rows bigint").orderBy("request_id")
 

@@ -26,21 +26,24 @@ def _user_ids(users) -> list[int]:
     return ids
 
 
-def _activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Rows per user and distinct labels per user from one scan of ratings.
-
-    Ratings are reduced to (userId, movieId) row counts, and each pair is
-    joined to its movie's label set (a left join, so ratings of unknown movies
-    still count as rows).  Exploding the set gives one row per (pair, label);
-    only a pair's first row carries its row count, so the totals are not
-    multiplied.  Two hash aggregations follow: per (user, label), which also
-    removes repeated labels, then per user.  All aggregates are fixed-width,
-    so both stay hash-based and partially aggregated.
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """``userId, movieId, n``: ratings rows per (user, movie)."""
+    return ratings.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
+
+
+def activity_from_pairs(pairs: DataFrame, movies: DataFrame, hot: list | None = None) -> DataFrame:
+    """Rows and distinct labels per user from (userId, movieId, n) counts.
+
+    Each pair is joined to its movie's label set (a left join, so ratings of
+    unknown movies still count as rows), salted on the ``hot`` movies.
+    Exploding the set gives one row per (pair, label); only a pair's first row
+    carries its row count, so the totals are not multiplied.  Two hash
+    aggregations follow: per (user, label), which also removes repeated
+    labels, then per user.  All aggregates are fixed-width, so both stay
+    hash-based and partially aggregated.
     """
-    pairs = ratings.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
     label_sets = movie_labels(movies).groupBy("movieId").agg(F.collect_set("genre").alias("labels"))
-    hot = hot_key_values(ratings, "movieId")
-    rows = salted_join(pairs, label_sets, "movieId", "left", hot=hot).select(
+    rows = salted_join(pairs, label_sets, "movieId", "left", hot=hot or []).select(
         "userId", "n", F.posexplode_outer("labels").alias("pos", "genre")
     )
     carried = F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("n"))
@@ -55,14 +58,22 @@ def user_activity(ratings: DataFrame, movies: DataFrame, users) -> DataFrame:
     """For each listed user: ratings rows and distinct labels of rated catalogue movies.
 
     Users without ratings or without any label get no row.  Ordered by userId.
+    The user filter reaches the Parquet scan.  A listed user's pairs are spread
+    over movies, so no salting is needed here.
     """
     ids = _user_ids(users)
-    return _activity(ratings.where(F.col("userId").isin(ids)), movies).orderBy("userId")
+    return activity_from_pairs(rated_pairs(ratings.where(F.col("userId").isin(ids))), movies).orderBy("userId")
+
+
+def user_activity_from_pairs(pairs: DataFrame, movies: DataFrame, users) -> DataFrame:
+    """:func:`user_activity` answered from :func:`rated_pairs` counts."""
+    ids = _user_ids(users)
+    return activity_from_pairs(pairs.where(F.col("userId").isin(ids)), movies).orderBy("userId")
 
 
 def user_activity_all(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """:func:`user_activity` for every user in ratings."""
-    return _activity(ratings, movies)
+    """:func:`user_activity` for every user in ratings; hot movies are salted."""
+    return activity_from_pairs(rated_pairs(ratings), movies, hot=hot_key_values(ratings, "movieId"))
 
 
 def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -82,7 +93,17 @@ def favourite_genres(ratings: DataFrame, movies: DataFrame, users) -> DataFrame:
     rated no catalogue movie.  Columns ``genres, count``, ordered by label.
     """
     ids = _user_ids(users)
-    rated = ratings.where(F.col("userId").isin(ids)).select("movieId").distinct()
+    return _favourites(ratings.where(F.col("userId").isin(ids)).select("movieId"), movies)
+
+
+def favourite_genres_from_pairs(pairs: DataFrame, movies: DataFrame, users) -> DataFrame:
+    """:func:`favourite_genres` answered from :func:`rated_pairs` counts."""
+    ids = _user_ids(users)
+    return _favourites(pairs.where(F.col("userId").isin(ids)).select("movieId"), movies)
+
+
+def _favourites(rated_movies: DataFrame, movies: DataFrame) -> DataFrame:
+    rated = rated_movies.distinct()
     counts = (
         genre_bridge(movies)
         .join(rated, "movieId", "left_semi")
