@@ -27,15 +27,19 @@ RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 REASONS = ("repeat", "no_score", "not_a_number", "off_scale", "unknown_movie")
 
 
-def classify_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def classify_rows(ratings: DataFrame, movies: DataFrame, hot: list | None = None) -> DataFrame:
     """Distinct rating rows with ``copies`` and the first non-repeat ``reason`` (or null).
 
     Rows are grouped on all four columns (nulls group together), so the check of
-    each distinct row runs once however many copies arrived.
+    each distinct row runs once however many copies arrived.  The lookup of
+    the movie in the catalogue is salted on ``hot`` movies (found in the
+    ratings when not given).
     """
     distinct = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     known = catalogue_ids(movies).withColumn("known", F.lit(True))
-    flagged = salted_join(distinct, known, "movieId", "left", hot=hot_key_values(ratings, "movieId"))
+    if hot is None:
+        hot = hot_key_values(ratings, "movieId")
+    flagged = salted_join(distinct, known, "movieId", "left", hot=hot)
     score = parse_score("rating")
     reason = (
         F.when(F.col("rating").isNull(), "no_score")

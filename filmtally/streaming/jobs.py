@@ -291,8 +291,11 @@ def start_validate_ratings(
     quarantine_table = os.path.join(table, "quarantine")
 
     def store(df: DataFrame, batch_id: int) -> None:
+        batch = df.persist()
         seen = previous_batches(read_log(spark, os.path.join(table, "firsts"), CLEAN_SCHEMA), batch_id)
-        c = classify_rows(df, movies).alias("c")
+        # A micro-batch is bounded by the trigger size, so no key in it can
+        # outgrow one task; the catalogue lookup is not salted here.
+        c = classify_rows(batch, movies, hot=[]).alias("c")
         s_ = seen.withColumn("seen", F.lit(True)).alias("s")
         same = F.lit(True)
         for col in RATING_COLUMNS:
@@ -316,6 +319,7 @@ def start_validate_ratings(
             write_batch(clean, clean_table, batch_id)
         finally:
             marked.unpersist()
+            batch.unpersist()
 
     writer = stream.select(*RATING_COLUMNS).writeStream.foreachBatch(store)
     return _start(writer, checkpoint, available_now)
