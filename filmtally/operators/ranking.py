@@ -7,7 +7,8 @@
   a ``WindowGroupLimit`` before the shuffle, so a hot group contributes at most
   n rows per task.
 * :func:`rows_at_max` keeps every row tied for the maximum.  The global form
-  joins to a one-row aggregate, so nothing runs in a single partition.
+  compares with a scalar subquery (a one-row aggregate), so no window runs
+  in a single partition.
 """
 
 from __future__ import annotations
@@ -36,14 +37,13 @@ def top_n_per_group(
 def rows_at_max(df: DataFrame, measure: str, groups: list[str] | None = None) -> DataFrame:
     """Rows whose ``measure`` equals the maximum of their group (ties kept).
 
-    Without groups, the maximum is a one-row aggregate broadcast to every task:
-    its size is fixed at one row.  With groups, the input is expected to be
+    Without groups, the maximum is a scalar subquery: one value computed once
+    and used by every task.  With groups, the input is expected to be
     aggregated already (a few rows per group), so a window over each group is
     cheap and needs only the shuffle by group.
     """
     if not groups:
-        top = df.agg(F.max(measure).alias(measure))
-        return df.join(F.broadcast(top), measure, "left_semi")
+        return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())
     w = Window.partitionBy(*groups)
     best = "__max_" + measure
     return df.withColumn(best, F.max(measure).over(w)).where(F.col(measure) == F.col(best)).drop(best)

@@ -52,13 +52,13 @@ def approx_heavy_hitter_movies(ratings: DataFrame, share: float = 0.01, support:
         raise ValueError("need 0 < support <= share")
     ids = ratings.select("movieId")
     candidates = ids.stat.freqItems(["movieId"], support).select(F.explode("movieId_freqItems").alias("movieId"))
-    total = ids.agg(F.count(F.lit(1)).alias("total"))
+    total = ids.agg(F.count(F.lit(1))).scalar()
     counts = (
         ids.join(F.broadcast(candidates), "movieId")
         .groupBy("movieId")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    heavy = counts.crossJoin(F.broadcast(total)).where(F.col("n") >= F.col("total") * share)
+    heavy = counts.where(F.col("n") >= total * F.lit(share))
     return heavy.select("movieId", F.col("n").cast("double").alias("watches"))
 
 

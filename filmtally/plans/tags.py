@@ -8,7 +8,7 @@ row with a count; the text itself is rebuilt from the sorted counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.text import with_normalised_tag
@@ -46,13 +46,8 @@ def compare_tastes(spark: SparkSession, tags: DataFrame, a: int, b: int) -> Data
     """
     texts = tag_texts(tags.where(F.col("userId").isin(int(a), int(b))))
     rows = _pair(spark, a, b).join(texts, "userId")
-    both = F.count(F.lit(1)).over(Window.partitionBy())
-    return (
-        rows.withColumn("found", both)
-        .where(F.col("found") == 2)
-        .orderBy("pos")
-        .select("userId", "movieTastes")
-    )
+    found = rows.agg(F.count(F.lit(1))).scalar()
+    return rows.where(found == 2).orderBy("pos").select("userId", "movieTastes")
 
 
 def compare_tastes_counts(spark: SparkSession, tags: DataFrame, a: int, b: int) -> DataFrame:
