@@ -27,11 +27,20 @@ def literal(value) -> str:
 
 def reference_sql(name: str, **params) -> str:
     """The reference SQL of query file ``name`` with ``params`` substituted."""
-    text = resources.files("filmtally.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    node = resources.files("filmtally.plans").joinpath("sql")
+    for part in f"{name}.sql".split("/"):
+        node = node.joinpath(part)
+    text = node.read_text(encoding="utf-8")
     return Template(text).substitute({k: literal(v) for k, v in params.items()})
 
 
 def available() -> list[str]:
-    """Names of all reference SQL files."""
+    """Names of all reference SQL files (``steps/<name>`` for the step queries)."""
     folder = resources.files("filmtally.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    names = []
+    for p in folder.iterdir():
+        if p.name.endswith(".sql"):
+            names.append(p.name[:-4])
+        elif p.is_dir():
+            names.extend(f"{p.name}/{q.name[:-4]}" for q in p.iterdir() if q.name.endswith(".sql"))
+    return sorted(names)
