@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,7 @@ def nfc(text: pd.Series) -> pd.Series:
     Arrow-batched, so the cost is one vectorised pass per batch rather than a
     Python call per row.  Null stays null.
     """
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+    return text.str.normalize("NFC")
 
 
 def _trim_lower(text: Column) -> Column:

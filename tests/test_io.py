@@ -80,3 +80,20 @@ def test_write_by_genre_one_folder_per_label(spark, scratch):
     folders = sorted(d for d in os.listdir(path) if d.startswith("genre="))
     assert folders == ["genre=Comedy", "genre=Sci-Fi", "genre=comedy"]
     assert same_bag(sinks.read_by_genre(spark, path).collect(), rows.collect())
+
+
+def test_scan_rejects_files_with_other_column_order(spark, scratch):
+    a = spark.createDataFrame([(1, "A (2000)", "Drama")], "movieId bigint, title string, genres string")
+    folder = os.path.join(scratch, "mixed")
+    sinks.write_csv(a.select("movieId", "title", "genres").coalesce(1), folder)
+    sinks.write_csv(a.select("genres", "title", "movieId").coalesce(1), os.path.join(scratch, "other"))
+    other = [f for f in os.listdir(os.path.join(scratch, "other")) if f.startswith("part-")][0]
+    os.rename(os.path.join(scratch, "other", other), os.path.join(folder, "part-99999-other.csv"))
+    with pytest.raises(Exception):
+        csv_source.scan_movies(spark, folder).collect()
+
+
+def test_scan_reads_many_files(spark, scratch):
+    df = spark.createDataFrame(AWKWARD_MOVIES * 20, "movieId bigint, title string, genres string").repartition(4)
+    path = sinks.write_csv(df.select("title", "genres", "movieId"), os.path.join(scratch, "many"))
+    assert same_bag(csv_source.scan_movies(spark, path).collect(), AWKWARD_MOVIES * 20)
