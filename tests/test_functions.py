@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from filmtally.functions import (
     integer_items,
@@ -111,4 +110,3 @@ def test_integer_items_col(spark):
 def test_no_python_in_score_parsing(spark):
     plan = one_col(spark, ["4.0"]).select(parse_score("v"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
