@@ -136,8 +136,10 @@ def favourite_genres_by_request(requests: DataFrame, ratings: DataFrame, movies:
         .distinct()
     )
     rated = ratings.select("userId", "movieId").join(wanted, "userId").select("request_id", "movieId").distinct()
+    # A movie occurs at most once per request here, so no movie can dominate
+    # the join to the bridge: no salting is needed.
     counts = (
-        salted_join(rated, genre_bridge(movies), "movieId")
+        rated.join(genre_bridge(movies), "movieId")
         .groupBy("request_id", "genre")
         .agg(F.count(F.lit(1)).alias("count"))
     )
