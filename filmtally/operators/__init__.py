@@ -4,6 +4,7 @@ from filmtally.operators.aggregates import mean_rating, merged_stats, watch_stat
 from filmtally.operators.catalog import (
     catalogue_ids,
     genre_bridge,
+    label_sets,
     movie_genres,
     movie_labels,
     movie_titles,
@@ -15,6 +16,7 @@ from filmtally.operators.ranking import rows_at_max, top_n, top_n_per_group
 __all__ = [
     "catalogue_ids",
     "genre_bridge",
+    "label_sets",
     "mean_rating",
     "merged_stats",
     "movie_genres",

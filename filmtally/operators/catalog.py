@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmtally.functions.labels import explode_labels
+from filmtally.functions.labels import explode_labels, label_array
 from filmtally.functions.titles import release_year
 
 
@@ -39,9 +39,20 @@ def genre_bridge(movies: DataFrame) -> DataFrame:
     return movie_genres(movies).select("movieId", explode_labels("genres").alias("genre"))
 
 
+def label_sets(movies: DataFrame) -> DataFrame:
+    """``movieId, labels``: the set of labels each movie carries, in one aggregation.
+
+    The distinct genres texts of a movie are collected (a handful per movie),
+    then split and merged in place, so the whole set costs one shuffle.
+    """
+    texts = movies.where(F.col("genres").isNotNull()).groupBy("movieId").agg(F.collect_set("genres").alias("texts"))
+    merged = F.array_distinct(F.flatten(F.transform("texts", lambda g: label_array(g))))
+    return texts.select("movieId", merged.alias("labels"))
+
+
 def movie_labels(movies: DataFrame) -> DataFrame:
     """Distinct ``movieId, genre``: which labels a movie carries at all."""
-    return genre_bridge(movies).distinct()
+    return label_sets(movies).select("movieId", F.explode("labels").alias("genre"))
 
 
 def titled_labels(movies: DataFrame) -> DataFrame:

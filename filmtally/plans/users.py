@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.text import integer_items_col
-from filmtally.operators.catalog import genre_bridge, movie_labels
+from filmtally.operators.catalog import genre_bridge, label_sets
 from filmtally.operators.ranking import rows_at_max
 from filmtally.operators.skew import hot_key_values, salted_join
 from filmtally.sources.tables import Catalogue, read_requests
@@ -42,8 +42,7 @@ def activity_from_pairs(pairs: DataFrame, movies: DataFrame, hot: list | None =
     labels, then per user.  All aggregates are fixed-width, so both stay
     hash-based and partially aggregated.
     """
-    label_sets = movie_labels(movies).groupBy("movieId").agg(F.collect_set("genre").alias("labels"))
-    rows = salted_join(pairs, label_sets, "movieId", "left", hot=hot or []).select(
+    rows = salted_join(pairs, label_sets(movies), "movieId", "left", hot=hot or []).select(
         "userId", "n", F.posexplode_outer("labels").alias("pos", "genre")
     )
     carried = F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("n"))
