@@ -17,7 +17,6 @@ Canonical shapes:
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,14 +72,46 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "report_requests")
 
 
-@dataclass(frozen=True)
 class Catalogue:
-    """The three data tables of one dataset, lazily bound."""
-
-    ratings: DataFrame
-    movies: DataFrame
-    tags: DataFrame
+    """The three data tables of one dataset.
+
+    Built from DataFrames, or with :meth:`load` from a dataset folder, in which
+    case each table is bound on first use only: binding reads the file
+    footers for the schema, which a query that never touches a table should
+    not pay for.
+    """
+
+    def __init__(
+        self,
+        ratings: DataFrame | None = None,
+        movies: DataFrame | None = None,
+        tags: DataFrame | None = None,
+        spark: SparkSession | None = None,
+        folder: str | None = None,
+    ) -> None:
+        self._frames = {"ratings": ratings, "movies": movies, "tags": tags}
+        self._spark = spark
+        self._folder = folder
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Catalogue":
-        return cls(read_ratings(spark, folder), read_movies(spark, folder), read_tags(spark, folder))
+        return cls(spark=spark, folder=folder)
+
+    def _table(self, name: str) -> DataFrame:
+        if self._frames[name] is None:
+            if self._spark is None or self._folder is None:
+                raise ValueError(f"no {name} table given")
+            self._frames[name] = read_table(self._spark, self._folder, name)
+        return self._frames[name]
+
+    @property
+    def ratings(self) -> DataFrame:
+        return self._table("ratings")
+
+    @property
+    def movies(self) -> DataFrame:
+        return self._table("movies")
+
+    @property
+    def tags(self) -> DataFrame:
+        return self._table("tags")
