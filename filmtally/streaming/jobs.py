@@ -30,6 +30,7 @@ from filmtally.streaming.tables import (
     previous_batches,
     read_changelog,
     read_log,
+    read_snapshot,
     write_batch,
 )
 
@@ -168,7 +169,7 @@ def start_top_by_watches(
     def store(df: DataFrame, batch_id: int) -> None:
         write_batch(df.join(titles, "movieId").select("movieId", "title", "count"), counts_table, batch_id)
         changed = _batch_rows(read_log(spark, counts_table, TOP_SCHEMA), batch_id)
-        prior = _latest_snapshot(read_log(spark, top_table, TOP_SCHEMA), batch_id)
+        prior = read_snapshot(spark, top_table, TOP_SCHEMA, before=batch_id)
         pool = prior.unionByName(changed).groupBy("movieId", "title").agg(F.max("count").alias("count"))
         ranked = top_n(pool, n, [F.col("count").desc(), F.col("movieId"), F.col("title")])
         write_batch(ranked, top_table, batch_id)
@@ -181,15 +182,8 @@ def _batch_rows(log: DataFrame, batch_id: int) -> DataFrame:
     return log.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
 
 
-def _latest_snapshot(log: DataFrame, batch_id: int) -> DataFrame:
-    earlier = log.where(F.col(BATCH_COLUMN) < batch_id)
-    newest = earlier.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return earlier.join(newest, BATCH_COLUMN, "left_semi").drop(BATCH_COLUMN)
-
-
 def read_top_by_watches(spark: SparkSession, table: str) -> DataFrame:
-    log = read_log(spark, os.path.join(table, "top"), TOP_SCHEMA)
-    snap = _latest_snapshot(log, 2**62)
+    snap = read_snapshot(spark, os.path.join(table, "top"), TOP_SCHEMA)
     return snap.orderBy(F.col("count").desc(), "movieId", "title").select("title", "count")
 
 
@@ -259,8 +253,7 @@ def start_upsert_latest(stream: DataFrame, table: str, checkpoint: str, availabl
     spark = stream.sparkSession
 
     def store(df: DataFrame, batch_id: int) -> None:
-        log = read_log(spark, table, RATINGS_SCHEMA)
-        prior = _latest_snapshot(log, batch_id)
+        prior = read_snapshot(spark, table, RATINGS_SCHEMA, before=batch_id)
         write_batch(latest_per_pair(prior.unionByName(df.select(*RATING_COLUMNS))), table, batch_id)
 
     writer = stream.select(*RATING_COLUMNS).writeStream.foreachBatch(store)
@@ -268,7 +261,7 @@ def start_upsert_latest(stream: DataFrame, table: str, checkpoint: str, availabl
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return _latest_snapshot(read_log(spark, table, RATINGS_SCHEMA), 2**62)
+    return read_snapshot(spark, table, RATINGS_SCHEMA)
 
 
 # Validation: clean and quarantined rows appended per batch.

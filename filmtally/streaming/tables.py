@@ -50,6 +50,35 @@ def read_changelog(spark: SparkSession, table: str, schema: str, keys: list[str]
     return latest.select(*keys, *[F.col("v." + c).alias(c) for c in values])
 
 
+def batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the batches stored in ``table`` whose write completed, ascending."""
+    if not path_exists(spark, table):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = BATCH_COLUMN + "="
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def read_snapshot(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest complete batch folder of a snapshot table (ids below ``before``).
+
+    Only that one folder is read; earlier snapshots stay as history.  Empty,
+    with ``schema``, when there is none yet.
+    """
+    ids = [b for b in batch_ids(spark, table) if before is None or b < before]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(table, ids[-1]))
+
+
 def previous_batches(log: DataFrame, batch_id: int) -> DataFrame:
     """Rows of batches before ``batch_id`` (a replayed batch never sees itself)."""
     return log.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
