@@ -197,12 +197,14 @@ def start_user_activity(
     labels = movie_labels(movies)
 
     def store(df: DataFrame, batch_id: int) -> None:
-        counts = df.groupBy("userId").agg(F.count(F.lit(1)).alias("rows"))
-        pairs = (
-            df.select("userId", "movieId").distinct().join(labels, "movieId").select("userId", "genre").distinct()
-        )
-        write_batch(counts, os.path.join(table, "rows"), batch_id)
-        write_batch(pairs, os.path.join(table, "labels"), batch_id)
+        batch = df.persist()
+        try:
+            counts = batch.groupBy("userId").agg(F.count(F.lit(1)).alias("rows"))
+            pairs = batch.select("userId", "movieId").distinct().join(labels, "movieId")
+            write_batch(counts, os.path.join(table, "rows"), batch_id)
+            write_batch(pairs.select("userId", "genre").distinct(), os.path.join(table, "labels"), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = stream.select("userId", "movieId").writeStream.foreachBatch(store)
     return _start(writer, checkpoint, available_now)
