@@ -20,9 +20,11 @@ from filmtally.sources.tables import read_ratings
 def approx_distinct_counts(ratings: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct users, movies and (user, movie) pairs.
 
-    ``lg_k = 16`` gives a relative standard error of about 0.4%.
+    ``lg_k = 16`` gives a relative standard error of about 0.4%.  A pair is
+    sketched as its 64-bit hash: no string is built per row, and hash
+    collisions (about n^2 / 2^65) are negligible next to the sketch error.
     """
-    pair = F.concat_ws(":", F.col("userId").cast("string"), F.col("movieId").cast("string"))
+    pair = F.xxhash64("userId", "movieId")
     return ratings.agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).cast("double").alias("users"),
         F.hll_sketch_estimate(F.hll_sketch_agg("movieId", lg_k)).cast("double").alias("movies"),
