@@ -139,13 +139,20 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
 
 
 def store_result(spark: SparkSession, df: DataFrame, query: str, folder: str, staging: str) -> None:
-    """Write ``df`` to ``staging`` and move it to ``folder`` once complete."""
+    """Write ``df`` to ``staging`` and move it to ``folder`` once complete.
+
+    If ``folder`` appeared meanwhile (an identical request submitted in the same
+    second stores the same result there), it is kept and this run's staging
+    copy is dropped.
+    """
     if query == "movies_by_genre":
         write_by_genre(df, staging)
     else:
         write_csv(df, staging)
     if path_exists(spark, folder) or not _rename(spark, staging, folder):
-        raise FileExistsError(f"result folder appeared while writing: {folder}")
+        if not path_exists(spark, folder):
+            raise OSError(f"could not move {staging} to {folder}")
+        _remove_own(spark, staging)
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:

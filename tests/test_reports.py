@@ -81,3 +81,12 @@ def test_report_batch_writes_each_valid_result_once(spark, scratch):
     again = {r["request_id"]: (r["valid"], r["rows"]) for r in report_batch(spark, t, requests_df(spark), scratch).collect()}
     assert again == report
     assert {d: os.path.getmtime(os.path.join(scratch, d)) for d in folders} == stamps
+
+
+def test_identical_requests_share_one_folder(spark, scratch):
+    t = fixtures.catalogue(spark)
+    rows = [(1, "-list-watches", "3", WHEN), (2, "-list-watches", "3", WHEN)]
+    reqs = spark.createDataFrame(rows, "request_id bigint, option string, value string, submitted_at timestamp")
+    report = sorted(tuple(r) for r in report_batch(spark, t, reqs, scratch).collect())
+    assert report == [(1, True, 3), (2, True, 3)]
+    assert [d for d in os.listdir(scratch) if not d.startswith("_")] == ["20250103T012207Z-list-watches-3"]
