@@ -181,7 +181,7 @@ def _run_one(spark: SparkSession, shared: Shared, req: Request, root: str, run_i
     df = build_result(spark, shared, req.query, req.value)
     if df is None:
         return req.request_id, 0
-    staging = os.path.join(root, "_staging", f"{os.path.basename(folder)}-{run_id}")
+    staging = os.path.join(root, "_staging", f"{os.path.basename(folder)}-{run_id}-{req.request_id}")
     store_result(spark, df, req.query, folder, staging)
     return req.request_id, count_stored(spark, req.query, folder)
 
