@@ -90,3 +90,37 @@ def test_identical_requests_share_one_folder(spark, scratch):
     report = sorted(tuple(r) for r in report_batch(spark, t, reqs, scratch).collect())
     assert report == [(1, True, 3), (2, True, 3)]
     assert [d for d in os.listdir(scratch) if not d.startswith("_")] == ["20250103T012207Z-list-watches-3"]
+
+
+def test_report_rows_equal_direct_queries(spark, data_dir, scratch):
+    """Each stored result has as many rows as its query run on its own."""
+    from filmtally.functions.text import integer_items
+    from filmtally.plans import catalog as catalog_plans
+    from filmtally.plans import ratings as rating_plans
+    from filmtally.plans import tags as tag_plans
+    from filmtally.plans import users as user_plans
+    from filmtally.sources.tables import Catalogue, read_requests
+
+    folder = os.path.join(data_dir, "sf0.001")
+    t = Catalogue.load(spark, folder)
+    requests = read_requests(spark, folder)
+    report = {r["request_id"]: r for r in report_batch(spark, t, requests, scratch).collect()}
+    checks = {r["request_id"]: r for r in request_checks(requests).collect()}
+    direct = {
+        "user_activity": lambda v: user_plans.user_activity(t.ratings, t.movies, integer_items(v)),
+        "favourite_genres": lambda v: user_plans.favourite_genres(t.ratings, t.movies, integer_items(v)),
+        "movie_stats_by_id": lambda v: rating_plans.movie_stats_by_id(t.ratings, t.movies, integer_items(v)[0]),
+        "movie_stats_by_title": lambda v: rating_plans.movie_stats_by_title(t.ratings, t.movies, v),
+        "top_by_rating_sum": lambda v: rating_plans.top_by_rating_sum(t.ratings, t.movies, integer_items(v)[0]),
+        "top_by_watches": lambda v: rating_plans.top_by_watches(t.ratings, t.movies, integer_items(v)[0]),
+        "movies_by_year": lambda v: catalog_plans.movies_by_year(t.movies, v),
+        "movies_by_genre": lambda v: catalog_plans.movies_by_genre(t.movies, v.split(",")),
+        "compare_tastes": lambda v: tag_plans.compare_tastes(spark, t.tags, *integer_items(v)),
+    }
+    for r in requests.collect():
+        rid = r["request_id"]
+        assert report[rid]["valid"] == checks[rid]["valid"]
+        if not checks[rid]["valid"]:
+            assert report[rid]["rows"] is None
+            continue
+        assert report[rid]["rows"] == direct[checks[rid]["query"]](r["value"]).count(), r
