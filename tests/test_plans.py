@@ -62,3 +62,28 @@ def test_group_limit_before_shuffle(t):
 def test_no_python_in_hot_path(t, build):
     p = plan(build(t))
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+
+
+def _all_jobs():
+    from filmtally.plans import batched, catalog, quality, ratings, requests, sketches, steps, tags, users
+
+    jobs = []
+    for module in (batched, catalog, quality, ratings, requests, sketches, tags, users):
+        jobs += [getattr(module, n) for n in dir(module) if n.endswith("_job")]
+    jobs += [
+        f
+        for n, f in vars(steps).items()
+        if not n.startswith("_") and callable(f) and getattr(f, "__module__", "") == steps.__name__
+    ]
+    return jobs
+
+
+def test_no_cross_joins(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for job in _all_jobs():
+        p = plan(job(spark, folder))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
+
+
+def test_hot_movies_are_salted(t):
+    assert "__salt" in plan(users.user_activity_all(t.ratings, t.movies))
