@@ -22,6 +22,7 @@ jobs overlap on the cluster; each job is still an ordinary distributed plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -186,6 +187,10 @@ def _run_one(spark: SparkSession, shared: Shared, req: Request, root: str, run_i
     return req.request_id, count_stored(spark, req.query, folder)
 
 
+def _utc(epoch_seconds: int) -> dt.datetime:
+    return dt.datetime.fromtimestamp(epoch_seconds, tz=dt.timezone.utc)
+
+
 def report_batch(
     spark: SparkSession,
     t: Catalogue,
@@ -194,12 +199,15 @@ def report_batch(
     parallelism: int = 8,
 ) -> DataFrame:
     """Run every valid request, store each result, and report ``request_id, valid, rows``."""
+    # Submit times travel as epoch seconds: a collected timestamp would be
+    # converted to the local time zone of the Python process.
     checked = request_checks(requests).join(
-        requests.select("request_id", "option", "value", "submitted_at"), "request_id"
+        requests.select("request_id", "option", "value", F.unix_timestamp("submitted_at").alias("submitted")),
+        "request_id",
     )
     rows = checked.collect()
     valid = [
-        Request(r["request_id"], r["query"], r["option"], r["value"], r["submitted_at"])
+        Request(r["request_id"], r["query"], r["option"], r["value"], _utc(r["submitted"]))
         for r in rows
         if r["valid"]
     ]
