@@ -9,7 +9,7 @@ from filmtally.plans.reports import report_batch
 from filmtally.plans.requests import request_checks
 from tests import fixtures
 
-WHEN = dt.datetime(2025, 1, 3, 1, 22, 7)
+WHEN = dt.datetime(2025, 1, 3, 1, 22, 7, tzinfo=dt.timezone.utc)
 
 REQUESTS = [
     (1, "-search-user-id", "1,2,4"),
