@@ -7,8 +7,6 @@ timestamp (then the rating text), never by file order.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +80,8 @@ def run_validation(ratings: DataFrame, movies: DataFrame, clean_path: str, quara
 
     Rows are classified once; the classification is kept (memory, then local
     disk) for the two writes and released afterwards.  A lost block is
-    recomputed from its lineage.  The report is read from the written
-    quarantine table.
+    recomputed from its lineage.  The report, one row per reason in check
+    order with zero counts included, is read from the written quarantine.
     """
     c = classify_rows(ratings, movies).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -91,8 +89,11 @@ def run_validation(ratings: DataFrame, movies: DataFrame, clean_path: str, quara
         write_table(_quarantined(c), quarantine_path)
     finally:
         c.unpersist()
-    written = ratings.sparkSession.read.parquet(quarantine_path)
-    return written.groupBy("reason").agg(F.count(F.lit(1)).alias("numRows"))
+    spark = ratings.sparkSession
+    counts = spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("numRows"))
+    reasons = spark.createDataFrame([(i, r) for i, r in enumerate(REASONS)], "pos int, reason string")
+    report = reasons.join(counts, "reason", "left").orderBy("pos")
+    return report.select("reason", F.coalesce("numRows", F.lit(0)).alias("numRows"))
 
 
 def validate_movies(movies: DataFrame) -> DataFrame:
@@ -187,10 +188,6 @@ def upsert_ratings(spark: SparkSession, batches: list[DataFrame], target: str) -
     return read_target(spark, target)
 
 
-def combine(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 # Dataset-folder forms.
 
 

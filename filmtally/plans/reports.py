@@ -226,12 +226,3 @@ def report_batch(
 
 def report_batch_job(spark: SparkSession, folder: str, output_root: str) -> DataFrame:
     return report_batch(spark, Catalogue.load(spark, folder), read_requests(spark, folder), output_root)
-
-
-def requests_summary(report: DataFrame) -> DataFrame:
-    """Counts of valid and invalid requests and of stored result rows."""
-    return report.agg(
-        F.count_if("valid").alias("valid"),
-        F.count_if(~F.col("valid")).alias("invalid"),
-        F.sum("rows").alias("rows"),
-    )

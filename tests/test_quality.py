@@ -48,13 +48,13 @@ def test_run_validation_writes_both_tables(spark, scratch):
     counts = quality.run_validation(
         ratings(spark), fixtures.movies(spark), os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
     )
-    assert dict((r["reason"], r["numRows"]) for r in counts.collect()) == {
-        "repeat": 2,
-        "no_score": 1,
-        "not_a_number": 1,
-        "off_scale": 1,
-        "unknown_movie": 1,
-    }
+    assert [tuple(r) for r in counts.collect()] == [
+        ("repeat", 2),
+        ("no_score", 1),
+        ("not_a_number", 1),
+        ("off_scale", 1),
+        ("unknown_movie", 1),
+    ]
     clean = spark.read.parquet(os.path.join(scratch, "clean")).collect()
     assert same_bag(clean, [(1, 2, 4.0, 10), (2, 10, 4.0, 14), (3, 12, 2.5, 16), (3, 12, 3.0, 17)])
 
