@@ -1,4 +1,4 @@
-"""A tiny hand-built catalogue with the awkward cases in it.
+"""A tiny hand-built catalogue with the awkward cases in it (all made up).
 
 Repeated and orphan ratings, null and malformed scores, labels differing only
 in case, a title without a year, a year at the start of a title, null genres,

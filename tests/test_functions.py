@@ -24,6 +24,7 @@ def one_col(spark, values, kind="string"):
 
 
 def test_parse_score(spark):
+    # Made-up rating texts, malformed on purpose.
     values = ["4.0", "4", "+3.5", "-1", "5.5", "0.0", "oops", "4,5", "n/a", "?", "four", "", " 4.0", "4.0\n", None]
     got = [r[0] for r in one_col(spark, values).select(parse_score("v")).collect()]
     assert got == [4.0, 4.0, 3.5, -1.0, 5.5, 0.0] + [None] * 9

@@ -11,6 +11,7 @@ from tests import fixtures
 
 WHEN = dt.datetime(2025, 1, 3, 1, 22, 7, tzinfo=dt.timezone.utc)
 
+# Made-up request queue: valid and malformed values of every option.
 REQUESTS = [
     (1, "-search-user-id", "1,2,4"),
     (2, "-search-user-id", "7,x"),
