@@ -208,6 +208,21 @@ def watches_per_day(ratings: DataFrame) -> DataFrame:
     return per_user.groupBy("day").agg(F.sum("n").alias("watches"), F.count(F.lit(1)).alias("raters"))
 
 
+def watches_per_hour(ratings: DataFrame) -> DataFrame:
+    """Ratings rows per UTC hour of day (0-23) and ISO weekday (1 Monday .. 7 Sunday).
+
+    Computed from epoch seconds with integer arithmetic, so the result does not
+    depend on the session time zone; 1970-01-01 was a Thursday.
+    """
+    ts = F.col("timestamp")
+    hour = F.pmod(ts, F.lit(86400)).cast("bigint") / 3600
+    day = F.floor(ts / 86400)
+    weekday = F.pmod(day + 3, F.lit(7)) + 1
+    return ratings.groupBy(
+        F.floor(hour).cast("int").alias("hour"), weekday.cast("int").alias("weekday")
+    ).agg(F.count(F.lit(1)).alias("watches"))
+
+
 def rating_value_counts(ratings: DataFrame) -> DataFrame:
     """Rows per parsed score; one row with a null score for null or malformed text."""
     return (
@@ -316,6 +331,10 @@ def watches_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return watches_per_day(read_ratings(spark, folder))
 
 
+def watches_per_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    return watches_per_hour(read_ratings(spark, folder))
+
+
 def rating_value_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return rating_value_counts(read_ratings(spark, folder))
 
