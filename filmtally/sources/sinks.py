@@ -16,6 +16,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmtally.functions.text import path_safe
 from filmtally.sources.csv import CSV_READ_OPTIONS
@@ -90,14 +91,16 @@ def read_by_genre(spark: SparkSession, path: str) -> DataFrame:
     """Read a :func:`write_by_genre` folder back as ``genre, movieId, title``.
 
     The explicit schema keeps labels such as ``1995`` as text instead of letting
-    partition discovery infer numbers.
+    partition discovery infer numbers.  Spark stores an empty partition value
+    in its default (null) folder; a stored label is never null (labels come
+    from splitting non-null text), so that folder reads back as the empty label.
     """
     df = (
         spark.read.options(**CSV_READ_OPTIONS)
         .schema("movieId bigint, title string, genre string")
         .csv(path)
     )
-    return df.select("genre", "movieId", "title")
+    return df.select(F.coalesce("genre", F.lit("")).alias("genre"), "movieId", "title")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:

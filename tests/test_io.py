@@ -97,3 +97,11 @@ def test_scan_reads_many_files(spark, scratch):
     df = spark.createDataFrame(AWKWARD_MOVIES * 20, "movieId bigint, title string, genres string").repartition(4)
     path = sinks.write_csv(df.select("title", "genres", "movieId"), os.path.join(scratch, "many"))
     assert same_bag(csv_source.scan_movies(spark, path).collect(), AWKWARD_MOVIES * 20)
+
+
+def test_awkward_labels_round_trip_through_folders(spark, scratch):
+    # Made-up labels with spaces, a slash, brackets, an equals sign and an empty label.
+    rows = [(" Drama", 1, "a"), ("A/B", 2, "b"), ("(no genres listed)", 3, "c"), ("", 4, "d"), ("x=y %", 5, "e")]
+    df = spark.createDataFrame(rows, "genre string, movieId bigint, title string")
+    path = sinks.write_by_genre(df, os.path.join(scratch, "labels"))
+    assert same_bag(sinks.read_by_genre(spark, path).collect(), rows)
