@@ -78,6 +78,14 @@ def integer_items(value: str) -> list[int] | None:
     return [int(i.strip(" ")) for i in items]
 
 
+BIGINT_MIN, BIGINT_MAX = -(2**63), 2**63 - 1
+
+
+def bigint_ids(values) -> list[int]:
+    """Distinct ids that fit a BIGINT, sorted; larger values can match no id and are dropped."""
+    return sorted({int(v) for v in values if BIGINT_MIN <= int(v) <= BIGINT_MAX})
+
+
 def integer_items_col(value: Column | str) -> Column:
     """Spark form of :func:`integer_items`: an array of longs, or null if any item fails."""
     items = F.split(_col(value), ",", -1)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.scores import parse_score
+from filmtally.functions.text import bigint_ids
 from filmtally.operators.aggregates import mean_rating, merged_stats, watch_stats, with_score
 from filmtally.operators.catalog import catalogue_ids, movie_labels, movie_titles, movie_years
 from filmtally.operators.ranking import top_n, top_n_per_group
@@ -49,7 +50,7 @@ def _with_mean(stats: DataFrame) -> DataFrame:
 
 def stats_for_ids(stats: DataFrame, movie_ids: list[int]) -> DataFrame:
     """:func:`movie_stats_by_ids` answered from :func:`titled_movie_stats`."""
-    ids = sorted({int(m) for m in movie_ids})
+    ids = bigint_ids(movie_ids)
     return _with_mean(stats.where(F.col("movieId").isin(ids))).orderBy("movieId", "title")
 
 
@@ -93,7 +94,7 @@ def movie_stats_by_ids(ratings: DataFrame, movies: DataFrame, movie_ids: list[in
     The id filter reaches the Parquet scan of both tables.  One row per
     distinct (movieId, title) with at least one ratings row.
     """
-    ids = sorted({int(m) for m in movie_ids})
+    ids = bigint_ids(movie_ids)
     r = ratings.where(F.col("movieId").isin(ids))
     m = movies.where(F.col("movieId").isin(ids))
     return stats_for_ids(titled_movie_stats(r, m), ids)

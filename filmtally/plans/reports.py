@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.functions.text import integer_items
+from filmtally.functions.text import bigint_ids, integer_items
 from filmtally.plans import catalog, ratings, tags, users
 from filmtally.plans.requests import request_checks
 from filmtally.sources.sinks import (
@@ -92,12 +92,12 @@ def prepare_shared(spark: SparkSession, t: Catalogue, valid: list["Request"], wo
     stats = None
     if queries & MOVIE_QUERIES:
         stats = _store(spark, ratings.titled_movie_stats(t.ratings, t.movies), os.path.join(work, "movie_stats"))
-    user_ids = sorted({u for r in valid if r.query in USER_QUERIES for u in integer_items(r.value)})
+    user_ids = bigint_ids(u for r in valid if r.query in USER_QUERIES for u in integer_items(r.value))
     pairs = None
     if user_ids:
         wanted = t.ratings.where(F.col("userId").isin(user_ids))
         pairs = _store(spark, users.rated_pairs(wanted), os.path.join(work, "user_pairs"))
-    tag_ids = sorted({u for r in valid if r.query == "compare_tastes" for u in integer_items(r.value)})
+    tag_ids = bigint_ids(u for r in valid if r.query == "compare_tastes" for u in integer_items(r.value))
     user_tags = None
     if tag_ids:
         user_tags = _store(spark, t.tags.where(F.col("userId").isin(tag_ids)), os.path.join(work, "user_tags"))
@@ -112,6 +112,8 @@ def build_result(spark: SparkSession, s: Shared, query: str, value: str) -> Data
         return users.favourite_genres_from_pairs(s.user_pairs, s.movies, integer_items(value))
     if query == "compare_tastes":
         a, b = integer_items(value)
+        if len(bigint_ids([a, b])) < len({a, b}):
+            return None  # an id beyond BIGINT has no tags
         counts = tags.compare_tastes_counts(spark, s.user_tags, a, b).collect()
         if any(r["numTags"] == 0 for r in counts):
             return None

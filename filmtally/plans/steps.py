@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from filmtally.functions.labels import explode_labels, lower_labels_match
 from filmtally.functions.scores import parse_score, round_half_away
+from filmtally.functions.text import bigint_ids
 from filmtally.functions.titles import holds_year
 from filmtally.operators.aggregates import watch_stats
 from filmtally.operators.catalog import genre_bridge, movie_labels, movie_titles
@@ -44,7 +45,7 @@ def filter_equals(spark: SparkSession, folder: str, movie_id: int = 12) -> DataF
 
 def filter_users(spark: SparkSession, folder: str, users=(1, 2, 4)) -> DataFrame:
     """Ratings rows of the listed users; the list reaches the Parquet scan."""
-    return read_ratings(spark, folder).where(F.col("userId").isin(sorted({int(u) for u in users})))
+    return read_ratings(spark, folder).where(F.col("userId").isin(bigint_ids(users)))
 
 
 def filter_title(spark: SparkSession, folder: str, text: str = "ring") -> DataFrame:
@@ -101,7 +102,7 @@ def join_totals_movies(spark: SparkSession, folder: str) -> DataFrame:
 def semi_join_watched(spark: SparkSession, folder: str, users=(1, 2, 3)) -> DataFrame:
     """Bridge rows of the catalogue movies any listed user rated."""
     t = Catalogue.load(spark, folder)
-    rated = t.ratings.where(F.col("userId").isin(sorted({int(u) for u in users}))).select("movieId")
+    rated = t.ratings.where(F.col("userId").isin(bigint_ids(users))).select("movieId")
     return genre_bridge(t.movies).join(rated.distinct(), "movieId", "left_semi")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.functions.text import integer_items_col
+from filmtally.functions.text import bigint_ids, integer_items_col
 from filmtally.operators.catalog import genre_bridge, label_sets
 from filmtally.operators.ranking import rows_at_max
 from filmtally.operators.skew import hot_key_values, salted_join
@@ -20,10 +20,10 @@ from filmtally.sources.tables import Catalogue, read_requests
 
 
 def _user_ids(users) -> list[int]:
-    ids = sorted({int(u) for u in users})
-    if not ids:
+    users = list(users)
+    if not users:
         raise ValueError("at least one user id is required")
-    return ids
+    return bigint_ids(users)
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:

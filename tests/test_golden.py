@@ -115,3 +115,10 @@ def test_watches_cover_scores(t):
     """A movie's watches are never fewer than its counted scores."""
     stats = ratings.movie_rating_stats(t.ratings, t.movies).collect()
     assert all(r["watches"] >= r["numWatched"] for r in stats)
+
+
+def test_ids_beyond_bigint_match_nothing(t):
+    huge = 99999999999999999999999
+    assert rows(users.user_activity(t.ratings, t.movies, [1, huge])) == [(1, 4, 3)]
+    assert rows(users.favourite_genres(t.ratings, t.movies, [huge])) == []
+    assert rows(ratings.movie_stats_by_ids(t.ratings, t.movies, [12, huge])) == [(12, "Harbour (2001)", 2.67, 3)]
