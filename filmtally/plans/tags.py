@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.functions.text import with_normalised_tag
+from filmtally.functions.text import bigint_ids, with_normalised_tag
 from filmtally.sources.tables import read_tags
 
 SEPARATOR = ", "
@@ -19,7 +19,14 @@ SEPARATOR = ", "
 
 def _pair(spark: SparkSession, a: int, b: int) -> DataFrame:
     """The two requested users with their position: a fixed two-row frame."""
-    return spark.createDataFrame([(0, int(a)), (1, int(b))], "pos int, userId bigint")
+    return spark.createDataFrame([(0, _user(a)), (1, _user(b))], "pos int, userId bigint")
+
+
+def _user(u) -> int:
+    """A user id as an int; ids must fit a BIGINT to be named in a result row."""
+    if len(bigint_ids([u])) != 1:
+        raise ValueError(f"user id {u} does not fit a BIGINT")
+    return int(u)
 
 
 def tag_texts(tags: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def compare_tastes(spark: SparkSession, tags: DataFrame, a: int, b: int) -> Data
     Empty when either user has no tags rows at all; two identical rows when
     ``a == b``.  Only the two users' rows are read (the filter reaches the scan).
     """
-    texts = tag_texts(tags.where(F.col("userId").isin(int(a), int(b))))
+    texts = tag_texts(tags.where(F.col("userId").isin(_user(a), _user(b))))
     rows = _pair(spark, a, b).join(texts, "userId")
     found = rows.agg(F.count(F.lit(1))).scalar()
     return rows.where(found == 2).orderBy("pos").select("userId", "movieTastes")
@@ -53,7 +60,7 @@ def compare_tastes(spark: SparkSession, tags: DataFrame, a: int, b: int) -> Data
 def compare_tastes_counts(spark: SparkSession, tags: DataFrame, a: int, b: int) -> DataFrame:
     """Tags rows of ``a`` and ``b`` (null tags and repeats included; 0 when none)."""
     counts = (
-        tags.where(F.col("userId").isin(int(a), int(b)))
+        tags.where(F.col("userId").isin(_user(a), _user(b)))
         .groupBy("userId")
         .agg(F.count(F.lit(1)).alias("numTags"))
     )
@@ -69,9 +76,9 @@ def user_tag_counts(tags: DataFrame) -> DataFrame:
 
 def shared_tags_pair(tags: DataFrame, a: int, b: int) -> DataFrame:
     """Tag texts both ``a`` and ``b`` used, with each user's row count."""
-    if int(a) == int(b):
+    if _user(a) == _user(b):
         raise ValueError("shared tags need two different users")
-    rows = tags.where(F.col("userId").isin(int(a), int(b)) & F.col("tag").isNotNull())
+    rows = tags.where(F.col("userId").isin(_user(a), _user(b)) & F.col("tag").isNotNull())
     counts = rows.groupBy("tag").agg(
         F.count_if(F.col("userId") == int(a)).alias("countA"),
         F.count_if(F.col("userId") == int(b)).alias("countB"),
