@@ -6,6 +6,8 @@ command-line use and find the shared folder for intermediate tables.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the queries are designed for: adaptive execution re-plans joins
@@ -41,3 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
     return d
+
+
+def work_dir(spark: SparkSession) -> str:
+    """:func:`shared_dir`, or on a local master, where all tasks share one disk, a new temporary folder if none is set."""
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        if spark.sparkContext.master.split("[")[0] == "local":
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="filmtally-"))
+    return shared_dir(spark)
