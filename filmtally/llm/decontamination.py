@@ -14,7 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
-from itertools import chain
+from itertools import chain, repeat
 from math import inf, log
 from typing import NamedTuple
 
@@ -26,13 +26,17 @@ from pyspark.sql.types import StructType
 
 from filmtally.llm.text import lower_bytes, map_slices
 
-EDGES = b".,;:!?\"'()[]{}*_-"
+PUNCTUATION = b".,;:!?\"'()[]{}*_-"
 K1, B = 1.2, 0.75
-CACHED_WORDS = 300_000
 NEIGHBOURS = 1  # items in a block
 MAX_BOUNDS = 4_000_000  # bounds held at a time
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """Words in lower case, without punctuation."""
+    return lower_bytes(text).translate(None, PUNCTUATION).split()
+
+
 class Postings(NamedTuple):
     """Items with one term, in order, the term's share of each item's own score, and block bounds."""
 
@@ -97,7 +101,6 @@ class Index:
             at, shares = map(list, zip(*pairs))
             self.postings[t] = Postings(at, shares, max(shares), [max(shares[k : k + block]) for k in range(0, len(at), block)])
         self._bound_blocks(len(texts))
-        self.known: dict[bytes, int] = {}
 
     def _bound_blocks(self, n_items: int) -> None:
         """Bounds for blocks of neighbouring items: what common terms may add, and the most each other term adds."""
@@ -138,8 +141,7 @@ class Index:
             yield from (start + np.flatnonzero((both + self.common >= self.threshold - 1e-9).any(axis=1))).tolist()
 
     def _learn(self, text: str) -> list[int]:
-        words = (w.strip(EDGES) for w in lower_bytes(text).split())
-        return [self.terms.setdefault(w, len(self.terms)) for w in words if w]
+        return [self.terms.setdefault(w, len(self.terms)) for w in plain_words(text)]
 
     def _above(self, query: Iterable[int]) -> list[tuple[int, float]]:
         """Items with a score of at least the threshold, by block-max WAND."""
@@ -183,14 +185,10 @@ class Index:
 
     def _terms(self, texts: list[list[bytes]]) -> np.ndarray:
         """Term numbers of all texts end to end, each filled up to whole strides."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        for w in set().union(*texts).difference(self.known):
-            self.known[w] = self.terms.get(w.strip(EDGES), len(self.terms))
-        known = self.known
+        get, none = self.terms.get, repeat(len(self.terms))
         fill = [len(self.terms)] * self.stride
         return np.fromiter(
-            chain.from_iterable(chain(map(known.__getitem__, words), fill[: -len(words) % self.stride]) for words in texts), np.int64
+            chain.from_iterable(chain(map(get, words, none), fill[: -len(words) % self.stride]) for words in texts), np.int64
         )
 
     def search(self, texts: list[list[bytes]]) -> list[dict[int, tuple[float, float, float]]]:
@@ -208,10 +206,7 @@ class Index:
             hits = self._above(own.tolist())
             if not hits:
                 continue
-            start = k - (int(ends[text - 1]) if text else 0)
-            words = texts[text][start * self.stride : (start + 2) * self.stride]
-            plain = [t for w, t in zip(words, passage) if w.strip(EDGES)]
-            grams = runs(plain, 1) | runs(plain, 2) | runs(plain, 3)
+            grams = runs(passage, 1) | runs(passage, 2) | runs(passage, 3)
             best = found[text]
             for i, score in hits:
                 item = self.items[i]
@@ -225,7 +220,7 @@ def indexes(items: list[tuple[int, str]], threshold: float, min_overlap: float,
     """One index for each doubling of the items' length."""
     by_length: dict[int, list[tuple[int, str]]] = {}
     for item_id, text in items:
-        n = len(text.split())
+        n = len(plain_words(text))
         if n >= min_words:
             by_length.setdefault(max(6, (n - 1).bit_length()), []).append((item_id, text))
     return [Index(own, threshold, min_overlap) for _, own in sorted(by_length.items())]
@@ -253,7 +248,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, spark: SparkSession, mark: st
         def run(part: pa.RecordBatch, shared=shared, built=built) -> pa.RecordBatch:
             if not built:
                 built.append(indexes(shared.value, **settings))
-            texts = [lower_bytes(t).split() for t in part.column("text").to_pylist()]
+            texts = [plain_words(t) for t in part.column("text").to_pylist()]
             found: list[dict] = [{} for _ in texts]
             for index in built[0]:
                 for x, more in zip(found, index.search(texts)):

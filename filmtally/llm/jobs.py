@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.llm import compression, decontamination, language, lines, packing, sharding, toxicity
+from filmtally.llm import compression, decontamination, language, lines, near_duplicates, packing, sharding, toxicity
 from filmtally.llm.text import fold
 
 
@@ -75,3 +75,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored by models of the corpus; a fifth of the documents is held out from them."""
     return language.score_texts(read(spark, folder, "documents"), fold(F.col("doc_id"), 5) == 1)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return near_duplicates.group_near_duplicates(read(spark, folder, "documents"))
