@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.llm import compression, decontamination, language, lines, near_duplicates, packing, sharding, toxicity
+from filmtally.llm import compression, decontamination, language, lines, main_text, near_duplicates, packing, sharding, toxicity
 from filmtally.llm.text import fold
 
 
@@ -80,3 +80,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_duplicates.group_near_duplicates(read(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_text(spark, read(spark, folder, "pages"), main_text.learn(main_text.example_pages()))
