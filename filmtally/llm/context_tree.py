@@ -65,7 +65,7 @@ def count_runs(docs: DataFrame, depth: int) -> DataFrame:
     return map_slices(docs.select("text"), "text", run, "_run long, _n long").groupBy("_run").agg(F.sum("_n").alias("_n"))
 
 
-def nodes(counted: DataFrame, depth: int, share_bits: int) -> list[tuple[int, int, list[int], list[int]]]:
+def nodes(counted: DataFrame, depth: int, share_bits: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
     """Level, context, bytes seen and their counts, for every context with its share of all bytes."""
     total = counted.agg(F.sum("_n")).first()[0] or 0
     levels, level = [], counted
@@ -77,8 +77,9 @@ def nodes(counted: DataFrame, depth: int, share_bits: int) -> list[tuple[int, in
         )
         wanted = contexts.where(F.col("_total") * (1 << share_bits) >= total).where(F.col("_total") > 1)
         levels.append(wanted.select(F.lit(d).alias("level"), "context", "_seen.byte", "_seen.n"))
-    rows = reduce(DataFrame.unionByName, levels).collect()
-    return sorted((r.level, r.context, r.byte, r.n) for r in rows)
+    rows = reduce(DataFrame.unionByName, levels).toArrow().sort_by([("level", "ascending"), ("context", "ascending")])
+    seen, times = (rows[c].combine_chunks() for c in ("byte", "n"))
+    return list(zip(rows["level"].to_pylist(), rows["context"].to_pylist(), *([x.values.to_numpy() for x in c] for c in (seen, times))))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -93,9 +94,38 @@ def code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
 
 
-def build(found: Sequence[tuple[int, int, list[int], list[int]]], depth: int) -> Tree:
+def split_counts(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Zeros and ones of decisions that halve ranges of ``width`` bytes."""
+    halves = counts.reshape(len(counts), -1, 2, width // 2).sum(axis=3)
+    return halves[:, :, 0], halves[:, :, 1]
+
+
+def decide(seen, unclaimed, parent: np.ndarray, inner: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """Log10 probabilities (node, 2 x decision) of zero and one, mixed over all depths.
+
+    ``seen``: zeros and ones at each node; ``unclaimed``: those that none of its children has.
+    """
+    own, below = code_length(*seen), code_length(*unclaimed)
+    stop = np.ones_like(own)
+    for d in range(len(levels) - 1, -1, -1):
+        here = levels[d]
+        split = here[inner[here]]
+        stop[split] = 1 / (1 + np.exp(np.clip(below[split] - own[split], -700, 700)))
+        mixed = own[here].copy()
+        mixed[inner[here]] = np.logaddexp(own[split], below[split]) - np.log(2)
+        if d:
+            np.add.at(below, parent[here], mixed)
+    mix, left = stop * (seen[1] + 0.5) / (seen[0] + seen[1] + 1), 1 - stop
+    for here in levels[1:]:
+        mix[here] = mix[parent[here]] + left[parent[here]] * mix[here]
+        left[here] *= left[parent[here]]
+    p = np.clip(mix + left * (unclaimed[1] + 0.5) / (unclaimed[0] + unclaimed[1] + 1), 1e-12, 1 - 1e-12)
+    return np.log10(np.stack([1 - p, p], axis=2)).reshape(len(p), -1)
+
+
+def build(found: Sequence[tuple[int, int, Sequence[int], Sequence[int]]], depth: int) -> Tree:
     """Mix the estimates of all depths into one table of byte probabilities for each node."""
-    found = found or [(0, 0, [], [])]
+    found = found or [(0, 0, np.zeros(0, int), np.zeros(0, int))]
     n = len(found)
     at = {(level, context): i for i, (level, context, _, _) in enumerate(found)}
     level = np.array([f[0] for f in found])
@@ -106,33 +136,15 @@ def build(found: Sequence[tuple[int, int, list[int], list[int]]], depth: int) ->
     rest = counts.copy()  # what no child has seen
     np.subtract.at(rest, parent[1:], counts[1:])
 
-    out = np.zeros((n, 256))
+    inner = np.zeros(n, bool)
+    inner[parent[1:]] = True
+    levels = [np.flatnonzero(level == d) for d in range(depth + 1)]
+    out = np.zeros((n, 256), np.float32)
     for bit in range(8):  # the decisions after ``bit`` known bits; each has its own tree
-        zeros, ones = np.moveaxis(counts.reshape(n, 1 << bit, 2, -1).sum(axis=3), 2, 0)
-        other_zeros, other_ones = np.moveaxis(rest.reshape(n, 1 << bit, 2, -1).sum(axis=3), 2, 0)
-        own = code_length(zeros, ones)
-        below = code_length(other_zeros, other_ones)
-        inner = np.zeros(n, bool)
-        inner[parent[1:]] = True
-        stop = np.ones_like(own)
-        for d in range(depth, -1, -1):
-            here = np.flatnonzero(level == d)
-            split = here[inner[here]]
-            stop[split] = 1 / (1 + np.exp(np.clip(below[split] - own[split], -700, 700)))
-            mixed = own[here].copy()
-            mixed[inner[here]] = np.logaddexp(own[split], below[split]) - np.log(2)
-            if d:
-                np.add.at(below, parent[here], mixed)
-        one = (ones + 0.5) / (zeros + ones + 1)
-        other = (other_ones + 0.5) / (other_zeros + other_ones + 1)
-        mix, left = stop * one, 1 - stop
-        for d in range(1, depth + 1):
-            here = np.flatnonzero(level == d)
-            mix[here] = mix[parent[here]] + left[parent[here]] * mix[here]
-            left[here] *= left[parent[here]]
-        p = np.clip(mix + left * other, 1e-12, 1 - 1e-12)
-        choice = np.log10(np.stack([1 - p, p], axis=2))
-        out += np.repeat(choice.reshape(n, -1), 256 >> (bit + 1), axis=1)
+        for start in range(0, 256, max(16, 256 >> bit)):  # some at a time, for memory
+            own = slice(start, start + max(16, 256 >> bit))
+            choice = decide(*(split_counts(c[:, own], 256 >> bit) for c in (counts, rest)), parent, inner, levels)
+            out[:, own] += np.repeat(choice, (256 >> bit) // 2, axis=1)
 
     follow = np.zeros((n, 256), np.int32)
     for d in range(depth + 1):
@@ -143,7 +155,7 @@ def build(found: Sequence[tuple[int, int, list[int], list[int]]], depth: int) ->
             before = at.get((d, context >> 8))
             if before is not None:
                 follow[before, context & 255] = i
-    return Tree(depth, out.astype(np.float32), follow)
+    return Tree(depth, out, follow)
 
 
 def learn(docs: DataFrame, depth: int = 5, share_bits: int = 15) -> Tree:

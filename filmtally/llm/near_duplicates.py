@@ -27,6 +27,7 @@ from filmtally.llm.text import lower_bytes, map_slices
 
 CACHED_WORDS = 300_000
 KEPT = 160  # hashes in a sketch
+SCREENED = 32  # of them, those that classes without links are found by
 DEVIATIONS = 5  # a sketch that underestimates an overlap by more happens once in three million pairs
 HUBS = 4
 
@@ -87,23 +88,46 @@ def shingled(docs: DataFrame, size: int, kept: int | None) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), "text", run, f"doc_id {doc_type}, _n long, _f long, _g long, _hashes array<long>")
 
 
-def needed_overlap(n: Column) -> Column:
-    """Fewest retained hashes that a set of size ``n`` shares with the sketch of any set linked with it."""
+def needed_overlap(n: Column, kept: int) -> Column:
+    """Fewest of its ``kept`` smallest hashes that a set of size ``n`` shares with the sketch of any set linked with it."""
     union = n * 4 / 3
-    sampled = 0.75 * KEPT - DEVIATIONS * F.sqrt(0.1875 * KEPT * F.greatest(F.lit(0.0), 1 - KEPT / union))
-    return F.when(union <= KEPT, F.ceil(0.75 * n)).otherwise(F.least(F.ceil(0.75 * n), F.floor(sampled)))
+    sampled = 0.75 * kept - DEVIATIONS * F.sqrt(0.1875 * kept * F.greatest(F.lit(0.0), 1 - kept / union))
+    return F.when(union <= kept, F.ceil(0.75 * n)).otherwise(F.least(F.ceil(0.75 * n), F.floor(sampled)))
 
 
-def inverted_lists(sketches: DataFrame) -> DataFrame:
-    """Entries (_hash; _node, _n, _shared) that bring every linked pair together in some list."""
-    entries = sketches.select("_node", "_n", F.explode("_hashes").alias("_hash"))
-    common = entries.groupBy("_hash").agg(F.count("*").alias("_df")).where("_df > 1")
+def shared_hashes(sketches: DataFrame, kept: int) -> DataFrame:
+    """For each class (_node) those of its ``kept`` smallest hashes that another class has too, with their frequency (_df).
+
+    ``sketches`` may repeat a class for each of its copies, so hashes that occur
+    once go first, and then those that only copies of one class have.
+    """
+    entries = sketches.select("_node", F.explode(F.slice("_hashes", 1, kept)).alias("_hash"))
+    seen = entries.groupBy("_hash").agg(F.count("*").alias("_df")).where("_df > 1")
+    repeated = entries.join(seen, "_hash").distinct()
+    common = repeated.groupBy("_hash").agg(F.min("_node").alias("_l"), F.max("_node").alias("_h")).where("_l < _h").select("_hash")
+    return repeated.join(common, "_hash", "left_semi")
+
+
+def inverted_lists(sketches: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Entries (_hash; _node, _n, _shared) that bring every linked pair together in some list.
+
+    A look at the first hashes of each sketch leaves out most classes without links.
+    """
+    hopeful = (
+        shared_hashes(sketches, SCREENED)
+        .groupBy("_node")
+        .agg(F.count("*").alias("_shared"))
+        .join(sizes, "_node")
+        .where(F.col("_shared") >= needed_overlap(F.col("_n"), SCREENED))
+        .select("_node")
+    )
     own = (
-        entries.join(common, "_hash")
-        .groupBy("_node", "_n")
+        shared_hashes(sketches.join(stored(hopeful), "_node", "left_semi"), KEPT)
+        .groupBy("_node")
         .agg(F.sort_array(F.collect_list(F.struct("_df", "_hash"))).alias("_own"))
+        .join(sizes, "_node")
         .withColumn("_shared", F.size("_own"))
-        .withColumn("_spare", (F.col("_shared") - needed_overlap(F.col("_n"))).cast("int"))
+        .withColumn("_spare", (F.col("_shared") - needed_overlap(F.col("_n"), KEPT)).cast("int"))
         .where("_spare >= 0")
     )
     return own.select("_node", "_n", "_shared", F.explode(F.slice("_own", F.lit(1), F.col("_spare") + 1)).alias("_e")).select(
@@ -168,16 +192,15 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     words, null texts and rows without an id are linked with nothing; the
     latter have no component_id and are kept.  Repeated rows each get a row.
     """
-    prints = stored(shingled(docs, shingle_words, KEPT))
-    key = ["_n", "_f", "_g"]
-    node = F.xxhash64("_id", *key)
-    classes = prints.where("_n > 0 and doc_id is not null").groupBy(*key).agg(F.min("doc_id").alias("_id")).withColumn("_node", node)
-    sketches = prints.select(F.col("doc_id").alias("_id"), *key, "_hashes").join(classes.drop("_node"), ["_id", *key], "left_semi")
-    entries = stored(inverted_lists(sketches.withColumn("_node", node).dropDuplicates(["_node"])))
+    node = F.xxhash64("_n", "_f", "_g")
+    prints = stored(shingled(docs, shingle_words, KEPT).withColumn("_node", node).drop("_f", "_g"))
+    with_words = prints.where("_n > 0 and doc_id is not null")
+    classes = with_words.groupBy("_node", "_n").agg(F.min("doc_id").alias("_id"))
+    entries = stored(inverted_lists(with_words, classes.select("_node", "_n")))
 
     indexed = classes.join(entries.select("_node").distinct(), "_node", "left_semi")
     texts = docs.select("doc_id", "text").join(indexed.select(F.col("_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    full = shingled(texts, shingle_words, None).withColumn("_id", F.col("doc_id")).withColumn("_node", node)
+    full = shingled(texts, shingle_words, None).withColumn("_node", node)
     sets = stored(full.join(indexed.select("_node"), "_node", "left_semi").select("_node", "_hashes").dropDuplicates(["_node"]))
 
     # A hub shares nearly all it has; its turn among such classes is drawn anew for a few groups of lists.
@@ -207,9 +230,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     members = classes.join(roots, "_node")
     smallest = members.groupBy("_root").agg(F.min("_id").alias("_smallest"))
     groups = classes.join(members.join(smallest, "_root").select("_node", "_smallest"), "_node", "left").select(
-        *key, F.coalesce("_smallest", "_id").alias("_group")
+        "_node", F.coalesce("_smallest", "_id").alias("_group")
     )
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id"))
-    return prints.select("doc_id", *key).join(groups, key, "left").select(
+    component = F.when(F.col("doc_id").isNotNull(), F.when(F.col("_n") > 0, F.col("_group")).otherwise(F.col("doc_id")))
+    return prints.select("doc_id", "_n", "_node").join(groups, "_node", "left").select(
         "doc_id", F.col("_n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
