@@ -119,7 +119,8 @@ class Page:
             share = 4 * linked[i] // n if n else -1
             out.append(
                 ["any", "tag " + tag, f"in {self.tags[self.parents[i]]} {tag}", f"length {n.bit_length() // 2}", f"links {share}",
-                 f"stops {min(3, stops[i].bit_length())}", *("name " + w for w in self.names[i])]
+                 f"stops {min(3, stops[i].bit_length())}", *("name " + w for w in self.names[i]),
+                 *("under " + w for w in self.names[self.parents[i]])]
             )
         return out
 
@@ -178,7 +179,7 @@ class Model:
         return [b for _, b in full], expected
 
 
-def learn(pages: Iterable[str], rounds: int = 6) -> Model:
+def learn(pages: Iterable[str], rounds: int = 8) -> Model:
     """Weights that make the labels of ``pages`` likely.
 
     The labels are ``data-content`` attributes; they hold for all elements below.
@@ -221,7 +222,7 @@ PARTS = {
 ARTICLE = ("article main div section", "article post entry content main body story text page")
 
 
-def example_pages(n: int = 600, seed: int = 0) -> list[str]:
+def example_pages(n: int = 1200, seed: int = 0) -> list[str]:
     """Labelled pages with made-up words, in the layouts that :data:`PARTS` describes."""
     draw = Random(seed)
     pick = lambda options: draw.choice(options.split())
