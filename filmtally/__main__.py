@@ -46,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         from filmtally.plans.reports import report_batch_job
 
-        report_batch_job(spark, args.data, args.out).show(1000, truncate=False)
+        done = report_batch_job(spark, args.data, args.out)
+        done.show(done.count(), truncate=False)
     else:
         _jobs()[args.query](spark, args.data).show(args.rows, truncate=False)
     return 0

@@ -96,15 +96,15 @@ def integer_items_col(value: Column | str) -> Column:
 _UNSAFE = re.compile(r"[^A-Za-z0-9._-]+")
 
 
-def path_safe(value: str, limit: int = 60) -> str:
+def path_safe(value: str, limit: int = 38) -> str:
     """A folder-name form of free text.
 
     Characters outside ``[A-Za-z0-9._-]`` become ``_``.  When that changes the
-    text, or it has to be shortened, a short digest of the original is appended
+    text, or it has to be shortened, the digest of the original is appended
     so different values never share a folder (``r_ng`` and ``r?ng``).
     """
     safe = _UNSAFE.sub("_", value).strip("._") or "empty"
     if safe != value or len(safe) > limit:
-        digest = hashlib.sha1(value.encode("utf-8")).hexdigest()[:8]
+        digest = hashlib.sha1(value.encode("utf-8")).hexdigest()
         safe = f"{safe[:limit]}-{digest}"
     return safe

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from filmtally.functions.scores import parse_score
 from filmtally.functions.text import bigint_ids
 from filmtally.operators.aggregates import mean_rating, merged_stats, watch_stats, with_score
-from filmtally.operators.catalog import catalogue_ids, movie_labels, movie_titles, movie_years
+from filmtally.operators.catalog import catalogue_ids, movie_labels, movie_titles, movie_years, titled_labels
 from filmtally.operators.ranking import top_n, top_n_per_group
 from filmtally.operators.skew import hot_key_values, salted_join
 from filmtally.sources.sinks import write_table
@@ -150,7 +150,7 @@ def _watch_counts(ratings: DataFrame) -> DataFrame:
 
 def top_per_genre_by_watches(ratings: DataFrame, movies: DataFrame, n: int) -> DataFrame:
     """For every label, its ``n`` most-watched catalogue movies, ranked 1..n."""
-    rows = _watch_counts(ratings).join(movie_titles(movies), "movieId").join(movie_labels(movies), "movieId")
+    rows = _watch_counts(ratings).join(titled_labels(movies).distinct(), "movieId")
     ranked = top_n_per_group(rows, ["genre"], [F.col("watches").desc(), "movieId", "title"], n)
     return ranked.select("genre", "rank", "movieId", "title", "watches")
 

@@ -94,12 +94,12 @@ def prepare_shared(spark: SparkSession, t: Catalogue, valid: list["Request"], wo
         stats = _store(spark, ratings.titled_movie_stats(t.ratings, t.movies), os.path.join(work, "movie_stats"))
     user_ids = bigint_ids(u for r in valid if r.query in USER_QUERIES for u in integer_items(r.value))
     pairs = None
-    if user_ids:
+    if queries & USER_QUERIES:
         wanted = t.ratings.where(F.col("userId").isin(user_ids))
         pairs = _store(spark, users.rated_pairs(wanted), os.path.join(work, "user_pairs"))
     tag_ids = bigint_ids(u for r in valid if r.query == "compare_tastes" for u in integer_items(r.value))
     user_tags = None
-    if tag_ids:
+    if "compare_tastes" in queries:
         user_tags = _store(spark, t.tags.where(F.col("userId").isin(tag_ids)), os.path.join(work, "user_tags"))
     return Shared(t.movies, stats, pairs, user_tags)
 
