@@ -23,10 +23,17 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def word_count(line: Column) -> Column:
-    """Single spaces in a trimmed line, plus one; blank lines have none."""
-    t = F.trim(line)
-    return F.when(t == "", 0).otherwise(F.length(t) - F.length(F.replace(t, F.lit(" "))) + 1)
+def document_lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
+    """Every line of at least ``min_words`` words: its document (_doc), site (_site), hash (_line) and number of words (_n)."""
+    line = F.col("_text")
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1  # of a trimmed line
+    return (
+        docs.select(F.col("doc_id").alias("_doc"), F.col(site).alias("_site"), F.explode(F.split("text", "\n")).alias("_text"))
+        .withColumn("_text", F.trim("_text"))
+        .where("_text <> ''")
+        .select("_doc", "_site", F.xxhash64("_text").alias("_line"), words.alias("_n"))
+        .where(F.col("_n") >= min_words)
+    )
 
 
 def spread_lines(
@@ -39,12 +46,7 @@ def spread_lines(
     passage_words: int = 50,
 ) -> DataFrame:
     """Hashes of the lines to remove (_line) and the document that keeps each (_keeper)."""
-    lines = docs.select(
-        F.col("doc_id").alias("_doc"),
-        F.col(site).alias("_site"),
-        F.explode(F.transform(F.split("text", "\n"), lambda x: F.struct(line_key(x).alias("h"), word_count(x).alias("n")))).alias("_l"),
-    ).select("_doc", "_site", F.col("_l.h").alias("_line"), F.col("_l.n").alias("_n"))
-    lines = lines.where(F.col("_n") >= min_words)
+    lines = document_lines(docs, site, min_words)
     needed = F.when(F.col("_n") >= long_words, long_sites).otherwise(min_sites)
     found = lines.groupBy("_line").agg(
         F.first("_n").alias("_n"),
@@ -71,17 +73,19 @@ def spread_lines(
     return clear.select("_line", "_keeper").unionByName(exact.select("_line", "_keeper"))
 
 
-def remove_spread_lines(docs: DataFrame, removed: str = "removed_lines", **limits) -> DataFrame:
+def remove_spread_lines(
+    docs: DataFrame, removed: str = "removed_lines", site: str = "source", min_words: int = 3, **limits
+) -> DataFrame:
     """``docs`` without the lines of :func:`spread_lines`, and the number of lines removed in column ``removed``.
 
     Null and empty texts stay as they are.  Rows without an id lose nothing,
     and rows that share an id are treated alike.  Blank lines always stay.
     """
     docs = docs.drop(removed)
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
     gone = (
-        docs.select(F.col("doc_id").alias("_doc"), F.explode(keys).alias("_line"))
-        .join(spread_lines(docs, **limits), "_line")
+        document_lines(docs, site, min_words)
+        .select("_doc", "_line")
+        .join(spread_lines(docs, site, min_words, **limits), "_line")
         .where("_doc <> _keeper")
         .groupBy("_doc")
         .agg(F.collect_set("_line").alias("_gone"))
