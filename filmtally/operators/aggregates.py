@@ -47,5 +47,12 @@ def merged_stats(stats: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFra
 
 
 def mean_rating(sum_col: str = "sumRating", count_col: str = "numWatched") -> Column:
-    """Mean score to two places, halves away from zero; null when no score."""
-    return round_half_away(F.col(sum_col) / F.col(count_col), 2)
+    """Mean score to two places, halves away from zero; null when no score.
+
+    Rounding the sum to six places takes back the binary error of adding texts
+    such as ``1.39``; the mean then comes from whole-number division.  Sums of
+    10^18 or more are divided as doubles.
+    """
+    total = f"try_cast(round(abs({sum_col}), 6) AS decimal(24, 6))"
+    hundredths = F.expr(f"(200 * {total} + {count_col}) div (2 * nullif({count_col}, 0))")
+    return F.coalesce(F.signum(sum_col) * hundredths / 100, round_half_away(F.col(sum_col) / F.col(count_col), 2))

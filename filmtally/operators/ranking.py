@@ -16,12 +16,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmtally.session import work_dir
 
-def top_n(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
-    """The first ``n`` rows of ``df`` under ``order``; ``n`` must be >= 0."""
+
+LARGEST_LIMIT = 2**31 - 1  # of Spark's own limit
+
+
+def top_n(df: DataFrame, n: int, order: list[Column], largest_limit: int = LARGEST_LIMIT) -> DataFrame:
+    """The first ``n`` rows of ``df`` under ``order``; ``n`` must be >= 0.
+
+    Beyond ``largest_limit`` the sorted rows are stored with their place in
+    their partition, and the rows before each partition are counted.
+    """
     if n < 0:
         raise ValueError(f"n must not be negative, got {n}")
-    return df.orderBy(*order).limit(min(n, 2**31 - 1))
+    if n <= largest_limit:
+        return df.orderBy(*order).limit(n)
+    work_dir(df.sparkSession)
+    rows = df.orderBy(*order).withColumn("__place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__place", 33)
+    sizes = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
+    before, kept = 0, F.lit(False)
+    for size in sizes:
+        if before + size["n"] > n:  # the one partition that is cut
+            within = F.col("__place").bitwiseAND(F.lit(2**33 - 1))
+            kept = (part < size["part"]) | ((part == size["part"]) & (within < n - before))
+            break
+        before += size["n"]
+    else:
+        kept = F.lit(True)
+    return rows.where(kept).orderBy("__place").drop("__place")
 
 
 def top_n_per_group(

@@ -46,13 +46,11 @@ def user_activity_by_request(requests: DataFrame, ratings: DataFrame, movies: Da
 def movie_stats_by_request(requests: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """:func:`~filmtally.plans.ratings.movie_stats_by_id` for every valid ``-search-movie-id`` request.
 
-    Only ratings of requested movies are aggregated.  Columns
+    Ratings are reduced to one row per movie before any join.  Columns
     ``request_id, movieId, title, avgRating, numWatched``.
     """
     wanted = _request_ids(requests, "-search-movie-id", "movieId")
-    ids = wanted.select("movieId").distinct()
-    stats = watch_stats(ratings.join(ids, "movieId", "left_semi")).join(movie_titles(movies), "movieId")
-    answered = wanted.join(stats, "movieId")
+    answered = wanted.join(watch_stats(ratings), "movieId").join(movie_titles(movies), "movieId")
     return answered.select("request_id", "movieId", "title", mean_rating().alias("avgRating"), "numWatched")
 
 

@@ -19,7 +19,7 @@ from filmtally.operators.catalog import (
     movie_years,
     titled_labels,
 )
-from filmtally.sources.sinks import write_table
+from filmtally.sources.sinks import stored_rows, write_table
 from filmtally.sources.tables import read_movies
 
 
@@ -121,12 +121,12 @@ def movie_years_table(movies: DataFrame) -> DataFrame:
 # Dataset-folder forms.
 
 
-def movies_by_genre_job(spark: SparkSession, folder: str, genres=("adventure", "Romance", "comedy")) -> DataFrame:
-    return movies_by_genre(read_movies(spark, folder), list(genres))
+def movies_by_genre_job(spark: SparkSession, folder: str, genres=("adventure", "Romance", "comedy"), out: str | None = None) -> DataFrame:
+    return stored_rows(movies_by_genre(read_movies(spark, folder), list(genres)), "-search-genre", ",".join(genres), out, by_genre=True)
 
 
-def movies_by_year_job(spark: SparkSession, folder: str, year: str = "1995") -> DataFrame:
-    return movies_by_year(read_movies(spark, folder), year)
+def movies_by_year_job(spark: SparkSession, folder: str, year: str = "1995", out: str | None = None) -> DataFrame:
+    return stored_rows(movies_by_year(read_movies(spark, folder), year), "-search-year", year, out)
 
 
 def movies_by_genre_year_job(spark: SparkSession, folder: str, genre: str = "drama", year: str = "2019") -> DataFrame:

@@ -18,7 +18,7 @@ from filmtally.operators.aggregates import mean_rating, merged_stats, watch_stat
 from filmtally.operators.catalog import catalogue_ids, movie_labels, movie_titles, movie_years, titled_labels
 from filmtally.operators.ranking import top_n, top_n_per_group
 from filmtally.operators.skew import hot_key_values, salted_join
-from filmtally.sources.sinks import write_table
+from filmtally.sources.sinks import stored_rows, write_table
 from filmtally.sources.tables import Catalogue, read_ratings
 
 
@@ -108,13 +108,10 @@ def movie_stats_by_id(ratings: DataFrame, movies: DataFrame, movie_id: int) -> D
 def movie_stats_by_title(ratings: DataFrame, movies: DataFrame, text: str) -> DataFrame:
     """Statistics of every rated movie whose lower-case title is LIKE ``%text%``.
 
-    Ratings are semi-joined to the matching ids before aggregation, so only
-    ratings of matching movies are shuffled.
+    Ratings are reduced to one row per movie before they meet the titles, so a
+    movie with a large share of them fills no task.
     """
-    titles = movie_titles(movies).where(F.lower("title").like(_like_literal(text)))
-    ids = titles.select("movieId").distinct()
-    stats = watch_stats(ratings.join(ids, "movieId", "left_semi")).join(titles, "movieId")
-    return _with_mean(stats).orderBy("movieId", "title")
+    return stats_for_title(titled_movie_stats(ratings, movies), text)
 
 
 def top_by_rating_sum(ratings: DataFrame, movies: DataFrame, n: int) -> DataFrame:
@@ -171,13 +168,14 @@ def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rated movie ids missing from the catalogue, with ``numRows`` and ``numUsers``.
 
-    Ratings are first reduced to (movieId, userId) counts, so the anti join
-    and the final grouping move one row per rater, not per rating.
+    The missing ids come from counts per movie; only their ratings are then
+    reduced to (movieId, userId) counts.
     """
-    pairs = ratings.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
+    missing = _watch_counts(ratings).join(catalogue_ids(movies), "movieId", "left_anti").select("movieId")
     hot = hot_key_values(ratings, "movieId")
-    orphans = salted_join(pairs, catalogue_ids(movies), "movieId", "left_anti", hot=hot)
-    return orphans.groupBy("movieId").agg(
+    orphans = salted_join(ratings.select("movieId", "userId"), missing, "movieId", "left_semi", hot=hot)
+    pairs = orphans.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("movieId").agg(
         F.sum("n").alias("numRows"), F.count(F.lit(1)).alias("numUsers")
     )
 
@@ -269,9 +267,9 @@ def movie_rating_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return movie_rating_stats(t.ratings, t.movies)
 
 
-def movie_stats_by_id_job(spark: SparkSession, folder: str, movie_id: int = 1) -> DataFrame:
+def movie_stats_by_id_job(spark: SparkSession, folder: str, movie_id: int = 1, out: str | None = None) -> DataFrame:
     t = Catalogue.load(spark, folder)
-    return movie_stats_by_id(t.ratings, t.movies, movie_id)
+    return stored_rows(movie_stats_by_id(t.ratings, t.movies, movie_id), "-search-movie-id", str(movie_id), out)
 
 
 def movie_stats_by_ids_job(spark: SparkSession, folder: str, movie_ids=(1, 2, 3, 12, 999999)) -> DataFrame:
@@ -279,19 +277,19 @@ def movie_stats_by_ids_job(spark: SparkSession, folder: str, movie_ids=(1, 2, 3,
     return movie_stats_by_ids(t.ratings, t.movies, list(movie_ids))
 
 
-def movie_stats_by_title_job(spark: SparkSession, folder: str, text: str = "ring") -> DataFrame:
+def movie_stats_by_title_job(spark: SparkSession, folder: str, text: str = "ring", out: str | None = None) -> DataFrame:
     t = Catalogue.load(spark, folder)
-    return movie_stats_by_title(t.ratings, t.movies, text)
+    return stored_rows(movie_stats_by_title(t.ratings, t.movies, text), "-search-movie-title", text, out)
 
 
-def top_by_rating_sum_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def top_by_rating_sum_job(spark: SparkSession, folder: str, n: int = 10, out: str | None = None) -> DataFrame:
     t = Catalogue.load(spark, folder)
-    return top_by_rating_sum(t.ratings, t.movies, n)
+    return stored_rows(top_by_rating_sum(t.ratings, t.movies, n), "-list-rating", str(n), out)
 
 
-def top_by_watches_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def top_by_watches_job(spark: SparkSession, folder: str, n: int = 10, out: str | None = None) -> DataFrame:
     t = Catalogue.load(spark, folder)
-    return top_by_watches(t.ratings, t.movies, n)
+    return stored_rows(top_by_watches(t.ratings, t.movies, n), "-list-watches", str(n), out)
 
 
 def genre_rating_stats_job(spark: SparkSession, folder: str) -> DataFrame:

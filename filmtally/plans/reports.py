@@ -95,7 +95,8 @@ def prepare_shared(spark: SparkSession, t: Catalogue, valid: list["Request"], wo
     user_ids = bigint_ids(u for r in valid if r.query in USER_QUERIES for u in integer_items(r.value))
     pairs = None
     if queries & USER_QUERIES:
-        wanted = t.ratings.where(F.col("userId").isin(user_ids))
+        asked = spark.createDataFrame([(u,) for u in user_ids], "userId bigint")
+        wanted = t.ratings.join(asked, "userId", "left_semi")
         pairs = _store(spark, users.rated_pairs(wanted), os.path.join(work, "user_pairs"))
     tag_ids = bigint_ids(u for r in valid if r.query == "compare_tastes" for u in integer_items(r.value))
     user_tags = None
@@ -177,16 +178,16 @@ def _folder(root: str, req: Request) -> str:
     return os.path.join(root, result_folder_name(req.submitted_at, req.option, req.value))
 
 
-def _run_one(spark: SparkSession, shared: Shared, req: Request, root: str, run_id: str) -> tuple[int, int]:
+def _run_one(spark: SparkSession, shared: Shared, req: Request, root: str, run_id: str) -> int:
     folder = _folder(root, req)
     if path_exists(spark, folder):
-        return req.request_id, count_stored(spark, req.query, folder)
+        return count_stored(spark, req.query, folder)
     df = build_result(spark, shared, req.query, req.value)
     if df is None:
-        return req.request_id, 0
+        return 0
     staging = os.path.join(root, "_staging", f"{os.path.basename(folder)}-{run_id}-{req.request_id}")
     store_result(spark, df, req.query, folder, staging)
-    return req.request_id, count_stored(spark, req.query, folder)
+    return count_stored(spark, req.query, folder)
 
 
 def _utc(epoch_seconds: int) -> dt.datetime:
@@ -219,9 +220,12 @@ def report_batch(
     shared = prepare_shared(spark, t, missing, work)
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            done = dict(pool.map(lambda q: _run_one(spark, shared, q, output_root, run_id), valid))
+            # Identical requests share a folder, so one of them runs for all.
+            by_folder = {_folder(output_root, r): r for r in valid}
+            counts = dict(zip(by_folder, pool.map(lambda q: _run_one(spark, shared, q, output_root, run_id), by_folder.values())))
     finally:
         _remove_own(spark, work)
+    done = {r.request_id: counts[_folder(output_root, r)] for r in valid}
     report = [(r["request_id"], bool(r["valid"]), done.get(r["request_id"])) for r in rows]
     return spark.createDataFrame(report, "request_id bigint, valid boolean, rows bigint").orderBy("request_id")
 

@@ -76,7 +76,4 @@ def request_checks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def valid_requests(requests: DataFrame, option: str) -> DataFrame:
     """Valid requests of one option: ``request_id, value``."""
-    checked = request_checks(requests).where("valid").select("request_id")
-    return requests.where(F.col("option") == option).join(checked, "request_id", "left_semi").select(
-        "request_id", "value"
-    )
+    return requests.where((F.col("option") == option) & _is_valid()).select("request_id", "value")

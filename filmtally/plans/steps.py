@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.labels import explode_labels, lower_labels_match
-from filmtally.functions.scores import parse_score, round_half_away
+from filmtally.functions.scores import parse_score
 from filmtally.functions.text import bigint_ids
 from filmtally.functions.titles import holds_year
-from filmtally.operators.aggregates import watch_stats
+from filmtally.operators.aggregates import mean_rating, watch_stats
 from filmtally.operators.catalog import genre_bridge, movie_labels, movie_titles
 from filmtally.operators.ranking import rows_at_max, top_n
 from filmtally.plans import ratings as rating_plans
 from filmtally.plans import tags as tag_plans
-from filmtally.plans import users as user_plans
 from filmtally.plans.ratings import _like_literal
 from filmtally.sources.tables import Catalogue, read_movies, read_ratings, read_tags
 
@@ -89,8 +88,8 @@ def join_ratings_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user row counts joined to per-user distinct label counts (inner)."""
-    t = Catalogue.load(spark, folder)
-    return user_plans.user_activity_all(t.ratings, t.movies)
+    rows = read_ratings(spark, folder).groupBy("userId").agg(F.count(F.lit(1)).alias("numOfMovies"))
+    return rows.join(count_distinct_genres(spark, folder), "userId")
 
 
 def join_totals_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +133,8 @@ def count_distinct_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct labels (exact text) over the catalogue movies each user rated."""
     t = Catalogue.load(spark, folder)
     pairs = t.ratings.select("userId", "movieId").distinct()
-    labels = pairs.join(movie_labels(t.movies), "movieId").select("userId", "genre").distinct()
+    # The bridge is not aggregated after its shuffle, so adaptive execution can split a hot movie here.
+    labels = pairs.join(genre_bridge(t.movies), "movieId").select("userId", "genre").distinct()
     return labels.groupBy("userId").agg(F.count(F.lit(1)).alias("numOfGenres"))
 
 
@@ -214,4 +214,4 @@ def concat_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score per movieId rounded to two places, halves away from zero."""
-    return avg_rating(spark, folder).select("movieId", round_half_away("avgRating", 2).alias("avgRating"))
+    return watch_stats(read_ratings(spark, folder)).select("movieId", mean_rating().alias("avgRating"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.text import bigint_ids, with_normalised_tag
+from filmtally.sources.sinks import stored_rows
 from filmtally.sources.tables import read_tags
 
 SEPARATOR = ", "
@@ -108,8 +109,8 @@ def movie_tag_counts(tags: DataFrame) -> DataFrame:
 # Dataset-folder forms.
 
 
-def compare_tastes_job(spark: SparkSession, folder: str, a: int = 1, b: int = 2) -> DataFrame:
-    return compare_tastes(spark, read_tags(spark, folder), a, b)
+def compare_tastes_job(spark: SparkSession, folder: str, a: int = 1, b: int = 2, out: str | None = None) -> DataFrame:
+    return stored_rows(compare_tastes(spark, read_tags(spark, folder), a, b), "-compare-movie-tastes", f"{a},{b}", out, keep_empty=False)
 
 
 def compare_tastes_counts_job(spark: SparkSession, folder: str, a: int = 1, b: int = 2) -> DataFrame:

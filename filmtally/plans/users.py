@@ -16,6 +16,7 @@ from filmtally.functions.text import bigint_ids, integer_items_col
 from filmtally.operators.catalog import genre_bridge, label_sets
 from filmtally.operators.ranking import rows_at_max
 from filmtally.operators.skew import hot_key_values, salted_join
+from filmtally.sources.sinks import stored_rows
 from filmtally.sources.tables import Catalogue, read_requests
 
 
@@ -149,9 +150,9 @@ def favourite_genres_by_request(requests: DataFrame, ratings: DataFrame, movies:
 # Dataset-folder forms.
 
 
-def user_activity_job(spark: SparkSession, folder: str, users=(1, 2, 4)) -> DataFrame:
+def user_activity_job(spark: SparkSession, folder: str, users=(1, 2, 4), out: str | None = None) -> DataFrame:
     t = Catalogue.load(spark, folder)
-    return user_activity(t.ratings, t.movies, users)
+    return stored_rows(user_activity(t.ratings, t.movies, users), "-search-user-id", ",".join(map(str, users)), out)
 
 
 def user_activity_all_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,9 +165,9 @@ def user_genre_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return user_genre_counts(t.ratings, t.movies)
 
 
-def favourite_genres_job(spark: SparkSession, folder: str, users=(1, 2, 3)) -> DataFrame:
+def favourite_genres_job(spark: SparkSession, folder: str, users=(1, 2, 3), out: str | None = None) -> DataFrame:
     t = Catalogue.load(spark, folder)
-    return favourite_genres(t.ratings, t.movies, users)
+    return stored_rows(favourite_genres(t.ratings, t.movies, users), "-find-favourite-genre", ",".join(map(str, users)), out)
 
 
 def favourite_genres_per_user_job(spark: SparkSession, folder: str) -> DataFrame:

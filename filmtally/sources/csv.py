@@ -26,6 +26,8 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
+    # No field holds this character, so a quoted empty text stays apart from null.
+    "nullValue": "\x01",
     # Check every file's header against the schema built from the first one,
     # so a file with another column order fails instead of binding by position.
     "enforceSchema": "false",

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.text import path_safe
+from filmtally.session import work_dir
 from filmtally.sources.csv import CSV_READ_OPTIONS
 
 CSV_WRITE_OPTIONS = {
@@ -73,6 +75,27 @@ def write_result(df: DataFrame, root: str, submitted_at: dt.datetime, option: st
     return write_csv(df, os.path.join(root, result_folder_name(submitted_at, option, value)))
 
 
+def stored_rows(
+    df: DataFrame, option: str, value: str, root: str | None = None, by_genre: bool = False, keep_empty: bool = True
+) -> DataFrame:
+    """Store a result as CSV in its own new folder, and return its rows in their order.
+
+    The result is computed once, into a table that both the CSV files and the
+    returned rows come from.  Without ``root`` the folder is made under the
+    session's shared folder.  ``by_genre`` gives every label its own folder;
+    without ``keep_empty`` an empty result leaves no folder.
+    """
+    spark = df.sparkSession
+    root = root or os.path.join(work_dir(spark), f"results-{uuid.uuid4().hex}")
+    table = os.path.join(root, "_rows", uuid.uuid4().hex)
+    write_table(df.withColumn("__row", F.monotonically_increasing_id()), table)
+    rows = spark.read.parquet(table).orderBy("__row").drop("__row")
+    if keep_empty or not rows.isEmpty():
+        folder = os.path.join(root, result_folder_name(dt.datetime.now(dt.timezone.utc), option, value))
+        write_by_genre(rows, folder) if by_genre else write_csv(rows, folder)
+    return rows
+
+
 def write_by_genre(df: DataFrame, path: str) -> str:
     """Store a ``genre, movieId, title`` result as one folder per stored label.
 

@@ -21,6 +21,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmtally.sources.csv import read_csv_by_header
+from filmtally.sources.sinks import path_exists
+
 # Column names and Spark types of each table, in canonical order.
 RATINGS_COLUMNS = (("userId", "bigint"), ("movieId", "bigint"), ("rating", "string"), ("timestamp", "bigint"))
 MOVIES_COLUMNS = (("movieId", "bigint"), ("title", "string"), ("genres", "string"))
@@ -51,9 +54,12 @@ def conform(df: DataFrame, columns) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a folder of ``<name>.parquet`` files, conformed to its shape."""
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    return conform(df, TABLE_COLUMNS[name])
+    """One table of a folder, conformed to its shape: ``<name>.parquet``, or else ``<name>.csv`` with a header."""
+    path = os.path.join(folder, f"{name}.parquet")
+    text = os.path.join(folder, f"{name}.csv")
+    if not path_exists(spark, path) and path_exists(spark, text):
+        return read_csv_by_header(spark, text, dict(TABLE_COLUMNS[name]))
+    return conform(spark.read.parquet(path), TABLE_COLUMNS[name])
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:

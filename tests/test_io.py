@@ -7,9 +7,10 @@ import os
 
 import pytest
 
-from filmtally.plans import catalog
+from filmtally.plans import catalog, ratings, tags
 from filmtally.sources import csv as csv_source
 from filmtally.sources import sinks
+from filmtally.sources.tables import Catalogue
 from tests import fixtures
 from tests.conftest import same_bag
 
@@ -105,3 +106,27 @@ def test_awkward_labels_round_trip_through_folders(spark, scratch):
     df = spark.createDataFrame(rows, "genre string, movieId bigint, title string")
     path = sinks.write_by_genre(df, os.path.join(scratch, "labels"))
     assert same_bag(sinks.read_by_genre(spark, path).collect(), rows)
+
+
+def test_empty_text_stays_apart_from_null(spark, scratch):
+    rows = [(1, "", None), (2, None, ""), (3, "a", "Drama")]
+    df = spark.createDataFrame(rows, "movieId bigint, title string, genres string")
+    path = sinks.write_csv(df, os.path.join(scratch, "movies.csv"))
+    assert same_bag(csv_source.scan_movies(spark, path).collect(), rows)
+    assert same_bag(Catalogue.load(spark, scratch).movies.collect(), rows)
+
+
+def test_queries_store_their_rows(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = ratings.top_by_watches_job(spark, folder, 5, out=os.path.join(scratch, "top")).collect()
+    (stored,) = [d for d in os.listdir(os.path.join(scratch, "top")) if d.endswith("-list-watches-5")]
+    back = sinks.read_result(spark, os.path.join(scratch, "top", stored), "title string, count bigint").collect()
+    assert back == rows and len(rows) == 5
+
+    found = catalog.movies_by_genre_job(spark, folder, out=os.path.join(scratch, "genres"))
+    (stored,) = [d for d in os.listdir(os.path.join(scratch, "genres")) if not d.startswith("_")]
+    labels = {f"genre={r.genre}" for r in found.select("genre").distinct().collect()}
+    assert labels == {d for d in os.listdir(os.path.join(scratch, "genres", stored)) if d.startswith("genre=")}
+
+    assert tags.compare_tastes_job(spark, folder, 1, -1, out=os.path.join(scratch, "tastes")).isEmpty()
+    assert os.listdir(os.path.join(scratch, "tastes")) == ["_rows"]
