@@ -81,7 +81,9 @@ def repeated_titles(movies: DataFrame) -> DataFrame:
 
 
 def genre_pairs(movies: DataFrame) -> DataFrame:
-    """Movies per unordered pair of different labels carried together.
+    """Movies per unordered pair of different labels that stand in one genres text.
+
+    Labels of two rows of one movie id are not carried together.
 
     Pairs are built inside each genres text with array functions, so no self
     join or shuffle is needed to form them; a label repeated in one text pairs

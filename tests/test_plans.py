@@ -85,5 +85,20 @@ def test_no_cross_joins(spark, data_dir):
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
 
 
+def test_no_cross_joins_in_stored_queries(spark, t):
+    """Queries that store their rows return them from storage, so their own plans are looked at here."""
+    plans = [
+        users.user_activity(t.ratings, t.movies, [1, 2]),
+        users.favourite_genres(t.ratings, t.movies, [1, 2]),
+        ratings.movie_stats_by_id(t.ratings, t.movies, 1),
+        ratings.movie_stats_by_title(t.ratings, t.movies, "ring"),
+        ratings.top_by_rating_sum(t.ratings, t.movies, 3),
+        ratings.top_by_watches(t.ratings, t.movies, 3),
+        tags.compare_tastes(spark, t.tags, 1, 2),
+    ]
+    for p in map(plan, plans):
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
 def test_hot_movies_are_salted(t):
     assert "__salt" in plan(users.user_activity_all(t.ratings, t.movies))
