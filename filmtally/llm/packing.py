@@ -11,10 +11,12 @@ shuffled, and a task that runs again after a lost executor packs them alike.
 
 from __future__ import annotations
 
+import json
 import zlib
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,47 +24,41 @@ from pyspark.sql import functions as F
 
 from filmtally.llm.text import slices
 
-CACHED_WORDS = 300_000
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # of byte-level BPE
+ROWS_OUT = 1024
 
 
-class WordTokenizer:
-    """Token ids of whole texts, with the ids of every word kept for its next use.
+def token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary with its tokens as bytes.
 
-    Byte-level BPE starts a new piece at a single space between two words, so
-    a text is the sum of its words, each with the space before it.  That does
-    not hold where a space follows other white space; such texts are encoded whole.
+    Such files show printable bytes as themselves and the others, in order, as characters from 256 on.
     """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()}
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes | None] = {}
-        self.first: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text, its ids as unsigned 32-bit little-endian integers."""
-        parts = [t.split(" ") for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.first.clear()
-        new = list(set().union(*(p[1:] for p in parts)).difference(self.words)) if parts else []
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
-        self.words.update((w, None) for w in new if not w or w[-1].isspace())
-        new = list({p[0] for p in parts}.difference(self.first))
-        self.first.update(zip(new, self._encode(new)))
-        out = []
-        for text, (head, *rest) in zip(texts, parts):
-            ids = [self.words[w] for w in rest]
-            if None in ids or (rest and head and head[-1].isspace()):
-                out += self._encode([text])
-            else:
-                out.append(self.first[head] + b"".join(ids))
-        return out
+
+@cache
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Token ids (unsigned 32-bit) of a whole text by the byte-level BPE in a tokenizers file."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as f:
+        content = json.load(f)
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    ranks = token_bytes({t: i for t, i in content["model"]["vocab"].items() if t not in special})
+    fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # over a million white-space characters in a row
+            from tokenizers import Tokenizer
+
+            return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 class OpenWindows:
@@ -120,7 +116,7 @@ def pack_documents(
     tokenizer_file: str,
     window: int = 1024,
     end_id: int = 0,
-    group_tokens: int = 1 << 25,
+    group_tokens: int = 1 << 23,
     with_ids: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a token sequence.
@@ -140,37 +136,34 @@ def pack_documents(
     names = columns.split(", ") + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        encode = encoder(tokenizer_file)
         next_id = TaskContext.get().partitionId() << 40
-        end = array("I", [end_id]).tobytes()
         pieces: list[list] = []
         held = 0
 
-        def packed() -> pa.RecordBatch:
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal next_id, held
             placed = best_fit_decreasing([p[2] for p in pieces], window)
-            rows = [[*p[:5], next_id + w, o, *p[5:]] for p, (w, o) in zip(pieces, placed)]
+            for start in range(0, len(pieces), ROWS_OUT):
+                own = zip(pieces[start : start + ROWS_OUT], placed[start : start + ROWS_OUT])
+                out = list(zip(*([*p[:5], next_id + w, o, *p[5:]] for p, (w, o) in own)))
+                arrays = [pa.array(out[0], id_type), *(pa.array(c, pa.int64()) for c in out[1:7])]
+                yield pa.RecordBatch.from_arrays(arrays + [pa.array(c, pa.binary()) for c in out[7:]], names)
             next_id += 1 + max((w for w, _ in placed), default=-1)
             pieces.clear()
             held = 0
-            out = [list(c) for c in zip(*rows)]
-            arrays = [pa.array(out[0], id_type), *(pa.array(c, pa.int64()) for c in out[1:7])]
-            return pa.RecordBatch.from_arrays(arrays + [pa.array(c, pa.binary()) for c in out[7:]], names)
 
         id_type = pa.int64()
         for part in slices(batches, "text"):
             id_type = part.column("doc_id").type
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts)):
-                ids += end
-                n = len(ids) // 4
-                for start in range(0, n, window):
-                    own = ids[4 * start : 4 * (start + window)]
-                    pieces.append([doc_id, start, len(own) // 4, zlib.crc32(own), n, *[own] * with_ids])
-                held += n
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
+                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+                for start in range(0, len(ids), window):
+                    own = ids[start : start + window].tobytes()
+                    pieces.append([doc_id, start, len(own) // 4, zlib.crc32(own), len(ids), *[own] * with_ids])
+                held += len(ids)
                 if held >= group_tokens:
-                    yield packed()
-        if pieces:
-            yield packed()
+                    yield from packed()
+        yield from packed()
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, schema)

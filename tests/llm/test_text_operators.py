@@ -67,10 +67,16 @@ def test_packing_round_trip(odd_docs):
         assert end <= 256
 
 
-def test_word_tokenizer_equals_whole_texts():
-    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["", " ", "a  b", "a \n b ", "it's 12 3!", "\ta\n\n b", "x <|endoftext|> y", "é  ñ", "a \n \n b", "  a"]
-    assert tokenizer.encode(texts) == [tokenizer._encode([t])[0] for t in texts]
+def test_token_ids_equal_those_of_tokenizers():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    own, other = packing.encoder(path), Tokenizer.from_file(path)
+    parts = ["a", "B's", " ", "  ", "\n", "\t", "12", "½", "!!", "<|endoftext|>", "é", "日本", "\u3000", "\x85", "\x00", "😀"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(2000)]
+    for text in [*texts, "a" + " " * 1_500_000 + "b"]:
+        assert own(text).tolist() == other.encode(text, add_special_tokens=False).ids
 
 
 def test_best_fit_takes_the_tightest_window():
