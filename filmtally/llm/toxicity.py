@@ -10,8 +10,9 @@ tokens at even odds or more are its spans.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -200,7 +201,10 @@ def score_line(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Model:
-    """A model from at most ``max_rows`` documents with a 0/1 ``toxic`` label, drawn by the hash of their id."""
+    """A model from at most ``max_rows`` documents with a 0/1 ``toxic`` label, drawn by the hash of their id.
+
+    One task fits it, so that neither the texts nor the fit take the driver's memory.
+    """
     chosen = (
         labels.where("toxic in (0, 1) and doc_id is not null")
         .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
@@ -208,10 +212,17 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Model:
         .limit(max_rows)
     )
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    rows = found.select("_id", "text", "_toxic").toArrow().sort_by([("_id", "ascending"), ("text", "ascending"), ("_toxic", "ascending")])
-    order = np.random.default_rng(0).permutation(rows.num_rows)
-    rows = rows.take(pa.array(order))
-    return fit([lower_bytes(t) for t in rows["text"].to_pylist()], rows["_toxic"].to_pylist())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            rows = pa.Table.from_batches(parts).sort_by([("_id", "ascending"), ("text", "ascending"), ("_toxic", "ascending")])
+            rows = rows.take(pa.array(np.random.default_rng(0).permutation(rows.num_rows)))
+            model = fit([lower_bytes(t) for t in rows["text"].to_pylist()], rows["_toxic"].to_pylist())
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    fitted = found.select("_id", "text", "_toxic").repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit([], [])
 
 
 class Scorer:
