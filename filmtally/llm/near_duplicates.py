@@ -225,7 +225,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
         .distinct()
         .join(near_hub, ["_a", "_b"], "left_anti")
     )
-    roots = components(links.union(confirmed(apart, sets)))
+    roots = components(links.union(confirmed(apart, sets).checkpoint()))
 
     members = classes.join(roots, "_node")
     smallest = members.groupBy("_root").agg(F.min("_id").alias("_smallest"))
