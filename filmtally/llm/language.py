@@ -4,8 +4,8 @@ Each text gets its probability under the byte model of
 :mod:`filmtally.llm.context_tree`, and as a baseline the one under word
 frequencies with half a count added to every word.
 
-The most frequent words are sent to every task; their number is bounded, and
-they make up most of any text.  All other words are looked up with a join.
+The most frequent words and byte runs are sent to every task; their number is
+bounded, and they make up most of any text.  All others are looked up with a join.
 """
 
 from __future__ import annotations
@@ -45,13 +45,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, frequent_words: int = 1 << 18, depth: int = 5, share_bits: int = 16
+    docs: DataFrame, held_out: Column, frequent_words: int = 1 << 18, depth: int = 5, frequent_runs: int = 1 << 20
 ) -> DataFrame:
     """Token counts and log10 probabilities of every text, by models of the rows that are not ``held_out``.
 
     Null and empty texts have one token, their end.  Repeated rows and null ids
-    get a row each.  ``frequent_words`` bounds the words sent to every task,
-    ``share_bits`` the size of the byte model.
+    get a row each.  ``frequent_words`` and ``frequent_runs`` bound what is sent
+    to every task; they do not change the scores.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("_held"))
     training = docs.where("not _held")
@@ -59,13 +59,13 @@ def score_texts(
     counts = stored(word_counts(training))
     total, distinct = (x or 0 for x in counts.agg(F.sum("_n"), F.count("*")).first())
     top = counts.orderBy(F.desc("_n"), "_word").limit(frequent_words).toArrow().sort_by("_word")
-    shared = spark.sparkContext.broadcast(
-        (top["_word"].to_numpy(), top["_n"].to_numpy(), context_tree.learn(training, depth, share_bits))
-    )
+    model = context_tree.learn(docs, depth)
+    usual = model.orderBy(F.desc("_n"), "_run").limit(frequent_runs).select("_run", "_log10").toArrow().sort_by("_run")
+    shared = spark.sparkContext.broadcast(tuple(t[c].to_numpy() for t, c in ((top, "_word"), (top, "_n"), (usual, "_run"), (usual, "_log10"))))
     state = [0]
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
-        known, times, tree = shared.value
+        known, times, usual_runs, log10 = shared.value
         texts = [lower_bytes(t) for t in part.column("text").to_pylist()]
         tokens = [[*t.split(), END] for t in texts]
         words = list(set().union(*tokens))
@@ -79,6 +79,11 @@ def score_texts(
         each = np.fromiter((number[w] for t in tokens for w in t), np.int64, int(sizes.sum()))
         rare = ~frequent[each]
         offsets = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)))
+        codes, begins = context_tree.run_codes(texts, depth)
+        codes = codes.view(np.int64)
+        place = np.minimum(np.searchsorted(usual_runs, codes), len(usual_runs) - 1)
+        other = usual_runs[place] != codes
+        ends = np.append(0, np.cumsum(np.add.reduceat(other.astype(np.int64), begins)))
         first = (TaskContext.get().partitionId() << 40) + state[0]
         state[0] += len(texts)
         return pa.RecordBatch.from_arrays(
@@ -89,10 +94,11 @@ def score_texts(
                 pa.array(sizes),
                 pa.array(sizes - np.diff(offsets)),
                 pa.array(np.add.reduceat(value[each], starts)),
-                pa.array(context_tree.score(tree, texts)),
+                pa.array(np.add.reduceat(np.where(other, 0.0, log10[place].astype(float)), begins)),
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[each[rare]])),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[other])),
             ],
-            ["_row", "doc_id", "held_out", "n_tokens", "_known", "_sum", "score", "_rare"],
+            ["_row", "doc_id", "held_out", "n_tokens", "_known", "_sum", "_score", "_rare", "_runs"],
         )
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
@@ -101,7 +107,7 @@ def score_texts(
             docs,
             "text",
             run,
-            f"_row long, doc_id {doc_type}, held_out boolean, n_tokens long, _known long, _sum double, score double, _rare array<long>",
+            f"_row long, doc_id {doc_type}, held_out boolean, n_tokens long, _known long, _sum double, _score double, _rare array<long>, _runs array<long>",
         )
     )
     others = (
@@ -115,13 +121,20 @@ def score_texts(
             F.sum(F.col("_times") * F.log10(F.coalesce("_n", F.lit(0)) + 0.5)).alias("_other"),
         )
     )
+    rest = (
+        scored.select("_row", F.explode("_runs").alias("_run"))
+        .join(model, "_run")
+        .groupBy(F.col("_row").alias("_in"))
+        .agg(F.sum("_log10").alias("_left"))
+    )
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
-    return scored.join(others, F.col("_row") == F.col("_of"), "left").select(
+    both = scored.join(others, F.col("_row") == F.col("_of"), "left").join(rest, F.col("_row") == F.col("_in"), "left")
+    return both.select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("_sum") + F.coalesce("_other", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
-        "score",
+        (F.col("_score") + F.coalesce("_left", F.lit(0.0))).alias("score"),
     )

@@ -41,11 +41,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 <<
             yield batch.slice(start)
 
 
-def map_slices(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType) -> DataFrame:
+def map_slices(
+    df: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType, max_bytes: int = 1 << 20
+) -> DataFrame:
     """``function`` applied to every slice of ``df``; it may return None for no rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
+        for part in slices(batches, column, max_bytes):
             out = function(part)
             if out is not None and out.num_rows:
                 yield out

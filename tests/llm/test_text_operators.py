@@ -141,26 +141,48 @@ def test_url_lists_as_of_the_fetch(spark):
     assert {r.page_id for r in urls.judge_captures(captures, entries).collect() if r.blocked} == {1, 3}
 
 
+def byte_model(texts: list[bytes], depth: int, asked: np.ndarray) -> np.ndarray:
+    """Log10 probabilities of the runs ``asked``, by a tree of ``texts`` in one part."""
+    seen, n = context_tree.runs(texts, depth)
+    code = np.union1d(seen, asked)
+    times = np.zeros(len(code), np.int64)
+    times[np.searchsorted(code, seen)] = n
+    top = context_tree.join_parts(context_tree.summary(code, times, depth))
+    return context_tree.log_probabilities(code, times, depth, top)[np.searchsorted(code, asked)]
+
+
 def test_byte_model_sums_to_one_and_learns():
     texts = [words(80, i).encode() for i in range(40)]
-    seen, n = context_tree.runs(texts, 2)
-    cells: dict[tuple[int, int], dict[int, int]] = {}
-    for run, times in zip(seen.tolist(), n.tolist()):
-        for d in range(3):
-            own = cells.setdefault((d, run >> 8 & ((1 << 8 * d) - 1)), {})
-            own[run & 255] = own.get(run & 255, 0) + times
-    tree = context_tree.build([(*k, list(v), list(v.values())) for k, v in sorted(cells.items())], 2)
-    assert np.allclose((10.0 ** tree.log10.astype(float)).sum(axis=1), 1, atol=1e-4)
-    one_by_one = [context_tree.score(tree, [t])[0] for t in texts]
-    assert np.allclose(context_tree.score(tree, texts), one_by_one, atol=1e-3)
+    seen, _ = context_tree.runs(texts, 4)
+    contexts = np.unique(seen >> np.uint64(8))[::50]
+    every = (contexts[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).ravel()
+    assert np.allclose((10.0 ** byte_model(texts, 4, every)).reshape(-1, 256).sum(axis=1), 1, atol=1e-4)
+    log10 = byte_model(texts, 4, seen)
+    one_by_one = [log10[np.searchsorted(seen, context_tree.run_codes([t], 4)[0])].sum() for t in texts]
+    codes, starts = context_tree.run_codes(texts, 4)
+    assert np.allclose(np.add.reduceat(log10[np.searchsorted(seen, codes)], starts), one_by_one, atol=1e-3)
     assert np.mean(one_by_one) > -np.mean([len(t) for t in texts]) * np.log10(12)
 
 
+def test_byte_model_keeps_rare_contexts_of_a_large_corpus(spark, monkeypatch):
+    """A passage seen 12 times among a million other bytes is expected, also when the tree is cut into parts."""
+    rare = "xylyl quartz vow jump"
+    rows = [(i, words(1000, i)) for i in range(200)] + [(1000 + i, rare) for i in range(12)] + [(2000, rare), (2001, "lyxyl ztraug wov pmuj"), (2002, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = []
+    for part_runs, frequent in ((1 << 20, 1 << 20), (20_000, 1000)):
+        monkeypatch.setattr(context_tree, "PART_RUNS", part_runs)
+        scored = language.score_texts(docs, docs["doc_id"] >= 2000, frequent_runs=frequent).collect()
+        found.append({r.doc_id: r.score for r in scored})
+    assert len(found[0]) == len(rows) and found[0] == pytest.approx(found[1], abs=1e-2)
+    assert found[0][2000] > -0.5 * len(rare) > found[0][2001]
+
+
 def test_word_baseline_equals_brute_force(spark, odd_docs):
     from pyspark.sql import functions as F
 
     held = F.col("doc_id") == 3
-    rows = language.score_texts(odd_docs, held, frequent_words=20, depth=2, share_bits=8).collect()
+    rows = language.score_texts(odd_docs, held, frequent_words=20, depth=3).collect()
     texts = [(r.doc_id, [*(r.text or "").split(), " "]) for r in odd_docs.collect()]
     counts: dict[str, int] = {}
     for i, own in texts:
