@@ -22,7 +22,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_spread_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that repeat across sources; those with nothing else go."""
-    cut = lines.remove_spread_lines(docs, "_removed").where("_removed = 0 or trim(text) <> ''")
+    cut = lines.remove_spread_lines(docs, "_removed").where((F.col("_removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("_removed") > 0, length).otherwise(F.col("n_chars")))

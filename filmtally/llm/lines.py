@@ -8,7 +8,8 @@ smallest id and goes from all others, so no text is lost to the corpus.
 
 Chance repeats short lines but hardly ever a long one, so the threshold is
 lower from ``long_words`` on, and a line of at least ``passage_words`` words is
-a copy as soon as two documents have it.
+a copy as soon as two documents have it.  Lines of under ``short_words`` words,
+such as menu entries, need more sites than others.
 """
 
 from __future__ import annotations
@@ -17,37 +18,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_BITS = 10  # standard error 3.3%
+SPACE = " \t\n\x0b\f\r"
+# Scripts without spaces have about two characters a word (Chinese, Japanese) or four (Thai, Lao, Burmese, Khmer); 20 others at most count as one.
+TWO, FOUR = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff", r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+WORD = rf"[{TWO}]{{1,2}}|[{FOUR}]{{1,4}}|[^\s{TWO}{FOUR}]{{1,20}}"
 
 
 def line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.btrim(line, F.lit(SPACE)))
 
 
-def document_lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words: its document (_doc), site (_site), hash (_line) and number of words (_n)."""
-    line = F.col("_text")
-    words = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1  # of a trimmed line
+def document_lines(docs: DataFrame, site: str) -> DataFrame:
+    """Every line that is not blank: its document (_doc), site (_site), hash (_line) and number of words (_n)."""
     return (
         docs.select(F.col("doc_id").alias("_doc"), F.col(site).alias("_site"), F.explode(F.split("text", "\n")).alias("_text"))
-        .withColumn("_text", F.trim("_text"))
+        .withColumn("_text", F.btrim("_text", F.lit(SPACE)))
         .where("_text <> ''")
-        .select("_doc", "_site", F.xxhash64("_text").alias("_line"), words.alias("_n"))
-        .where(F.col("_n") >= min_words)
+        .select("_doc", "_site", F.xxhash64("_text").alias("_line"), F.regexp_count("_text", F.lit(WORD)).alias("_n"))
     )
 
 
 def spread_lines(
     docs: DataFrame,
     site: str = "source",
-    min_words: int = 3,
+    short_words: int = 3,
+    short_sites: int = 20,
     min_sites: int = 10,
     long_words: int = 20,
     long_sites: int = 2,
     passage_words: int = 50,
 ) -> DataFrame:
     """Hashes of the lines to remove (_line) and the document that keeps each (_keeper)."""
-    lines = document_lines(docs, site, min_words)
-    needed = F.when(F.col("_n") >= long_words, long_sites).otherwise(min_sites)
+    lines = document_lines(docs, site)
+    needed = F.when(F.col("_n") >= long_words, long_sites).when(F.col("_n") < short_words, short_sites).otherwise(min_sites)
     found = lines.groupBy("_line").agg(
         F.first("_n").alias("_n"),
         F.min("_doc").alias("_keeper"),
@@ -73,9 +76,7 @@ def spread_lines(
     return clear.select("_line", "_keeper").unionByName(exact.select("_line", "_keeper"))
 
 
-def remove_spread_lines(
-    docs: DataFrame, removed: str = "removed_lines", site: str = "source", min_words: int = 3, **limits
-) -> DataFrame:
+def remove_spread_lines(docs: DataFrame, removed: str = "removed_lines", site: str = "source", **limits) -> DataFrame:
     """``docs`` without the lines of :func:`spread_lines`, and the number of lines removed in column ``removed``.
 
     Null and empty texts stay as they are.  Rows without an id lose nothing,
@@ -83,9 +84,9 @@ def remove_spread_lines(
     """
     docs = docs.drop(removed)
     gone = (
-        document_lines(docs, site, min_words)
+        document_lines(docs, site)
         .select("_doc", "_line")
-        .join(spread_lines(docs, site, min_words, **limits), "_line")
+        .join(spread_lines(docs, site, **limits), "_line")
         .where("_doc <> _keeper")
         .groupBy("_doc")
         .agg(F.collect_set("_line").alias("_gone"))

@@ -211,6 +211,16 @@ def test_lines_that_spread_go_from_all_but_one(spark):
     assert local in found[1].text and all(shared not in found[i].text and found[i].removed_lines == 1 for i in range(1, 6))
 
 
+def test_short_tabbed_and_unspaced_lines_are_counted(spark):
+    tabbed, unspaced = words(60, 1).replace(" ", "\t"), "".join(chr(0x4E00 + 7 * i) for i in range(120))
+    rows = [(i, f"{words(9, 10 + i)}\nHome\nSome menu entry here{chr(13) * (i % 2)}\n" + (f"{tabbed}\n{unspaced}" if i < 2 else "Hi"), f"s{i if i < 35 else 2}") for i in range(40)]
+    rows = [(i, t if i < 12 else t.replace("Some menu", f"Other {i}").replace("Hi", f"Hi {i % 4}"), s) for i, t, s in rows]
+    found = {r.doc_id: r.text.split("\n") for r in lines.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[0] == rows[0][1].split("\n")
+    assert found[1] == [words(9, 11)]
+    assert all("Home" not in found[i] for i in range(1, 40)) and all(f"Hi {i % 4}" in found[i] for i in range(12, 40))
+
+
 def test_benchmark_items_are_found_whole(spark):
     items = [(i, f"{words(20, i)}? {words(3, 50 + i)}.") for i in range(30)]
     docs = [(i, f"{words(150, 100 + i)} {items[i][1].upper()} {words(70, 200 + i)}") for i in range(0, 30, 3)]
