@@ -6,6 +6,10 @@ threshold holds for all items.  Block-max WAND visits only items whose upper
 bound can reach the threshold, and finds all of them.  Each hit is then
 verified: the passage must hold most word triples of the item's question and
 of its answer.
+
+An item of few words says too little for shares: its words must stand in the
+document one after another, all of them.  In scripts without spaces every
+character counts as a word.
 """
 
 from __future__ import annotations
@@ -30,10 +34,14 @@ PUNCTUATION = b".,;:!?\"'()[]{}*_-"
 K1, B = 1.2, 0.75
 NEIGHBOURS = 1  # items in a block
 MAX_BOUNDS = 4_000_000  # bounds held at a time
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+WIDE_PUNCTUATION = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """Words in lower case, without punctuation."""
+    """Words in lower case, without punctuation; each character of a script without spaces is one."""
+    if text and not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", WIDE_PUNCTUATION.sub(" ", text))
     return lower_bytes(text).translate(None, PUNCTUATION).split()
 
 
@@ -216,14 +224,37 @@ class Index:
         return found
 
 
-def indexes(items: list[tuple[int, str]], threshold: float, min_overlap: float, min_words: int) -> list[Index]:
-    """One index for each doubling of the items' length."""
+class ShortItems:
+    """Items that are found only as one exact run of words."""
+
+    def __init__(self, items: list[tuple[int, str]]) -> None:
+        self.items: dict[tuple[bytes, ...], list[int]] = {}
+        self.lengths: dict[bytes, set[int]] = {}  # of the items that start with a word
+        for item_id, text in items:
+            words = tuple(plain_words(text))
+            self.items.setdefault(words, []).append(item_id)
+            self.lengths.setdefault(words[0], set()).add(len(words))
+
+    def search(self, texts: list[list[bytes]]) -> list[dict[int, tuple[float, float, float]]]:
+        """As :meth:`Index.search`; what is found is found whole."""
+        get, lengths = self.items.get, self.lengths
+        return [
+            {i: (1.0, 1.0, 1.0) for k, w in enumerate(words) if w in lengths for n in lengths[w] for i in get(tuple(words[k : k + n]), ())}
+            for words in texts
+        ]
+
+
+def indexes(items: list[tuple[int, str]], threshold: float, min_overlap: float, min_words: int) -> list[Index | ShortItems]:
+    """One index for each doubling of the items' length, and one for those of under ``min_words`` words."""
     by_length: dict[int, list[tuple[int, str]]] = {}
+    short = []
     for item_id, text in items:
         n = len(plain_words(text))
         if n >= min_words:
             by_length.setdefault(max(6, (n - 1).bit_length()), []).append((item_id, text))
-    return [Index(own, threshold, min_overlap) for _, own in sorted(by_length.items())]
+        elif n:
+            short.append((item_id, text))
+    return [*(Index(own, threshold, min_overlap) for _, own in sorted(by_length.items())), *([ShortItems(short)] if short else [])]
 
 
 def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[Column]:
@@ -243,7 +274,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, spark: SparkSession, mark: st
     for own in benchmark_parts(benchmark, options.get("max_bytes", 32 << 20)):
         rows = benchmark.where(own & F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct().collect()
         shared = spark.sparkContext.broadcast([tuple(r) for r in rows])
-        built: list[list[Index]] = []
+        built: list[list[Index | ShortItems]] = []
 
         def run(part: pa.RecordBatch, shared=shared, built=built) -> pa.RecordBatch:
             if not built:
@@ -275,7 +306,7 @@ def find_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, **opt
 
     Options: ``threshold`` (share of an item's own BM25 score), ``min_overlap``
     (share of word triples of question and answer), ``min_words`` (shorter
-    items say too little to tell and are never found) and ``max_bytes`` (item
+    items must be in the text as one exact run of words) and ``max_bytes`` (item
     text held by a task at a time; a larger benchmark takes several passes).
     Null texts and items match nothing; repeated documents each get their rows.
     """

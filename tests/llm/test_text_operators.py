@@ -233,6 +233,15 @@ def test_benchmark_items_are_found_whole(spark):
     assert {r.doc_id for r in decontamination.remove_contaminated(spark, frame, benchmark).collect()} == {97, 98, 99}
 
 
+def test_short_benchmark_items_are_found_as_exact_runs(spark):
+    items = [(1, "Capital of France? Paris."), (2, "法国的首都是哪里？巴黎。"), (3, "天空？蓝。"), (4, "?!")]
+    docs = [(1, "We ask: capital of France? PARIS. Next"), (2, "capital of Paris, France"), (3, "问题：法国的首都是哪里？巴黎。下一题"), (4, "看天空？蓝。好"), (5, "蓝天空"), (6, None)]
+    found = decontamination.find_items(
+        spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (4, 3)}
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, odd_docs):
     draw, rows = random.Random(5), []
     for family in range(6):
