@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PATH_PARTS = 4
-
 
 def intervals(entries: DataFrame) -> DataFrame:
     """Active times (_from, _to), open-ended as null, of each list and pattern.
@@ -32,12 +30,12 @@ def intervals(entries: DataFrame) -> DataFrame:
     return log.withColumn("_to", F.lead("_from").over(own)).where("_active").drop("_active")
 
 
-def patterns_of(url: Column) -> Column:
-    """All patterns that cover a URL: its host and parent domains, and the host with each path prefix."""
+def patterns_of(url: Column, deepest: int) -> Column:
+    """All patterns that cover a URL: its host and parent domains, and the host with each path prefix of up to ``deepest`` parts."""
     rest = F.regexp_replace(F.lower(F.trim(url)), r"^([a-z][a-z0-9+.-]*:)?//([^/?#]*@)?", "")
     rest = F.regexp_replace(rest, r"[?#].*$", "")
     host = F.regexp_replace(F.split(rest, "/")[0], r"(:\d*)?\.?$", "")
-    labels, parts = F.split(host, r"\."), F.filter(F.slice(F.split(rest, "/"), 2, PATH_PARTS), lambda x: x != "")
+    labels, parts = F.split(host, r"\."), F.slice(F.filter(F.split(rest, "/"), lambda x: x != ""), 2, deepest)
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     paths = F.transform(
         F.when(F.size(parts) > 0, F.sequence(F.lit(1), F.size(parts))).otherwise(F.array().cast("array<int>")),
@@ -55,9 +53,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     """
     captures = captures.drop("blocked", "lists", "pattern")
     own = captures.select(F.col(url).alias("_url"), F.col(fetched).cast("timestamp").alias("_at")).dropna().distinct()
+    active = intervals(entries)
+    deepest = active.agg(F.max(F.size(F.split("_pattern", "/")) - 1)).first()[0] or 0
     hits = (
-        own.select("_url", "_at", F.explode(patterns_of(F.col("_url"))).alias("_pattern"))
-        .join(intervals(entries), "_pattern")
+        own.select("_url", "_at", F.explode(patterns_of(F.col("_url"), deepest)).alias("_pattern"))
+        .join(active, "_pattern")
         .where("_from <= _at and (_to is null or _at < _to)")
         .groupBy("_url", "_at")
         .agg(

@@ -151,6 +151,15 @@ def byte_model(texts: list[bytes], depth: int, asked: np.ndarray) -> np.ndarray:
     return context_tree.log_probabilities(code, times, depth, top)[np.searchsorted(code, asked)]
 
 
+def test_url_lists_hold_deep_paths(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    rows = [("a", "h.example/a/b/c/d/e/f", "add", day(1)), ("a", "h.example/a/b/c/d/e/f", "remove", day(3)), ("a", "h.example/a/b/c/d/e/f", "add", day(5)), ("b", "h.example/a", "add", day(5))]
+    entries = spark.createDataFrame(rows, "list string, pattern string, action string, at timestamp")
+    captures = spark.createDataFrame([(n, "http://h.example/a/b/c/d/e/f/g?x", day(n)) for n in (2, 4, 6)], "page_id long, url string, fetched_at timestamp")
+    found = {r.page_id: (r.lists, r.pattern) for r in urls.judge_captures(captures, entries).collect()}
+    assert found == {2: (["a"], "h.example/a/b/c/d/e/f"), 4: ([], None), 6: (["a", "b"], "h.example/a/b/c/d/e/f")}
+
+
 def test_byte_model_sums_to_one_and_learns():
     texts = [words(80, i).encode() for i in range(40)]
     seen, _ = context_tree.runs(texts, 4)
