@@ -292,6 +292,14 @@ def test_main_text_of_a_page(spark):
     assert rows[1].n_chars == len(rows[1].text) and rows[2].text == rows[None].text == ""
 
 
+def test_main_text_keeps_what_follows_an_icon():
+    page = main_text.Page(
+        "<article><p>An icon <svg class='a>b' viewBox=\"0 0 1 1\"/> and a drawing <svg><text>no</text></svg> stand here.</p>"
+        "<p>The area is <math><mi>r</mi><mo>+</mo><mn>2</mn></math> in all<math/>.</p><object>An object.</object><noscript><p>No script.</p></noscript></article>"
+    )
+    assert page.text([1.0] * len(page.tags)) == "An icon and a drawing stand here.\n\nThe area is r+2 in all.\n\nAn object.\n\nNo script."
+
+
 def test_main_text_on_held_out_pages():
     model, wrong, total = main_text.learn(main_text.example_pages()), 0, 0
     for source in main_text.example_pages(60, seed=9):
