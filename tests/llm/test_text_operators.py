@@ -211,6 +211,18 @@ def test_shards_fit_and_hold_every_row(odd_docs):
     assert max(size.values()) <= 1500
 
 
+def test_a_key_over_the_limit_is_split_by_bytes(spark):
+    """One source has a long and a short text in turn, another only copies of one row."""
+    rows = [(i, "x" * (900 if i % 2 else 10) + str(i), "large") for i in range(120)] + [(1, "y" * 400, "copies")] * 30 + [(i, words(5, i), f"s{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    size: dict[str, int] = {}
+    found = sharding.assign_shards(docs, keys=["source"], limit_bytes=2000).collect()
+    for r in found:
+        size[r.shard] = size.get(r.shard, 0) + r.n_bytes
+    assert sorted((r.doc_id, r.text, r.source) for r in found) == sorted(rows)
+    assert max(size.values()) <= 2000
+
+
 def test_lines_that_spread_go_from_all_but_one(spark):
     shared, local = words(25, 1), words(25, 2)
     rows = [(i, f"{words(9, 10 + i)}\n{shared}\n{local if i < 2 else 'Hi.'}", "a" if i < 2 else f"s{i}") for i in range(6)]
