@@ -28,12 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filmtally.llm.storage import stored
 from filmtally.llm.text import lower_bytes, map_slices
 
 PUNCTUATION = b".,;:!?\"'()[]{}*_-"
 K1, B = 1.2, 0.75
 NEIGHBOURS = 1  # items in a block
 MAX_BOUNDS = 4_000_000  # bounds held at a time
+ITEMS, WORDS = b"", b" "  # among the counts of words, those of items and of all their words
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 WIDE_PUNCTUATION = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
@@ -83,7 +85,7 @@ def question_and_answer(text: str) -> tuple[str, str]:
 class Index:
     """Items of similar length; passages of twice the longest one, half overlapping, hold each item whole."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, min_overlap: float, block: int = 32) -> None:
+    def __init__(self, items: list[tuple[int, str]], threshold: float, min_overlap: float, counts: dict[bytes, int] | None = None, block: int = 32) -> None:
         self.threshold, self.min_overlap, self.block = threshold, min_overlap, block
         self.terms: dict[bytes, int] = {}
         self.items: list[Item] = []
@@ -95,10 +97,13 @@ class Index:
         self.stride = max(map(len, texts))
         found: dict[int, list[tuple[int, float]]] = {}
         df = Counter(t for words in texts for t in set(words))
-        mean = sum(map(len, texts)) / len(texts)
+        total, mean = len(texts), sum(map(len, texts)) / len(texts)
+        if counts:  # these items are a part of more
+            df = {self.terms[w]: n for w, n in counts.items() if w in self.terms}
+            total, mean = counts[ITEMS], counts[WORDS] / counts[ITEMS]
         for i, words in enumerate(texts):
             share = {
-                t: log(1 + (len(texts) - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
+                t: log(1 + (total - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
                 for t, n in Counter(words).items()
             }
             own = sum(share.values())
@@ -244,17 +249,38 @@ class ShortItems:
         ]
 
 
-def indexes(items: list[tuple[int, str]], threshold: float, min_overlap: float, min_words: int) -> list[Index | ShortItems]:
+def length_class(n: int) -> int:
+    return max(6, (n - 1).bit_length())
+
+
+def word_counts(items: DataFrame) -> DataFrame:
+    """In how many items of each length class (_class) each word (_word) is (_n), and the counts of items and of all words."""
+
+    def run(part: pa.RecordBatch) -> pa.RecordBatch:
+        seen: Counter[tuple[int, bytes]] = Counter()
+        for words in map(plain_words, part.column("text").to_pylist()):
+            own = length_class(len(words))
+            seen.update((own, w) for w in {*words, ITEMS})
+            seen[own, WORDS] += len(words)
+        classes, words = zip(*seen)
+        return pa.RecordBatch.from_arrays([pa.array(classes, pa.int32()), pa.array(words, pa.binary()), pa.array(seen.values(), pa.int64())], ["_class", "_word", "_n"])
+
+    return map_slices(items.select("text"), "text", run, "_class int, _word binary, _n long").groupBy("_class", "_word").agg(F.sum("_n").alias("_n"))
+
+
+def indexes(
+    items: list[tuple[int, str]], counts: dict[int, dict[bytes, int]], threshold: float, min_overlap: float, min_words: int
+) -> list[Index | ShortItems]:
     """One index for each doubling of the items' length, and one for those of under ``min_words`` words."""
     by_length: dict[int, list[tuple[int, str]]] = {}
     short = []
     for item_id, text in items:
         n = len(plain_words(text))
         if n >= min_words:
-            by_length.setdefault(max(6, (n - 1).bit_length()), []).append((item_id, text))
+            by_length.setdefault(length_class(n), []).append((item_id, text))
         elif n:
             short.append((item_id, text))
-    return [*(Index(own, threshold, min_overlap) for _, own in sorted(by_length.items())), *([ShortItems(short)] if short else [])]
+    return [*(Index(own, threshold, min_overlap, counts.get(k)) for k, own in sorted(by_length.items())), *([ShortItems(short)] if short else [])]
 
 
 def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[Column]:
@@ -271,14 +297,21 @@ def _search(docs: DataFrame, benchmark: DataFrame, spark: SparkSession, mark: st
     item_type, doc_type = benchmark.schema["item_id"].dataType, docs.schema["doc_id"].dataType
     schema = StructType.fromDDL("doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
     schema["doc_id"].dataType, schema["item_id"].dataType = doc_type, item_type
-    for own in benchmark_parts(benchmark, options.get("max_bytes", 32 << 20)):
-        rows = benchmark.where(own & F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct().collect()
-        shared = spark.sparkContext.broadcast([tuple(r) for r in rows])
+    items = benchmark.where("text is not null and item_id is not null").select("item_id", "text").distinct()
+    parts = benchmark_parts(benchmark, options.get("max_bytes", 32 << 20))
+    every = stored(word_counts(items)) if len(parts) > 1 else None
+    for own in parts:
+        rows = items.where(own).collect()
+        counts: dict[int, dict[bytes, int]] = {}
+        if every is not None:
+            for r in every.join(word_counts(items.where(own)).select("_class", "_word"), ["_class", "_word"]).collect():
+                counts.setdefault(r._class, {})[bytes(r._word)] = r._n
+        shared = spark.sparkContext.broadcast(([tuple(r) for r in rows], counts))
         built: list[list[Index | ShortItems]] = []
 
         def run(part: pa.RecordBatch, shared=shared, built=built) -> pa.RecordBatch:
             if not built:
-                built.append(indexes(shared.value, **settings))
+                built.append(indexes(*shared.value, **settings))
             texts = [plain_words(t) for t in part.column("text").to_pylist()]
             found: list[dict] = [{} for _ in texts]
             for index in built[0]:

@@ -263,6 +263,16 @@ def test_short_benchmark_items_are_found_as_exact_runs(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (4, 3)}
 
 
+def test_scores_do_not_depend_on_the_parts_of_a_benchmark(spark):
+    items = [(i, f"{'the of' if i % 3 else 'zoo yak'} {words(20, i)}? {words(3, 50 + i)}.") for i in range(30)]
+    docs = [(i, " ".join(t.split()[:2] + t.split()[7:])) for i, t in items]
+    frame, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (
+        {(r.doc_id, r.item_id): r.score for r in decontamination.find_items(spark, frame, benchmark, **options).collect()} for options in ({}, {"max_bytes": 1500})
+    )
+    assert len(whole) >= 20 and parts == pytest.approx(whole)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, odd_docs):
     draw, rows = random.Random(5), []
     for family in range(6):
