@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.llm import compression, decontamination, language, lines, main_text, near_duplicates, packing, sharding, toxicity
+from filmtally.llm import compression, decontamination, language, lines, main_text, near_duplicates, packing, sharding, similarity_search, toxicity
 from filmtally.llm.text import fold
 
 
@@ -85,3 +85,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_text(spark, read(spark, folder, "pages"), main_text.learn(main_text.example_pages()))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner products for every twentieth one."""
+    return similarity_search.nearest_vectors(read(spark, folder, "embeddings"), "vec_id % 20 = 0")
