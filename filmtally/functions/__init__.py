@@ -8,6 +8,7 @@ from filmtally.functions.labels import (
     lower_labels_match,
 )
 from filmtally.functions.scores import (
+    exact_score,
     is_number_text,
     on_scale,
     parse_score,
@@ -32,6 +33,7 @@ from filmtally.functions.titles import (
 __all__ = [
     "NO_GENRES",
     "distinct_labels",
+    "exact_score",
     "explode_labels",
     "has_any_year",
     "holds_year",

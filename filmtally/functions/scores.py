@@ -39,6 +39,14 @@ def parse_score(text: Column | str) -> Column:
     return F.when(is_number_text(t), t.try_cast("double"))
 
 
+def exact_score(text: Column | str) -> Column:
+    """The score as a decimal, cut off after 17 decimals; one too large for that becomes the largest there is."""
+    t = _col(text)
+    point = F.instr(t, ".")
+    cut = F.when(point > 0, F.left(t, point + 17)).otherwise(t)
+    return F.when(is_number_text(t), F.coalesce(cut.try_cast("decimal(38,17)"), F.lit("9" * 21).cast("decimal(38,17)")))
+
+
 def on_scale(score: Column | str) -> Column:
     """True when the score is one of 0.5, 1.0, ..., 5.0."""
     s = _col(score)

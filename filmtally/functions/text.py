@@ -70,12 +70,19 @@ def is_integer_item(item: str) -> bool:
     return _INTEGER_ITEM.fullmatch(item) is not None
 
 
+def integer_item(item: str) -> int:
+    """The integer of an item; one of over 19 digits becomes the first beyond BIGINT, which equals no id."""
+    digits = item.strip(" +-").lstrip("0")
+    size = int(digits or 0) if len(digits) <= 19 else BIGINT_MAX + 2
+    return -size if "-" in item else size
+
+
 def integer_items(value: str) -> list[int] | None:
     """Comma-separated integers, or None when any item is not an integer."""
     items = value.split(",")
     if not all(is_integer_item(i) for i in items):
         return None
-    return [int(i.strip(" ")) for i in items]
+    return [integer_item(i) for i in items]
 
 
 BIGINT_MIN, BIGINT_MAX = -(2**63), 2**63 - 1

@@ -16,16 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmtally.functions.scores import parse_score, round_half_away
+from filmtally.functions.scores import exact_score, parse_score, round_half_away
 
 
 def with_score(ratings: DataFrame) -> DataFrame:
-    """Add ``score``: the parsed rating text."""
-    return ratings.withColumn("score", parse_score("rating"))
+    """Add ``score``, the parsed rating text, and ``exactScore``, the same as a decimal."""
+    return ratings.withColumns({"score": parse_score("rating"), "exactScore": exact_score("rating")})
+
+
+def exact_sum(scores: str = "exactScore") -> Column:
+    """The exact total of the non-null scores; null if it has over 21 whole digits."""
+    return F.try_sum(scores)
 
 
 def watch_stats(ratings: DataFrame, keys: tuple[str, ...] = ("movieId",)) -> DataFrame:
-    """Per key: ``watches`` (all rows), ``numWatched`` (non-null scores), ``sumRating``."""
+    """Per key: ``watches`` (all rows), ``numWatched`` (non-null scores), ``sumRating``, ``exactSum``."""
     return (
         with_score(ratings)
         .groupBy(*keys)
@@ -33,6 +38,7 @@ def watch_stats(ratings: DataFrame, keys: tuple[str, ...] = ("movieId",)) -> Dat
             F.count(F.lit(1)).alias("watches"),
             F.count("score").alias("numWatched"),
             F.sum("score").alias("sumRating"),
+            exact_sum().alias("exactSum"),
         )
     )
 
@@ -43,16 +49,16 @@ def merged_stats(stats: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFra
         F.sum("watches").alias("watches"),
         F.sum("numWatched").alias("numWatched"),
         F.sum("sumRating").alias("sumRating"),
+        exact_sum("exactSum").alias("exactSum"),
     )
 
 
-def mean_rating(sum_col: str = "sumRating", count_col: str = "numWatched") -> Column:
+def mean_rating(sum_col: str = "sumRating", count_col: str = "numWatched", exact_col: str = "exactSum") -> Column:
     """Mean score to two places, halves away from zero; null when no score.
 
-    Rounding the sum to six places takes back the binary error of adding texts
-    such as ``1.39``; the mean then comes from whole-number division.  Sums of
-    10^18 or more are divided as doubles.
+    The mean comes from whole-number division of the exact total.  Totals of
+    10^15 or more are divided as doubles.
     """
-    total = f"try_cast(round(abs({sum_col}), 6) AS decimal(24, 6))"
-    hundredths = F.expr(f"(200 * {total} + {count_col}) div (2 * nullif({count_col}, 0))")
+    total, count = f"try_cast(abs({exact_col}) AS decimal(32, 17))", f"nullif(cast({count_col} AS decimal(15)), 0)"
+    hundredths = F.expr(f"(200 * {total} + {count}) div (2 * {count})")
     return F.coalesce(F.signum(sum_col) * hundredths / 100, round_half_away(F.col(sum_col) / F.col(count_col), 2))

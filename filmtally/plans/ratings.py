@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from filmtally.functions.scores import parse_score
 from filmtally.functions.text import bigint_ids
-from filmtally.operators.aggregates import mean_rating, merged_stats, watch_stats, with_score
+from filmtally.operators.aggregates import exact_sum, mean_rating, merged_stats, watch_stats, with_score
 from filmtally.operators.catalog import catalogue_ids, movie_labels, movie_titles, movie_years, titled_labels
 from filmtally.operators.ranking import top_n, top_n_per_group
 from filmtally.operators.skew import hot_key_values, salted_join
@@ -237,6 +237,7 @@ def user_rating_summary(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count("score").alias("numScores"),
         F.sum("score").alias("sumScore"),
+        exact_sum().alias("exactSum"),
         F.min("timestamp").alias("firstAt"),
         F.max("timestamp").alias("lastAt"),
     )
@@ -244,6 +245,7 @@ def user_rating_summary(ratings: DataFrame) -> DataFrame:
         F.sum("n").alias("numRows"),
         F.sum("numScores").alias("numScores"),
         F.sum("sumScore").alias("sumScore"),
+        exact_sum("exactSum").alias("exactSum"),
         F.count(F.lit(1)).alias("distinctMovies"),
         F.min("firstAt").alias("firstAt"),
         F.max("lastAt").alias("lastAt"),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.text import bigint_ids, with_normalised_tag
+from filmtally.operators.overlap import pair_counts
+from filmtally.operators.skew import salted_join
 from filmtally.sources.sinks import stored_rows
 from filmtally.sources.tables import read_tags
 
@@ -97,6 +99,32 @@ def tag_counts(tags: DataFrame) -> DataFrame:
     )
 
 
+def tagged_movies(tags: DataFrame) -> DataFrame:
+    """Distinct ``movieId, tag, userId`` with normalised, non-empty tags."""
+    return with_normalised_tag(tags.select("movieId", "tag", "userId")).where(F.col("tag").isNotNull()).distinct()
+
+
+def tag_cooccurrence(tags: DataFrame) -> DataFrame:
+    """``tag_a, tag_b, numMovies``: for every two normalised tags used on the same movie, the movies that received both."""
+    pairs = pair_counts(tagged_movies(tags), "movieId", "tag")
+    return pairs.select(F.least("a", "b").alias("tag_a"), F.greatest("a", "b").alias("tag_b"), F.col("shared").alias("numMovies"))
+
+
+def movie_tag_relevance(tags: DataFrame) -> DataFrame:
+    """How strongly each normalised tag characterises each movie: ``movieId, tag, taggers, relevance``.
+
+    The share of the movie's taggers who gave it this tag, times the logarithm
+    of how rare the tag is among tagged movies; 0 for a tag that all have.
+    """
+    rows = tagged_movies(tags)
+    given = rows.groupBy("movieId", "tag").agg(F.count(F.lit(1)).alias("taggers"))
+    people = rows.groupBy("movieId").agg(F.count_distinct("userId").alias("movieTaggers"))
+    spread = given.groupBy("tag").agg(F.count(F.lit(1)).alias("tagMovies"))
+    both = salted_join(salted_join(given, people, "movieId"), spread, "tag")
+    rarity = F.log(people.agg(F.count(F.lit(1))).scalar() / F.col("tagMovies"))
+    return both.select("movieId", "tag", "taggers", (F.col("taggers") / F.col("movieTaggers") * rarity).alias("relevance"))
+
+
 def movie_tag_counts(tags: DataFrame) -> DataFrame:
     """Per tagged movie (catalogue or not): rows, distinct taggers, distinct texts."""
     return tags.groupBy("movieId").agg(
@@ -135,3 +163,11 @@ def tag_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_tag_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return movie_tag_counts(read_tags(spark, folder))
+
+
+def tag_cooccurrence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tag_cooccurrence(read_tags(spark, folder))
+
+
+def movie_tag_relevance_job(spark: SparkSession, folder: str) -> DataFrame:
+    return movie_tag_relevance(read_tags(spark, folder))

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmtally.functions.scores import parse_score
 from filmtally.functions.text import with_normalised_tag
-from filmtally.operators.aggregates import mean_rating
+from filmtally.operators.aggregates import mean_rating, watch_stats
 from filmtally.operators.catalog import movie_labels, movie_titles
 from filmtally.operators.ranking import top_n
 from filmtally.plans.quality import RATING_COLUMNS, classify_rows, latest_per_pair
@@ -121,10 +121,7 @@ def start_movie_stats(
     stream: DataFrame, movies: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Per-movie counts and score sums kept in state; changed movies stored after each batch."""
-    scored = stream.select("movieId", parse_score("rating").alias("score"))
-    stats = scored.groupBy("movieId").agg(
-        F.count(F.lit(1)).alias("watches"), F.count("score").alias("numWatched"), F.sum("score").alias("sumRating")
-    )
+    stats = watch_stats(stream.select("movieId", "rating"))
     titles = movie_titles(movies)
 
     def store(df: DataFrame, batch_id: int) -> None:

@@ -23,3 +23,22 @@ def test_top_n_beyond_one_limit(spark, n):
 def test_means_are_exact(spark, scores, mean):
     df = spark.createDataFrame([(1, s) for s in scores], "movieId bigint, rating string")
     assert watch_stats(df).select(mean_rating()).first()[0] == mean
+
+
+@pytest.mark.parametrize(
+    "scores, mean",
+    [
+        (["0.0049999"], 0.0),
+        (["-0.0049999"], 0.0),
+        (["0.00" + "49" * 20], 0.0),
+        (["0.005"], 0.01),
+        (["-0.005", None], -0.01),
+        (["1234567890123.005"], 1234567890123.01),
+        (["2.345678", "2.344322"], 2.35),
+        (["2.345678", "2.344321"], 2.34),
+        (["1" + "0" * 20, "0"], 5e19),
+    ],
+)
+def test_means_of_long_scores(spark, scores, mean):
+    df = spark.createDataFrame([(1, s) for s in scores], "movieId bigint, rating string")
+    assert watch_stats(df).select(mean_rating()).first()[0] == mean
