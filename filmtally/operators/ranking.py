@@ -48,6 +48,20 @@ def top_n(df: DataFrame, n: int, order: list[Column], largest_limit: int = LARGE
     return rows.where(kept).orderBy("__place").drop("__place")
 
 
+def numbered(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` with ``place``, its row number under ``order`` from 0 on, without gathering the rows in one task.
+
+    The sorted rows are stored with their place in their partition; how many
+    rows earlier partitions have follows from one small row for each.
+    """
+    work_dir(df.sparkSession)
+    rows = df.orderBy(*order).withColumn("__at", F.monotonically_increasing_id()).withColumn("__part", F.shiftright("__at", 33)).checkpoint()
+    parts = rows.groupBy("__part").agg(F.count(F.lit(1)).alias("n"), F.min("__at").alias("first"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    begins = parts.select("__part", (before - F.col("first")).alias("__shift"))
+    return rows.join(begins, "__part").withColumn("place", F.col("__at") + F.col("__shift")).drop("__at", "__part", "__shift")
+
+
 def top_n_per_group(
     df: DataFrame, groups: list[str], order: list[Column], n: int, rank_col: str = "rank"
 ) -> DataFrame:

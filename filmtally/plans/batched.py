@@ -9,13 +9,16 @@ requests of the queue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmtally.functions.text import integer_items_col
-from filmtally.operators.aggregates import mean_rating, watch_stats
+from filmtally.functions.text import BIGINT_MAX, integer_items_col
+from filmtally.operators.aggregates import mean_rating
 from filmtally.operators.catalog import movie_labels, movie_titles, titled_labels
+from filmtally.operators.ranking import numbered
+from filmtally.plans.ratings import titled_movie_stats
 from filmtally.plans.requests import valid_requests
+from filmtally.plans.tags import tag_texts
 from filmtally.sources.tables import Catalogue, read_requests
 
 
@@ -49,9 +52,66 @@ def movie_stats_by_request(requests: DataFrame, ratings: DataFrame, movies: Data
     Ratings are reduced to one row per movie before any join.  Columns
     ``request_id, movieId, title, avgRating, numWatched``.
     """
-    wanted = _request_ids(requests, "-search-movie-id", "movieId")
-    answered = wanted.join(watch_stats(ratings), "movieId").join(movie_titles(movies), "movieId")
-    return answered.select("request_id", "movieId", "title", mean_rating().alias("avgRating"), "numWatched")
+    return stats_of_requested_ids(requests, titled_movie_stats(ratings, movies))
+
+
+def _answered_stats(rows: DataFrame) -> DataFrame:
+    return rows.select("request_id", "movieId", "title", mean_rating().alias("avgRating"), "numWatched")
+
+
+def stats_of_requested_ids(requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """:func:`movie_stats_by_request` from per-movie statistics with titles."""
+    return _answered_stats(_request_ids(requests, "-search-movie-id", "movieId").join(stats, "movieId"))
+
+
+def _each_request(requests: DataFrame, option: str, **columns: Column) -> Column:
+    """All valid requests of an option as one array, to be tested against every row of a table."""
+    rows = valid_requests(requests, option).select(F.struct("request_id", *(c.alias(name) for name, c in columns.items())).alias("asked"))
+    return rows.agg(F.collect_list("asked")).scalar()
+
+
+def stats_of_requested_titles(requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """:func:`~filmtally.plans.ratings.movie_stats_by_title` for every ``-search-movie-title`` request.
+
+    Takes per-movie statistics with titles.  Columns ``request_id, movieId,
+    title, avgRating, numWatched``.
+    """
+    text = F.replace(F.lower("value"), F.lit("\\"), F.lit("\\\\"))
+    asked = _each_request(requests, "-search-movie-title", pattern=F.concat(F.lit("%"), text, F.lit("%")))
+    rows = stats.select("*", F.explode(asked).alias("asked")).where(F.like(F.lower("title"), F.col("asked.pattern")))
+    return _answered_stats(rows.select("*", "asked.request_id"))
+
+
+def top_by_request(requests: DataFrame, stats: DataFrame, option: str, measure: str) -> DataFrame:
+    """The movies with the largest ``measure`` for every valid request of a ranking option.
+
+    The movies are ranked once; each request takes the places below its
+    number.  Adds ``request_id`` and ``place`` to the columns of ``stats``.
+    """
+    limit = F.coalesce(integer_items_col("value")[0], F.lit(BIGINT_MAX))
+    asked = _each_request(requests, option, limit=limit)
+    ranked = numbered(stats, [F.col(measure).desc_nulls_last(), F.col("movieId"), F.col("title")])
+    return ranked.select("*", F.explode(asked).alias("asked")).where("place < asked.limit").select("*", "asked.request_id").drop("asked")
+
+
+def movies_by_year_by_request(requests: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`~filmtally.plans.catalog.movies_by_year` for every valid ``-search-year`` request: ``request_id, movieId, title``."""
+    years = F.array_distinct(F.regexp_extract_all("title", F.lit(r"\(([0-9]{4})\)"), F.lit(1)))
+    titles = movie_titles(movies).select("movieId", "title", F.explode(years).alias("value"))
+    return titles.join(valid_requests(requests, "-search-year"), "value").select("request_id", "movieId", "title")
+
+
+def compare_tastes_by_request(requests: DataFrame, tags: DataFrame) -> DataFrame:
+    """:func:`~filmtally.plans.tags.compare_tastes` for every valid ``-compare-movie-tastes`` request.
+
+    Requests that name a user without tags have no rows.  Columns
+    ``request_id, pos, userId, movieTastes``.
+    """
+    asked = valid_requests(requests, "-compare-movie-tastes")
+    users = asked.select("request_id", F.posexplode(integer_items_col("value")).alias("pos", "userId"))
+    texts = tag_texts(tags.join(users.select("userId").distinct(), "userId", "left_semi"))
+    found = users.join(texts, "userId").withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("request_id")))
+    return found.where("found = 2").select("request_id", "pos", "userId", "movieTastes")
 
 
 def movies_by_genre_by_request(requests: DataFrame, movies: DataFrame) -> DataFrame:

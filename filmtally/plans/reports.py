@@ -1,23 +1,17 @@
 """Batch entry point: run a queue of report requests and store every result.
 
 1. All requests are validated first, in one Spark pass (:mod:`requests`).
-2. Work that many requests share is done once and stored for the run under
-   ``<root>/_work/<run id>``: per-movie statistics with titles (one
-   aggregation of all ratings, answering every statistics and ranking
-   request), ratings rows per (user, movie) for the users that any request
-   names (one filtered scan), and the tags of the users to compare.  Each
-   request is then a small query over those tables, not a new pass over the
-   ratings.
-3. Each result is written to its own folder, named by the request's UTC submit
-   stamp, option and a path-safe form of its value.  A result is written under
-   a staging name and renamed into place only once its write committed, so a
-   result folder is either complete or absent.  Existing result folders are
-   never replaced: a rerun after a stop writes only the missing ones.
+2. All requests of an option are answered and written by one job, each to its
+   own partition folder, so the number of jobs depends on the options and not
+   on the length of the queue.  Statistics per movie are shared by the options
+   that need them.
+3. Each result folder is named by the request's UTC submit stamp, its option
+   and a path-safe form of its value.  Results are written under a staging name
+   and renamed into place once their job committed, so a result folder is
+   either complete or absent.  Existing ones are never replaced: a rerun after
+   a stop writes only the missing ones.
 4. The report has one row per request: whether it was valid and how many rows
-   its result has (read back from the stored result).
-
-Small requests are submitted from a few driver threads at once so that their
-jobs overlap on the cluster; each job is still an ordinary distributed plan.
+   its result has, as counted in the stored files.
 """
 
 from __future__ import annotations
@@ -25,173 +19,145 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.functions.text import bigint_ids, integer_items
-from filmtally.plans import catalog, ratings, tags, users
+from filmtally.plans import batched
+from filmtally.plans.ratings import titled_movie_stats
 from filmtally.plans.requests import request_checks
-from filmtally.sources.sinks import (
-    path_exists,
-    read_by_genre,
-    read_result,
-    result_folder_name,
-    write_by_genre,
-    write_csv,
-    write_table,
-)
+from filmtally.plans.users import favourite_genres_by_request
+from filmtally.sources.csv import CSV_READ_OPTIONS
+from filmtally.sources.sinks import CSV_WRITE_OPTIONS, path_exists, result_folder_name, write_table
 from filmtally.sources.tables import Catalogue, read_requests
 
-# Column layout of each stored result, for reading it back.
-RESULT_SCHEMAS = {
-    "user_activity": "userId bigint, numOfMovies bigint, numOfGenres bigint",
-    "movie_stats_by_id": "movieId bigint, title string, avgRating double, numWatched bigint",
-    "movie_stats_by_title": "movieId bigint, title string, avgRating double, numWatched bigint",
-    "movies_by_year": "movieId bigint, title string",
-    "top_by_rating_sum": "title string, sumRating double",
-    "top_by_watches": "title string, count bigint",
-    "favourite_genres": "genres string, count bigint",
-    "compare_tastes": "userId bigint, movieTastes string",
-}
-
 
 @dataclass(frozen=True)
-class Request:
-    request_id: int
-    query: str
-    option: str
-    value: str
-    submitted_at: object
-
-
-@dataclass(frozen=True)
-class Shared:
-    """Inputs shared by the requests of one run (each a stored, small table)."""
-
-    movies: DataFrame
-    movie_stats: DataFrame | None
-    user_pairs: DataFrame | None
-    user_tags: DataFrame | None
-
-
-MOVIE_QUERIES = {"movie_stats_by_id", "movie_stats_by_title", "top_by_rating_sum", "top_by_watches"}
-USER_QUERIES = {"user_activity", "favourite_genres"}
-
-
-def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
-def prepare_shared(spark: SparkSession, t: Catalogue, valid: list["Request"], work: str) -> Shared:
-    """Compute and store the tables the valid requests share."""
-    queries = {r.query for r in valid}
-    stats = None
-    if queries & MOVIE_QUERIES:
-        stats = _store(spark, ratings.titled_movie_stats(t.ratings, t.movies), os.path.join(work, "movie_stats"))
-    user_ids = bigint_ids(u for r in valid if r.query in USER_QUERIES for u in integer_items(r.value))
-    pairs = None
-    if queries & USER_QUERIES:
-        asked = spark.createDataFrame([(u,) for u in user_ids], "userId bigint")
-        wanted = t.ratings.join(asked, "userId", "left_semi")
-        pairs = _store(spark, users.rated_pairs(wanted), os.path.join(work, "user_pairs"))
-    tag_ids = bigint_ids(u for r in valid if r.query == "compare_tastes" for u in integer_items(r.value))
-    user_tags = None
-    if "compare_tastes" in queries:
-        user_tags = _store(spark, t.tags.where(F.col("userId").isin(tag_ids)), os.path.join(work, "user_tags"))
-    return Shared(t.movies, stats, pairs, user_tags)
-
-
-def build_result(spark: SparkSession, s: Shared, query: str, value: str) -> DataFrame | None:
-    """The result plan of one valid request; None when the query gives no result."""
-    if query == "user_activity":
-        return users.user_activity_from_pairs(s.user_pairs, s.movies, integer_items(value))
-    if query == "favourite_genres":
-        return users.favourite_genres_from_pairs(s.user_pairs, s.movies, integer_items(value))
-    if query == "compare_tastes":
-        a, b = integer_items(value)
-        if len(bigint_ids([a, b])) < len({a, b}):
-            return None  # an id beyond BIGINT has no tags
-        counts = tags.compare_tastes_counts(spark, s.user_tags, a, b).collect()
-        if any(r["numTags"] == 0 for r in counts):
-            return None
-        return tags.compare_tastes(spark, s.user_tags, a, b)
-    if query == "movie_stats_by_id":
-        return ratings.stats_for_ids(s.movie_stats, integer_items(value))
-    if query == "top_by_rating_sum":
-        return ratings.top_sum_from(s.movie_stats, integer_items(value)[0])
-    if query == "top_by_watches":
-        return ratings.top_watches_from(s.movie_stats, integer_items(value)[0])
-    if query == "movies_by_year":
-        return catalog.movies_by_year(s.movies, value)
-    if query == "movie_stats_by_title":
-        return ratings.stats_for_title(s.movie_stats, value)
-    if query == "movies_by_genre":
-        return catalog.movies_by_genre(s.movies, value.split(","))
-    raise ValueError(f"unknown query {query!r}")
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = d.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(s, d))
-
-
-def store_result(spark: SparkSession, df: DataFrame, query: str, folder: str, staging: str) -> None:
-    """Write ``df`` to ``staging`` and move it to ``folder`` once complete.
-
-    If ``folder`` appeared meanwhile (an identical request submitted in the same
-    second stores the same result there), it is kept and this run's staging
-    copy is dropped.
-    """
-    if query == "movies_by_genre":
-        write_by_genre(df, staging)
-    else:
-        write_csv(df, staging)
-    if path_exists(spark, folder) or not _rename(spark, staging, folder):
-        if not path_exists(spark, folder):
-            raise OSError(f"could not move {staging} to {folder}")
-        _remove_own(spark, staging)
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete the work folder this run created (and nothing else)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def count_stored(spark: SparkSession, query: str, folder: str) -> int:
-    if query == "movies_by_genre":
-        return read_by_genre(spark, folder).count()
-    return read_result(spark, folder, RESULT_SCHEMAS[query]).count()
-
-
-def _folder(root: str, req: Request) -> str:
-    return os.path.join(root, result_folder_name(req.submitted_at, req.option, req.value))
-
-
-def _run_one(spark: SparkSession, shared: Shared, req: Request, root: str, run_id: str) -> int:
-    folder = _folder(root, req)
-    if path_exists(spark, folder):
-        return count_stored(spark, req.query, folder)
-    df = build_result(spark, shared, req.query, req.value)
-    if df is None:
-        return 0
-    staging = os.path.join(root, "_staging", f"{os.path.basename(folder)}-{run_id}-{req.request_id}")
-    store_result(spark, df, req.query, folder, staging)
-    return count_stored(spark, req.query, folder)
+class Report:
+    """How the requests of one option are answered: ``answer(requests, tables, stats)`` gives a request_id and the result's columns."""
+
+    answer: Callable[[DataFrame, Catalogue, DataFrame | None], DataFrame]
+    columns: str
+    order: tuple[str, ...]
+    by: tuple[str, ...] = ()  # columns that name folders within the result
+    needs_stats: bool = False
+    keeps_empty: bool = True
+
+
+STATS_COLUMNS = "movieId bigint, title string, avgRating double, numWatched bigint"
+
+REPORTS = {
+    "user_activity": Report(
+        lambda asked, t, _: batched.user_activity_by_request(asked, t.ratings, t.movies),
+        "userId bigint, numOfMovies bigint, numOfGenres bigint",
+        ("userId",),
+    ),
+    "favourite_genres": Report(
+        lambda asked, t, _: favourite_genres_by_request(asked, t.ratings, t.movies), "genres string, count bigint", ("genres",)
+    ),
+    "compare_tastes": Report(
+        lambda asked, t, _: batched.compare_tastes_by_request(asked, t.tags),
+        "userId bigint, movieTastes string",
+        ("pos",),
+        keeps_empty=False,
+    ),
+    "movie_stats_by_id": Report(
+        lambda asked, t, stats: batched.stats_of_requested_ids(asked, stats), STATS_COLUMNS, ("movieId", "title"), needs_stats=True
+    ),
+    "movie_stats_by_title": Report(
+        lambda asked, t, stats: batched.stats_of_requested_titles(asked, stats), STATS_COLUMNS, ("movieId", "title"), needs_stats=True
+    ),
+    "top_by_rating_sum": Report(
+        lambda asked, t, stats: batched.top_by_request(asked, stats, "-list-rating", "sumRating"),
+        "title string, sumRating double",
+        ("place",),
+        needs_stats=True,
+    ),
+    "top_by_watches": Report(
+        lambda asked, t, stats: batched.top_by_request(asked, stats, "-list-watches", "watches").withColumnRenamed("watches", "count"),
+        "title string, count bigint",
+        ("place",),
+        needs_stats=True,
+    ),
+    "movies_by_year": Report(
+        lambda asked, t, _: batched.movies_by_year_by_request(asked, t.movies).withColumn("id", F.col("movieId").cast("string")),
+        "movieId bigint, title string",
+        ("id", "title"),
+    ),
+    "movies_by_genre": Report(
+        lambda asked, t, _: batched.movies_by_genre_by_request(asked, t.movies),
+        "movieId bigint, title string",
+        ("genre", "movieId", "title"),
+        by=("genre",),
+    ),
+}
 
 
-def _utc(epoch_seconds: int) -> dt.datetime:
-    return dt.datetime.fromtimestamp(epoch_seconds, tz=dt.timezone.utc)
+def stored_columns(query: str) -> list[str]:
+    """The header of the stored files of a query."""
+    return [c.split()[0] for c in REPORTS[query].columns.split(", ")]
+
+
+class Folders:
+    """The file system that holds the result folders."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.fs = self.path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self, folder: str) -> set[str]:
+        """Names in ``folder``; none if it does not exist."""
+        path = self.path(folder)
+        return {entry.getPath().getName() for entry in self.fs.listStatus(path)} if self.fs.exists(path) else set()
+
+    def write_header(self, folder: str, columns: list[str]) -> None:
+        """A result without rows: a file with only the header, or only a folder if the files would lie deeper."""
+        self.fs.mkdirs(self.path(folder))
+        if columns:
+            out = self.fs.create(self.path(os.path.join(folder, "part-00000.csv")))
+            out.write(bytearray((",".join(columns) + "\n").encode()))
+            out.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Renames a folder, unless another run has just stored the same result there."""
+        target_path = self.path(target)
+        if not self.fs.exists(target_path) and not self.fs.rename(self.path(source), target_path) and not self.fs.exists(target_path):
+            raise OSError(f"could not move {source} to {target}")
+
+    def remove_own(self, folder: str) -> None:
+        """Deletes a folder that this run made."""
+        self.fs.delete(self.path(folder), True)
+
+
+def store_answers(
+    spark: SparkSession, query: str, asked: DataFrame, folders: dict[int, str], t: Catalogue, stats: DataFrame | None, root: str, staging: str
+) -> None:
+    """Answers all requests ``asked`` of a query in one job and stores each result in its folder."""
+    report = REPORTS[query]
+    rows = report.answer(asked, t, stats)
+    order = ("request_id", *report.order)
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*stored_columns(query), *report.by, "request_id")
+    rows.write.options(**CSV_WRITE_OPTIONS).partitionBy("request_id", *report.by).csv(staging)
+    files = Folders(spark, root)
+    there = files.names(staging)
+    for request_id, folder in folders.items():
+        part = f"request_id={request_id}"
+        if part not in there:
+            if not report.keeps_empty:
+                continue
+            files.write_header(os.path.join(staging, part), [] if report.by else stored_columns(query))
+        files.move(os.path.join(staging, part), os.path.join(root, folder))
+
+
+def count_stored(spark: SparkSession, query: str, folders: list[str], root: str) -> dict[str, int]:
+    """Rows in each of the stored results of a query; folders without rows are left out."""
+    options = dict(CSV_READ_OPTIONS, recursiveFileLookup="true")
+    rows = spark.read.options(**options).schema(REPORTS[query].columns).csv([os.path.join(root, f) for f in folders])
+    folder = F.regexp_extract("_metadata.file_path", r".*/([0-9]{8}T[0-9]{6}Z-[^/]+)/", 1)
+    return {r["folder"]: r["count"] for r in rows.select(folder.alias("folder")).groupBy("folder").count().collect()}
 
 
 def report_batch(
@@ -199,36 +165,63 @@ def report_batch(
     t: Catalogue,
     requests: DataFrame,
     output_root: str,
-    parallelism: int = 8,
+    parallelism: int = 4,
 ) -> DataFrame:
-    """Run every valid request, store each result, and report ``request_id, valid, rows``."""
+    """Run every valid request, store each result, and report ``request_id, valid, rows``.
+
+    ``parallelism`` is the number of options answered at the same time.
+    """
     # Submit times travel as epoch seconds: a collected timestamp would be
     # converted to the local time zone of the Python process.
     checked = request_checks(requests).join(
-        requests.select("request_id", "option", "value", F.unix_timestamp("submitted_at").alias("submitted")),
-        "request_id",
+        requests.select("request_id", "option", "value", F.unix_timestamp("submitted_at").alias("submitted")), "request_id"
     )
     rows = checked.collect()
-    valid = [
-        Request(r["request_id"], r["query"], r["option"], r["value"], _utc(r["submitted"]))
-        for r in rows
-        if r["valid"]
-    ]
-    run_id = uuid.uuid4().hex[:12]
-    missing = [r for r in valid if not path_exists(spark, _folder(output_root, r))]
-    work = os.path.join(output_root, "_work", run_id)
-    shared = prepare_shared(spark, t, missing, work)
+    folder_of = {r["request_id"]: result_folder_name(_utc(r["submitted"]), r["option"], r["value"]) for r in rows if r["valid"]}
+    there = Folders(spark, output_root).names(output_root)
+    missing: dict[str, dict[str, tuple]] = {}  # by query and folder; identical requests share one
+    for r in rows:
+        if r["valid"] and folder_of[r["request_id"]] not in there:
+            missing.setdefault(r["query"], {})[folder_of[r["request_id"]]] = (r["request_id"], r["option"], r["value"])
+
+    run = os.path.join(output_root, "_run", uuid.uuid4().hex)
+    stats = None
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            # Identical requests share a folder, so one of them runs for all.
-            by_folder = {_folder(output_root, r): r for r in valid}
-            counts = dict(zip(by_folder, pool.map(lambda q: _run_one(spark, shared, q, output_root, run_id), by_folder.values())))
+        if any(REPORTS[query].needs_stats for query in missing):
+            write_table(titled_movie_stats(t.ratings, t.movies), os.path.join(run, "stats"))
+            stats = spark.read.parquet(os.path.join(run, "stats"))
+
+        def answer(query: str) -> None:
+            asked = spark.createDataFrame(list(missing[query].values()), "request_id bigint, option string, value string")
+            folders = {r[0]: folder for folder, r in missing[query].items()}
+            store_answers(spark, query, asked, folders, t, stats, output_root, os.path.join(run, query))
+
+        with ThreadPoolExecutor(max(1, parallelism)) as pool:
+            list(pool.map(answer, missing))
+            stored = Folders(spark, output_root).names(output_root)
+            folders = {q: sorted({folder_of[r["request_id"]] for r in rows if r["query"] == q} & stored) for q in REPORTS}
+            counted = pool.map(lambda q: count_stored(spark, q, folders[q], output_root), [q for q in REPORTS if folders[q]])
+            counts = {folder: n for found in counted for folder, n in found.items()}
     finally:
-        _remove_own(spark, work)
-    done = {r.request_id: counts[_folder(output_root, r)] for r in valid}
-    report = [(r["request_id"], bool(r["valid"]), done.get(r["request_id"])) for r in rows]
+        if path_exists(spark, run):
+            Folders(spark, run).remove_own(run)
+    report = [(r["request_id"], bool(r["valid"]), counts.get(folder_of[r["request_id"]], 0) if r["valid"] else None) for r in rows]
     return spark.createDataFrame(report, "request_id bigint, valid boolean, rows bigint").orderBy("request_id")
 
 
+def _utc(epoch_seconds: int) -> dt.datetime:
+    return dt.datetime.fromtimestamp(epoch_seconds, tz=dt.timezone.utc)
+
+
 def report_batch_job(spark: SparkSession, folder: str, output_root: str) -> DataFrame:
     return report_batch(spark, Catalogue.load(spark, folder), read_requests(spark, folder), output_root)
+
+
+def report_batch_summary(spark: SparkSession, t: Catalogue, requests: DataFrame, output_root: str) -> DataFrame:
+    """Runs the batch and sums it up: ``option, validRequests, invalidRequests, storedRows``, one row per option text."""
+    done = report_batch(spark, t, requests, output_root).join(requests.select("request_id", "option"), "request_id")
+    return done.groupBy("option").agg(
+        F.count_if("valid").alias("validRequests"),
+        F.count_if(~F.col("valid")).alias("invalidRequests"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("storedRows"),
+    )

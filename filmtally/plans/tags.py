@@ -53,7 +53,10 @@ def compare_tastes(spark: SparkSession, tags: DataFrame, a: int, b: int) -> Data
 
     Empty when either user has no tags rows at all; two identical rows when
     ``a == b``.  Only the two users' rows are read (the filter reaches the scan).
+    An id beyond BIGINT belongs to a user without tags.
     """
+    if len(bigint_ids([a, b])) < len({int(a), int(b)}):
+        return tag_texts(tags.limit(0)).select("userId", "movieTastes")
     texts = tag_texts(tags.where(F.col("userId").isin(_user(a), _user(b))))
     rows = _pair(spark, a, b).join(texts, "userId")
     found = rows.agg(F.count(F.lit(1))).scalar()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from filmtally.plans.reports import report_batch
+from filmtally.plans.reports import report_batch, report_batch_summary
 from filmtally.plans.requests import request_checks
 from tests import fixtures
 
@@ -125,3 +125,66 @@ def test_report_rows_equal_direct_queries(spark, data_dir, scratch):
             assert report[rid]["rows"] is None
             continue
         assert report[rid]["rows"] == direct[checks[rid]["query"]](r["value"]).count(), r
+
+
+def test_odd_values_stop_no_batch(spark, scratch):
+    """Numbers beyond any id match nothing, and as a limit they keep all rows."""
+    t = fixtures.catalogue(spark)
+    huge = "9" * 5000
+    asked = [
+        ("-search-user-id", huge),
+        ("-search-user-id", f"1,{huge}"),
+        ("-search-movie-id", huge),
+        ("-find-favourite-genre", f"-{huge}"),
+        ("-compare-movie-tastes", f"2,{huge}"),
+        ("-compare-movie-tastes", " 2,+2"),
+        ("-list-watches", huge),
+        ("-search-movie-title", "\\"),
+        ("-search-movie-title", ""),
+        ("-search-genre", ""),
+    ]
+    rows = [(i, o, v, WHEN) for i, (o, v) in enumerate(asked)]
+    reqs = spark.createDataFrame(rows, "request_id bigint, option string, value string, submitted_at timestamp")
+    report = {r["request_id"]: r["rows"] for r in report_batch(spark, t, reqs, scratch).collect()}
+    assert [report[i] for i in range(len(asked))] == [0, 1, 0, 0, 0, 2, 5, 0, 5, 0]
+
+
+def test_jobs_do_not_grow_with_the_queue(spark, scratch):
+    t = fixtures.catalogue(spark)
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(n):
+        """Runs n requests of one option and counts their Spark jobs."""
+        rows = [(i, "-search-movie-title", "ring" + "%" * i, WHEN) for i in range(n)]
+        reqs = spark.createDataFrame(rows, "request_id bigint, option string, value string, submitted_at timestamp")
+        before = max(tracker.getJobIdsForGroup(None) or [0])
+        report_batch(spark, t, reqs, os.path.join(scratch, str(n)), parallelism=1).collect()
+        return max(tracker.getJobIdsForGroup(None)) - before
+
+    assert jobs(30) <= jobs(2) + 2
+
+
+def test_stored_order_and_header(spark, scratch):
+    """Files hold the rows in the order of the query, under its header, also without rows."""
+    t = fixtures.catalogue(spark)
+    rows = [(1, "-search-year", "1995", WHEN), (2, "-search-year", "1111", WHEN), (3, "-list-watches", "2", WHEN)]
+    reqs = spark.createDataFrame(rows, "request_id bigint, option string, value string, submitted_at timestamp")
+    report_batch(spark, t, reqs, scratch).collect()
+
+    def text(folder):
+        path = os.path.join(scratch, folder)
+        return "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in sorted(os.listdir(path)) if f.startswith("part"))
+
+    assert text("20250103T012207Z-search-year-1995") == 'movieId,title\n10,Spring Fair (1995)\n2,"Ring, The (1995)"\n20,Unrated Ring (1995)\n'
+    assert text("20250103T012207Z-search-year-1111") == "movieId,title\n"
+    assert text("20250103T012207Z-list-watches-2") == "title,count\nHarbour (2001),4\nSpring Fair (1995),3\n"
+
+
+def test_summary_counts_every_request(spark, scratch):
+    t = fixtures.catalogue(spark)
+    for _ in range(2):  # a rerun finds the results stored
+        rows = {r.option: tuple(r)[1:] for r in report_batch_summary(spark, t, requests_df(spark), scratch).collect()}
+        assert rows["-search-genre"] == (2, 0, 3)
+        assert rows["-list-watches"] == (2, 0, 5)
+        assert rows["-search-rating"] == (0, 1, 0)
+        assert sum(valid + invalid for valid, invalid, _ in rows.values()) == len(REQUESTS)
