@@ -11,8 +11,10 @@ shingles is at least three quarters.  The way to all links:
    enough that any linked pair meets in some list.
 3. In every list, each class is compared with a few hubs first, which joins a
    large family of copies without forming its pairs.  Only classes that are
-   still apart are then compared with each other.
-4. Sketches set the candidates; the full sets confirm every link.
+   still apart are then compared with each other, each pair in the first list
+   that both are in.
+4. The smallest hashes of both sketches are the sketch of the union.  Pairs
+   with too few common hashes in it go; the full sets confirm the others.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ CACHED_WORDS = 300_000
 KEPT = 160  # hashes in a sketch
 SCREENED = 32  # of them, those that classes without links are found by
 DEVIATIONS = 5  # a sketch that underestimates an overlap by more happens once in three million pairs
-HUBS = 4
+TURNS = 2  # of comparing with hubs
+HUBS = 3  # that a class is compared with in a turn
 
 
 class Shingler:
@@ -142,6 +145,21 @@ def may_link(a: str, b: str) -> Column:
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (~whole | (7 * F.least(s, t) >= 3 * (n + m)))
 
 
+def union_may_link(a: str, b: str) -> Column:
+    """Whether the sketch of the union of two sets allows a similarity of 3/4.
+
+    That sketch is the smallest hashes of both, and the share of them that both
+    sets have estimates the similarity.
+    """
+    s, t = F.col(f"{a}._sketch"), F.col(f"{b}._sketch")
+    union = F.size(F.array_union(s, t))
+    whole = F.greatest(f"{a}._n", f"{b}._n") <= KEPT
+    sample = F.slice(F.array_sort(F.array_union(s, t)), 1, KEPT)
+    both = F.size(F.array_intersect(F.array_intersect(s, t), sample))
+    slack = DEVIATIONS * (0.1875 * KEPT) ** 0.5
+    return F.when(whole, F.size(F.array_intersect(s, t)) >= 0.75 * union - 1).otherwise(both >= 0.75 * KEPT - slack)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (_a, _b) whose full sets (_node, _hashes) have a similarity of at least 3/4."""
 
@@ -185,6 +203,47 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def still_apart(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """The entries of lists whose classes have several roots, with their _root."""
+    placed = entries.join(roots, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
+    split = placed.groupBy("_hash").agg(F.min("_root").alias("_l"), F.max("_root").alias("_h")).where("_l < _h").select("_hash")
+    return stored(placed.join(split, "_hash", "left_semi"))
+
+
+def hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs (_a, _b) of each class with the hubs that it meets in most lists.
+
+    A hub shares nearly all it has; which of such classes it is changes with the turn.
+    """
+    rank = F.struct(F.round(F.col("_shared") / F.least("_n", F.lit(KEPT)), 1), F.xxhash64("_node", F.lit(turn)))
+    hubs = placed.groupBy("_hash").agg(F.max_by(F.struct("_node", "_n", "_shared", "_root"), rank).alias("_hub")).select("_hash", "_hub.*")
+    met = (
+        placed.alias("x")
+        .join(hubs.alias("y"), "_hash")
+        .where((F.col("x._root") != F.col("y._root")) & may_link("x", "y"))
+        .groupBy(F.col("x._node").alias("_x"), F.col("y._node").alias("_y"))
+        .agg(F.count("*").alias("_lists"))
+    )
+    most = F.slice(F.sort_array(F.collect_list(F.struct("_lists", "_y")), asc=False), 1, HUBS)
+    chosen = met.groupBy("_x").agg(most.alias("_hubs")).select("_x", F.explode("_hubs._y").alias("_y"))
+    return chosen.select(F.least("_x", "_y").alias("_a"), F.greatest("_x", "_y").alias("_b")).distinct()
+
+
+def listed_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (_a, _b) of classes with different roots that share a list and may be linked by their union's sketch.
+
+    Each pair comes from the first list that both are in.
+    """
+    upper_bits = F.transform(F.slice("_hashes", 1, KEPT), lambda h: F.shiftright(h, 32).cast("int"))  # enough to tell hashes apart
+    own = placed.groupBy("_node").agg(F.collect_list("_hash").alias("_lists"))
+    rows = placed.join(own, "_node").join(sets.select("_node", upper_bits.alias("_sketch")), "_node")
+    first = F.array_min(F.array_intersect("x._lists", "y._lists")) == F.col("x._hash")
+    apart = (F.col("x._hash") == F.col("y._hash")) & (F.col("x._root") < F.col("y._root")) & may_link("x", "y")
+    return rows.alias("x").join(rows.alias("y"), apart & first & union_may_link("x", "y")).select(
+        F.least("x._node", "y._node").alias("_a"), F.greatest("x._node", "y._node").alias("_b")
+    )
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -203,29 +262,13 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     full = shingled(texts, shingle_words, None).withColumn("_node", node)
     sets = stored(full.join(indexed.select("_node"), "_node", "left_semi").select("_node", "_hashes").dropDuplicates(["_node"]))
 
-    # A hub shares nearly all it has; its turn among such classes is drawn anew for a few groups of lists.
-    rank = F.struct(F.round(F.col("_shared") / F.least("_n", F.lit(KEPT)), 1), F.xxhash64("_node", F.pmod("_hash", F.lit(HUBS))))
-    hubs = entries.groupBy("_hash").agg(F.max_by(F.struct("_node", "_n", "_shared"), rank).alias("_hub")).select("_hash", "_hub.*")
-    near_hub = (
-        entries.alias("x")
-        .join(hubs.alias("y"), "_hash")
-        .where((F.col("x._node") != F.col("y._node")) & may_link("x", "y"))
-        .select(F.least("x._node", "y._node").alias("_a"), F.greatest("x._node", "y._node").alias("_b"))
-        .distinct()
-    )
-    links = confirmed(near_hub, sets).checkpoint()
-    roots = components(links)
-    placed = entries.join(roots, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
-    split = placed.groupBy("_hash").agg(F.min("_root").alias("_l"), F.max("_root").alias("_h")).where("_l < _h").select("_hash")
-    placed = placed.join(split, "_hash", "left_semi")
-    apart = (
-        placed.alias("x")
-        .join(placed.alias("y"), (F.col("x._hash") == F.col("y._hash")) & (F.col("x._root") < F.col("y._root")) & may_link("x", "y"))
-        .select(F.least("x._node", "y._node").alias("_a"), F.greatest("x._node", "y._node").alias("_b"))
-        .distinct()
-        .join(near_hub, ["_a", "_b"], "left_anti")
-    )
-    roots = components(links.union(confirmed(apart, sets).checkpoint()))
+    links, placed = None, entries.withColumn("_root", F.col("_node"))
+    for turn in range(TURNS):
+        found = confirmed(hub_pairs(placed, turn), sets).checkpoint()
+        links = links.union(found) if links else found
+        roots = components(links)
+        placed = still_apart(entries, roots)
+    roots = components(links.union(confirmed(listed_pairs(placed, sets), sets).checkpoint()))
 
     members = classes.join(roots, "_node")
     smallest = members.groupBy("_root").agg(F.min("_id").alias("_smallest"))
