@@ -31,6 +31,35 @@ def hashed(words) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
+class Lookup:
+    """Where keys stand in a sorted array.  Most are found at once, in the slot of their hash; the search among all keys is for the rest."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys, self.bits = keys, max(1, (2 * len(keys)).bit_length())
+        self.at = np.zeros(1 << self.bits, np.int32)
+        slots = self.slots(keys)
+        self.at[slots] = np.arange(len(keys))
+        self.others = np.flatnonzero(self.at[slots] != np.arange(len(keys)))  # another key took their slot
+        self.rest = keys[self.others]
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, and whether it is there at all."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        place = self.at[self.slots(keys)]
+        known = self.keys[place] == keys
+        if len(self.others):
+            left = np.flatnonzero(~known)
+            near = np.minimum(np.searchsorted(self.rest, keys[left]), len(self.rest) - 1)
+            hit = self.rest[near] == keys[left]
+            place[left[hit]], known[left[hit]] = self.others[near[hit]], True
+        return place, known
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word (by hash) and the end of a text occur in ``docs``."""
 
@@ -63,9 +92,12 @@ def score_texts(
     usual = model.orderBy(F.desc("_n"), "_run").limit(frequent_runs).select("_run", "_log10").toArrow().sort_by("_run")
     shared = spark.sparkContext.broadcast(tuple(t[c].to_numpy() for t, c in ((top, "_word"), (top, "_n"), (usual, "_run"), (usual, "_log10"))))
     state = [0]
+    lookups: list[Lookup] = []
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         known, times, usual_runs, log10 = shared.value
+        if not lookups:
+            lookups.append(Lookup(usual_runs))
         texts = [lower_bytes(t) for t in part.column("text").to_pylist()]
         tokens = [[*t.split(), END] for t in texts]
         words = list(set().union(*tokens))
@@ -81,8 +113,8 @@ def score_texts(
         offsets = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)))
         codes, begins = context_tree.run_codes(texts, depth)
         codes = codes.view(np.int64)
-        place = np.minimum(np.searchsorted(usual_runs, codes), len(usual_runs) - 1)
-        other = usual_runs[place] != codes
+        place, usual = lookups[0].find(codes)
+        other = ~usual
         ends = np.append(0, np.cumsum(np.add.reduceat(other.astype(np.int64), begins)))
         first = (TaskContext.get().partitionId() << 40) + state[0]
         state[0] += len(texts)
