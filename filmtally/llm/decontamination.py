@@ -269,16 +269,16 @@ def word_counts(items: DataFrame) -> DataFrame:
 
 
 def indexes(
-    items: list[tuple[int, str]], counts: dict[int, dict[bytes, int]], threshold: float, min_overlap: float, min_words: int
+    items: list[tuple[int, str]], counts: dict[int, dict[bytes, int]], threshold: float, min_overlap: float, min_words: int, least_words: int
 ) -> list[Index | ShortItems]:
-    """One index for each doubling of the items' length, and one for those of under ``min_words`` words."""
+    """One index for each doubling of the items' length, and one for those of under ``min_words`` but at least ``least_words`` words."""
     by_length: dict[int, list[tuple[int, str]]] = {}
     short = []
     for item_id, text in items:
         n = len(plain_words(text))
         if n >= min_words:
             by_length.setdefault(length_class(n), []).append((item_id, text))
-        elif n:
+        elif n >= max(1, least_words):
             short.append((item_id, text))
     return [*(Index(own, threshold, min_overlap, counts.get(k)) for k, own in sorted(by_length.items())), *([ShortItems(short)] if short else [])]
 
@@ -293,7 +293,7 @@ def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[Column]:
 def _search(docs: DataFrame, benchmark: DataFrame, spark: SparkSession, mark: str | None, options: dict) -> list[DataFrame]:
     """For each part of the benchmark the hits in ``docs``, or with ``mark`` the rows of ``docs`` without any."""
     out = []
-    settings = {"threshold": 0.5, "min_overlap": 0.6, "min_words": 8} | {k: v for k, v in options.items() if k != "max_bytes"}
+    settings = {"threshold": 0.5, "min_overlap": 0.6, "min_words": 8, "least_words": 5 if mark else 1} | {k: v for k, v in options.items() if k != "max_bytes"}
     item_type, doc_type = benchmark.schema["item_id"].dataType, docs.schema["doc_id"].dataType
     schema = StructType.fromDDL("doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
     schema["doc_id"].dataType, schema["item_id"].dataType = doc_type, item_type
@@ -350,5 +350,8 @@ def find_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, **opt
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents in which :func:`find_items` finds an item."""
+    """``docs`` without the documents in which :func:`find_items` finds an item of at least ``least_words`` words (default 5).
+
+    A shorter one, such as a name, says nothing about where a text comes from.
+    """
     return _search(docs, benchmark, spark, "clean", options)[-1]
