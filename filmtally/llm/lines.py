@@ -21,7 +21,8 @@ SKETCH_BITS = 10  # standard error 3.3%
 SPACE = " \t\n\x0b\f\r"
 # Scripts without spaces have about two characters a word (Chinese, Japanese) or four (Thai, Lao, Burmese, Khmer); 20 others at most count as one.
 TWO, FOUR = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff", r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
-WORD = rf"[{TWO}]{{1,2}}|[{FOUR}]{{1,4}}|[^\s{TWO}{FOUR}]{{1,20}}"
+OTHER = r"!-\u0dff\x00-\x08\x0e-\x1f\u0f00-\u0fff\u10a0-\u177f\u1800-\u303f\u3100-\u33ff\ua000-\uf8ff\ufb00-\x{10ffff}"  # all else but white space
+WORD = rf"[{OTHER}]{{1,20}}+|[{TWO}]{{1,2}}|[{FOUR}]{{1,4}}"
 
 
 def line_key(line: Column) -> Column:
@@ -91,11 +92,9 @@ def remove_spread_lines(docs: DataFrame, removed: str = "removed_lines", site: s
         .groupBy("_doc")
         .agg(F.collect_set("_line").alias("_gone"))
     )
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_gone", line_key(x)))
-    return (
-        docs.join(gone, F.col("doc_id") == F.col("_doc"), "left")
-        .withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
-        .withColumn(removed, F.when(F.col("_kept").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("_kept")))
-        .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")))
-        .drop("_doc", "_gone", "_kept")
-    )
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.split("text", "\n").alias("_lines")).join(gone, "_doc", "left")
+    kept = F.filter("_lines", lambda x: ~F.array_contains("_gone", line_key(x)))
+    rows = rows.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
+    text = F.when(F.col("_kept").isNull(), F.col("_row.text")).otherwise(F.array_join("_kept", "\n")).alias("text")
+    count = F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept")).alias(removed)
+    return rows.select(*(text if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns), count)
