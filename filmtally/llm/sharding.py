@@ -72,7 +72,7 @@ def assign_shards(
     content = ["doc_id"] if "doc_id" in rows.columns else []
     most = rows.agg(F.sum(size)).first()[0] or 0
     placed = rows.select(
-        *columns,
+        F.struct(*columns).alias("_columns"),
         size.alias("n_bytes"),
         F.xxhash64(*keys).alias("_key"),
         F.xxhash64(*content, *keys, text).alias("_row"),
@@ -93,11 +93,11 @@ def assign_shards(
             F.concat("_bucket", F.lit("-" if turn else ""), name)
         )
         placed = placed.join(found, ["_bucket", "_cell"], "left" if turn else "inner").select(
-            *columns, "n_bytes", "_key", "_row", "_place", name.alias("_bucket"), F.col("_next").alias("_by")
+            "_columns", "n_bytes", "_key", "_row", "_place", name.alias("_bucket"), F.col("_next").alias("_by")
         )
         most = found.where("_next is not null").agg(F.max("_total")).first()[0] if bits else None
         if most is None:
-            return placed.select(*columns, "n_bytes", F.col("_bucket").alias("shard"))
+            return placed.select("_columns.*", "n_bytes", F.col("_bucket").alias("shard"))
         turn += 1
 
 

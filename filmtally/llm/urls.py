@@ -65,10 +65,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
             F.max(F.struct(F.length("_pattern"), F.col("_pattern"))).getField("_pattern").alias("pattern"),
         )
     )
-    at = captures[fetched].cast("timestamp")
-    return (
-        captures.join(hits, (captures[url] == hits["_url"]) & (at == hits["_at"]), "left")
-        .drop("_url", "_at")
-        .withColumn("blocked", F.col("pattern").isNotNull())
-        .withColumn("lists", F.coalesce("lists", F.array().cast("array<string>")))
+    asked = captures.select(F.struct("*").alias("_capture"), F.col(url).alias("_url"), F.col(fetched).cast("timestamp").alias("_at"))
+    return asked.join(hits, ["_url", "_at"], "left").select(
+        "_capture.*",
+        F.col("pattern").isNotNull().alias("blocked"),
+        F.coalesce("lists", F.array().cast("array<string>")).alias("lists"),
+        "pattern",
     )
