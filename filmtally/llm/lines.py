@@ -92,9 +92,10 @@ def remove_spread_lines(docs: DataFrame, removed: str = "removed_lines", site: s
         .groupBy("_doc")
         .agg(F.collect_set("_line").alias("_gone"))
     )
-    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.split("text", "\n").alias("_lines")).join(gone, "_doc", "left")
-    kept = F.filter("_lines", lambda x: ~F.array_contains("_gone", line_key(x)))
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc")).join(gone, "_doc", "left")
+    parts = F.split("_row.text", "\n")
+    kept = F.filter(parts, lambda x: ~F.array_contains("_gone", line_key(x)))
     rows = rows.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
     text = F.when(F.col("_kept").isNull(), F.col("_row.text")).otherwise(F.array_join("_kept", "\n")).alias("text")
-    count = F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept")).alias(removed)
+    count = F.when(F.col("_kept").isNull(), 0).otherwise(F.size(parts) - F.size("_kept")).alias(removed)
     return rows.select(*(text if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns), count)
