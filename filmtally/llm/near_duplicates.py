@@ -31,8 +31,7 @@ CACHED_WORDS = 300_000
 KEPT = 160  # hashes in a sketch
 SCREENED = 32  # of them, those that classes without links are found by
 DEVIATIONS = 5  # a sketch that underestimates an overlap by more happens once in three million pairs
-TURNS = 2  # of comparing with hubs
-HUBS = 3  # that a class is compared with in a turn
+HUBS = 3  # that a class is compared with
 
 
 class Shingler:
@@ -210,17 +209,14 @@ def still_apart(entries: DataFrame, roots: DataFrame) -> DataFrame:
     return stored(placed.join(split, "_hash", "left_semi"))
 
 
-def hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs (_a, _b) of each class with the hubs that it meets in most lists.
-
-    A hub shares nearly all it has; which of such classes it is changes with the turn.
-    """
-    rank = F.struct(F.round(F.col("_shared") / F.least("_n", F.lit(KEPT)), 1), F.xxhash64("_node", F.lit(turn)))
-    hubs = placed.groupBy("_hash").agg(F.max_by(F.struct("_node", "_n", "_shared", "_root"), rank).alias("_hub")).select("_hash", "_hub.*")
+def hub_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs (_a, _b) of each class with the hubs that it meets in most lists; a hub shares nearly all it has."""
+    rank = F.struct(F.round(F.col("_shared") / F.least("_n", F.lit(KEPT)), 1), F.xxhash64("_node", F.lit(0)))
+    hubs = entries.groupBy("_hash").agg(F.max_by(F.struct("_node", "_n", "_shared"), rank).alias("_hub")).select("_hash", "_hub.*")
     met = (
-        placed.alias("x")
+        entries.alias("x")
         .join(hubs.alias("y"), "_hash")
-        .where((F.col("x._root") != F.col("y._root")) & may_link("x", "y"))
+        .where((F.col("x._node") != F.col("y._node")) & may_link("x", "y"))
         .groupBy(F.col("x._node").alias("_x"), F.col("y._node").alias("_y"))
         .agg(F.count("*").alias("_lists"))
     )
@@ -262,12 +258,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     full = shingled(texts, shingle_words, None).withColumn("_node", node)
     sets = stored(full.join(indexed.select("_node"), "_node", "left_semi").select("_node", "_hashes").dropDuplicates(["_node"]))
 
-    links, placed = None, entries.withColumn("_root", F.col("_node"))
-    for turn in range(TURNS):
-        found = confirmed(hub_pairs(placed, turn), sets).checkpoint()
-        links = links.union(found) if links else found
-        roots = components(links)
-        placed = still_apart(entries, roots)
+    links = confirmed(hub_pairs(entries), sets).checkpoint()
+    placed = still_apart(entries, components(links))
     roots = components(links.union(confirmed(listed_pairs(placed, sets), sets).checkpoint()))
 
     members = classes.join(roots, "_node")
