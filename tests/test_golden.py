@@ -122,3 +122,7 @@ def test_ids_beyond_bigint_match_nothing(t):
     assert rows(users.user_activity(t.ratings, t.movies, [1, huge])) == [(1, 4, 3)]
     assert rows(users.favourite_genres(t.ratings, t.movies, [huge])) == []
     assert rows(ratings.movie_stats_by_ids(t.ratings, t.movies, [12, huge])) == [(12, "Harbour (2001)", 2.67, 3)]
+
+
+def test_compare_tastes_of_an_id_beyond_bigint(spark, t):
+    assert rows(tags.compare_tastes(spark, t.tags, 2, 10**30)) == []
