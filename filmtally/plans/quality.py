@@ -16,8 +16,9 @@ from filmtally.functions.scores import is_number_text, on_scale, parse_score
 from filmtally.functions.titles import has_any_year
 from filmtally.operators.catalog import catalogue_ids
 from filmtally.operators.skew import hot_key_values, salted_join
-from filmtally.sources.sinks import is_complete, path_exists, write_table
+from filmtally.sources.sinks import write_table
 from filmtally.sources.tables import Catalogue, read_movies, read_ratings
+from filmtally.streaming.tables import BATCH_COLUMN, compact, last_batch, read_log, write_batch
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
@@ -143,42 +144,38 @@ def dedupe_ratings_latest(ratings: DataFrame) -> DataFrame:
     return latest_per_pair(ratings.select(*RATING_COLUMNS))
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    if not path_exists(spark, target):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and name[len("version="):].isdigit():
-            if is_complete(spark, status.getPath().toString()):
-                out.append(int(name[len("version="):]))
-    return sorted(out)
+RATINGS_SCHEMA = "userId bigint, movieId bigint, rating string, timestamp bigint"
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The latest complete version of a keyed ratings table (empty if none yet)."""
-    versions = _versions(spark, target)
-    if not versions:
-        return spark.createDataFrame([], "userId bigint, movieId bigint, rating string, timestamp bigint")
-    return spark.read.parquet(f"{target}/version={versions[-1]}")
+    """The keyed ratings table at ``target``: the latest row per key over all merged batches (empty if none yet).
+
+    A batch counts once its write has completed, so readers never see half of one.
+    """
+    newest = last_batch(spark, target)
+    if newest is None:
+        return spark.createDataFrame([], RATINGS_SCHEMA)
+    log = read_log(spark, target, RATINGS_SCHEMA)
+    return latest_per_pair(log.where(F.col(BATCH_COLUMN) <= newest))
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame) -> int:
-    """Merge one batch into the keyed table at ``target``; returns the new version.
+    """Merge one batch into the keyed table at ``target``; returns its number.
 
-    The new version is the latest row per key over the stored rows and the
-    batch, written to a new ``version=<n>`` folder.  Readers only see versions
-    whose write committed, so the table is consistent after every batch, and
-    merging the same batch again gives identical contents.
+    Only the batch itself is written, reduced to its latest row per key; which
+    row of a key stands is decided on reading.  The cost of a merge therefore
+    follows the batch, not the table, and merging a batch again changes
+    nothing.  One writer at a time.
     """
-    versions = _versions(spark, target)
-    nxt = versions[-1] + 1 if versions else 0
-    merged = latest_per_pair(read_target(spark, target).unionByName(batch.select(*RATING_COLUMNS)))
-    write_table(merged, f"{target}/version={nxt}", mode="overwrite")
-    return nxt
+    newest = last_batch(spark, target)
+    number = 0 if newest is None else newest + 1
+    write_batch(latest_per_pair(batch.select(*RATING_COLUMNS)), target, number)
+    return number
+
+
+def compact_target(spark: SparkSession, target: str) -> int | None:
+    """Merge the batches stored so far into one folder, so that reading the table stays cheap; its rows stay the same."""
+    return compact(spark, target, RATINGS_SCHEMA, latest_per_pair)
 
 
 def upsert_ratings(spark: SparkSession, batches: list[DataFrame], target: str) -> DataFrame:

@@ -8,7 +8,9 @@ late by any amount and none is dropped, so state is kept per key (movie, day,
 user) for good.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; each
-``read_*`` function returns the current result from the stored output.
+``read_*`` function returns the current result from the stored output.  The
+``compact_*`` functions merge the output of many micro-batches into one folder;
+run them now and then, also while the job runs.
 """
 
 from __future__ import annotations
@@ -24,17 +26,26 @@ from filmtally.functions.text import with_normalised_tag
 from filmtally.operators.aggregates import mean_rating, watch_stats
 from filmtally.operators.catalog import movie_labels, movie_titles
 from filmtally.operators.ranking import top_n
-from filmtally.plans.quality import RATING_COLUMNS, classify_rows, latest_per_pair
+from filmtally.plans.quality import (
+    RATING_COLUMNS,
+    RATINGS_SCHEMA,
+    classify_rows,
+    compact_target,
+    latest_per_pair,
+    read_target,
+)
 from filmtally.streaming.tables import (
     BATCH_COLUMN,
+    compact,
+    latest_values,
     previous_batches,
+    read_batch,
     read_changelog,
     read_log,
     read_snapshot,
     write_batch,
 )
 
-RATINGS_SCHEMA = "userId bigint, movieId bigint, rating string, timestamp bigint"
 TAGS_SCHEMA = "userId bigint, movieId bigint, tag string, timestamp bigint"
 
 
@@ -92,6 +103,8 @@ def read_deduped(spark: SparkSession, table: str) -> DataFrame:
 
 # Daily watches: tumbling one-day windows by event time.
 
+DAILY_SCHEMA = "windowStart timestamp, windowEnd timestamp, watches bigint"
+
 
 def start_daily_watches(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Rows per UTC day; changed days are re-emitted after each batch, late rows included."""
@@ -106,8 +119,11 @@ def start_daily_watches(stream: DataFrame, table: str, checkpoint: str, availabl
 
 
 def read_daily_watches(spark: SparkSession, table: str) -> DataFrame:
-    schema = "windowStart timestamp, windowEnd timestamp, watches bigint"
-    return read_changelog(spark, table, schema, ["windowStart"]).select("windowStart", "windowEnd", "watches")
+    return read_changelog(spark, table, DAILY_SCHEMA, ["windowStart"]).select("windowStart", "windowEnd", "watches")
+
+
+def compact_daily_watches(spark: SparkSession, table: str) -> int | None:
+    return compact(spark, table, DAILY_SCHEMA, lambda log: latest_values(log, ["windowStart"]))
 
 
 # Movie statistics: state per movie, titles joined per batch.
@@ -138,6 +154,10 @@ def read_movie_stats(spark: SparkSession, table: str) -> DataFrame:
     return read_changelog(spark, table, MOVIE_STATS_SCHEMA, ["movieId", "title"])
 
 
+def compact_movie_stats(spark: SparkSession, table: str) -> int | None:
+    return compact(spark, table, MOVIE_STATS_SCHEMA, lambda log: latest_values(log, ["movieId", "title"]))
+
+
 # Top movies by watches: the ranking is refreshed from the changed movies only.
 
 TOP_SCHEMA = "movieId bigint, title string, count bigint"
@@ -165,7 +185,7 @@ def start_top_by_watches(
 
     def store(df: DataFrame, batch_id: int) -> None:
         write_batch(df.join(titles, "movieId").select("movieId", "title", "count"), counts_table, batch_id)
-        changed = _batch_rows(read_log(spark, counts_table, TOP_SCHEMA), batch_id)
+        changed = read_batch(spark, counts_table, TOP_SCHEMA, batch_id)
         prior = read_snapshot(spark, top_table, TOP_SCHEMA, before=batch_id)
         pool = prior.unionByName(changed).groupBy("movieId", "title").agg(F.max("count").alias("count"))
         ranked = top_n(pool, n, [F.col("count").desc(), F.col("movieId"), F.col("title")])
@@ -175,10 +195,6 @@ def start_top_by_watches(
     return _start(writer, checkpoint, available_now)
 
 
-def _batch_rows(log: DataFrame, batch_id: int) -> DataFrame:
-    return log.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-
-
 def read_top_by_watches(spark: SparkSession, table: str) -> DataFrame:
     snap = read_snapshot(spark, os.path.join(table, "top"), TOP_SCHEMA)
     return snap.orderBy(F.col("count").desc(), "movieId", "title").select("title", "count")
@@ -186,39 +202,58 @@ def read_top_by_watches(spark: SparkSession, table: str) -> DataFrame:
 
 # User activity: per-batch partial counts and label pairs, merged on read.
 
+WATCHED_SCHEMA = "userId bigint, movieId bigint, rows bigint"
+ROWS_SCHEMA = "userId bigint, rows bigint"
+LABELS_SCHEMA = "userId bigint, genre string"
+
 
 def start_user_activity(
     stream: DataFrame, movies: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Store each batch's rows per user and distinct (user, label) pairs."""
+    """Store each batch's rows per user and distinct (user, label) pairs.
+
+    Both come from the batch's rows per user and movie, which are stored first.
+    """
+    spark = stream.sparkSession
     labels = movie_labels(movies)
+    watched_table = os.path.join(table, "watched")
 
     def store(df: DataFrame, batch_id: int) -> None:
-        batch = df.persist()
-        try:
-            counts = batch.groupBy("userId").agg(F.count(F.lit(1)).alias("rows"))
-            pairs = batch.select("userId", "movieId").distinct().join(labels, "movieId")
-            write_batch(counts, os.path.join(table, "rows"), batch_id)
-            write_batch(pairs.select("userId", "genre").distinct(), os.path.join(table, "labels"), batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(df.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("rows")), watched_table, batch_id)
+        watched = read_batch(spark, watched_table, WATCHED_SCHEMA, batch_id)
+        write_batch(_rows_per_user(watched), os.path.join(table, "rows"), batch_id)
+        pairs = watched.join(labels, "movieId").select("userId", "genre").distinct()
+        write_batch(pairs, os.path.join(table, "labels"), batch_id)
 
     writer = stream.select("userId", "movieId").writeStream.foreachBatch(store)
     return _start(writer, checkpoint, available_now)
 
 
+def _rows_per_user(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("userId").agg(F.sum("rows").alias("rows"))
+
+
 def read_user_activity(spark: SparkSession, table: str) -> DataFrame:
-    rows = read_log(spark, os.path.join(table, "rows"), "userId bigint, rows bigint")
-    pairs = read_log(spark, os.path.join(table, "labels"), "userId bigint, genre string")
-    movies_count = rows.groupBy("userId").agg(F.sum("rows").alias("numOfMovies"))
+    rows = read_log(spark, os.path.join(table, "rows"), ROWS_SCHEMA)
+    pairs = read_log(spark, os.path.join(table, "labels"), LABELS_SCHEMA)
     genres_count = (
         pairs.select("userId", "genre").distinct().groupBy("userId").agg(F.count(F.lit(1)).alias("numOfGenres"))
     )
-    return movies_count.join(genres_count, "userId").select("userId", "numOfMovies", "numOfGenres")
+    counts = _rows_per_user(rows).withColumnRenamed("rows", "numOfMovies")
+    return counts.join(genres_count, "userId").select("userId", "numOfMovies", "numOfGenres")
+
+
+def compact_user_activity(spark: SparkSession, table: str) -> int | None:
+    compact(spark, os.path.join(table, "rows"), ROWS_SCHEMA, _rows_per_user)
+    return compact(
+        spark, os.path.join(table, "labels"), LABELS_SCHEMA, lambda log: log.select("userId", "genre").distinct()
+    )
 
 
 # Tag counts: per-batch partial counts and distinct sets, merged on read.
 
+TAG_LOG_SCHEMA = "tag string, userId bigint, movieId bigint, n bigint"
+
 
 def start_tag_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Store each batch's (tag, userId, movieId) row counts after normalising tags."""
@@ -232,7 +267,7 @@ def start_tag_counts(stream: DataFrame, table: str, checkpoint: str, available_n
 
 
 def read_tag_counts(spark: SparkSession, table: str) -> DataFrame:
-    log = read_log(spark, table, "tag string, userId bigint, movieId bigint, n bigint")
+    log = read_log(spark, table, TAG_LOG_SCHEMA)
     return log.groupBy("tag").agg(
         F.sum("n").alias("numRows"),
         F.count_distinct("userId").alias("numUsers"),
@@ -240,88 +275,102 @@ def read_tag_counts(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def compact_tag_counts(spark: SparkSession, table: str) -> int | None:
+    return compact(
+        spark, table, TAG_LOG_SCHEMA, lambda log: log.groupBy("tag", "userId", "movieId").agg(F.sum("n").alias("n"))
+    )
+
+
 # Latest rating per (user, movie): a keyed merge per batch.
 
 
 def start_upsert_latest(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge each batch into the keyed table; a replayed batch gives the same version.
+    """Merge each batch into the keyed table by appending its latest row per key.
 
-    Version ``n`` of the table is the latest row per key over version ``n-1``
-    and batch ``n``; readers take the newest complete version.
+    No batch reads or rewrites earlier ones; which row of a key stands is
+    decided on reading.  A replayed batch overwrites itself with the same rows.
     """
-    spark = stream.sparkSession
 
     def store(df: DataFrame, batch_id: int) -> None:
-        prior = read_snapshot(spark, table, RATINGS_SCHEMA, before=batch_id)
-        write_batch(latest_per_pair(prior.unionByName(df.select(*RATING_COLUMNS))), table, batch_id)
+        write_batch(latest_per_pair(df), table, batch_id)
 
     writer = stream.select(*RATING_COLUMNS).writeStream.foreachBatch(store)
     return _start(writer, checkpoint, available_now)
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return read_snapshot(spark, table, RATINGS_SCHEMA)
+    return read_target(spark, table)
+
+
+def compact_upserted(spark: SparkSession, table: str) -> int | None:
+    return compact_target(spark, table)
 
 
 # Validation: clean and quarantined rows appended per batch.
 
 QUARANTINE_SCHEMA = "userId bigint, movieId bigint, rating string, timestamp bigint, reason string"
-CLEAN_SCHEMA = "userId bigint, movieId bigint, rating string, timestamp bigint"
+CLEAN_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
+JUDGED_SCHEMA = f"{RATINGS_SCHEMA}, copies bigint, reason string, seen boolean, span bigint"
 
 
 def start_validate_ratings(
-    stream: DataFrame, movies: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    movies: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    span_days: int = 1,
 ) -> StreamingQuery:
     """Route each batch's rows to ``clean`` or ``quarantine`` tables.
 
-    A row is a repeat when an identical row arrived earlier in the stream (it
-    is then among the first copies stored by earlier batches) or earlier in the
-    same batch.
+    A row is a repeat when an identical row arrived earlier in the stream or
+    earlier in the same batch.  The distinct rows of each batch are stored with
+    their judgement, in folders by event time of ``span_days`` days each.
+    Identical rows have the same time, so a batch looks for earlier copies only
+    in the folders of the days it brings rows for, however long the stream runs.
     """
     spark = stream.sparkSession
-    clean_table = os.path.join(table, "clean")
-    quarantine_table = os.path.join(table, "quarantine")
+    judged_table = os.path.join(table, "judged")
+    span = F.coalesce(F.floor(F.col("timestamp") / (86400 * span_days)), F.lit(0)).alias("span")
 
     def store(df: DataFrame, batch_id: int) -> None:
-        batch = df.persist()
-        seen = previous_batches(read_log(spark, os.path.join(table, "firsts"), CLEAN_SCHEMA), batch_id)
+        # At most one value for each span of the calendar.
+        spans = [r["span"] for r in df.select(span).distinct().collect()]
+        log = previous_batches(read_log(spark, judged_table, JUDGED_SCHEMA), batch_id)
+        earlier = log.where(F.col("span").isin(spans) & ~F.col("seen")).select(*RATING_COLUMNS, F.lit(True).alias("seen"))
         # A micro-batch is bounded by the trigger size, so no key in it can
         # outgrow one task; the catalogue lookup is not salted here.
-        c = classify_rows(batch, movies, hot=[]).alias("c")
-        s_ = seen.withColumn("seen", F.lit(True)).alias("s")
+        rows, firsts = classify_rows(df, movies, hot=[]).alias("c"), earlier.alias("s")
         same = F.lit(True)
         for col in RATING_COLUMNS:
             same = same & F.col("c." + col).eqNullSafe(F.col("s." + col))
-        marked = c.join(s_, same, "left").select("c.*", F.col("s.seen").isNotNull().alias("seen")).persist()
-        # Every copy of a row seen before is a repeat; otherwise all copies but one
-        # are, and that one copy carries its own reason (if any).
-        kept = F.when(F.col("seen"), F.lit(0)).otherwise(F.lit(1))
-        repeats = F.array_repeat(F.lit("repeat"), (F.col("copies") - kept).cast("int"))
-        own = F.when(~F.col("seen") & F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(
-            F.array().cast("array<string>")
-        )
-        quarantined = marked.select(*RATING_COLUMNS, F.explode(F.concat(repeats, own)).alias("reason"))
-        new = marked.where(~F.col("seen"))
-        try:
-            write_batch(new.select(*RATING_COLUMNS), os.path.join(table, "firsts"), batch_id)
-            write_batch(quarantined, quarantine_table, batch_id)
-            clean = new.where(F.col("reason").isNull()).select(
-                "userId", "movieId", parse_score("rating").alias("rating"), "timestamp"
-            )
-            write_batch(clean, clean_table, batch_id)
-        finally:
-            marked.unpersist()
-            batch.unpersist()
+        judged = rows.join(firsts, same, "left").select("c.*", F.col("s.seen").isNotNull().alias("seen"))
+        by_span = judged.select("*", span).hint("rebalance", "span")
+        write_batch(by_span, judged_table, batch_id, partition_by=["span"])
+
+        stored = read_batch(spark, judged_table, JUDGED_SCHEMA, batch_id)
+        write_batch(_quarantined(stored), os.path.join(table, "quarantine"), batch_id)
+        clean = stored.where(~F.col("seen") & F.col("reason").isNull())
+        clean = clean.select("userId", "movieId", parse_score("rating").alias("rating"), "timestamp")
+        write_batch(clean, os.path.join(table, "clean"), batch_id)
 
     writer = stream.select(*RATING_COLUMNS).writeStream.foreachBatch(store)
     return _start(writer, checkpoint, available_now)
 
 
+def _quarantined(judged: DataFrame) -> DataFrame:
+    """Every copy of a row seen before is a repeat; otherwise all copies but one are, and that one has its own reason, if any."""
+    kept = F.when(F.col("seen"), F.lit(0)).otherwise(F.lit(1))
+    repeats = F.array_repeat(F.lit("repeat"), (F.col("copies") - kept).cast("int"))
+    own = F.when(~F.col("seen") & F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(
+        F.array().cast("array<string>")
+    )
+    return judged.select(*RATING_COLUMNS, F.explode(F.concat(repeats, own)).alias("reason"))
+
+
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     return read_log(spark, os.path.join(table, "quarantine"), QUARANTINE_SCHEMA).drop(BATCH_COLUMN)
 
 
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
-    return read_log(
-        spark, os.path.join(table, "clean"), "userId bigint, movieId bigint, rating double, timestamp bigint"
-    ).drop(BATCH_COLUMN)
+    return read_log(spark, os.path.join(table, "clean"), CLEAN_SCHEMA).drop(BATCH_COLUMN)

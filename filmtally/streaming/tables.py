@@ -12,59 +12,97 @@ Two read patterns sit on top:
   the current table is the row of each key from its latest batch;
 * a *delta log* holds, per batch, partial aggregates of that batch alone; the
   current table merges all batches (sums add, distinct sets union).
+
+No batch rewrites an earlier one.  So that reading does not slow down with the
+number of batches, :func:`compact` merges them from time to time into one folder
+under ``<table>/_compacted``, which readers take instead of the batches it
+covers.  Folders of covered batches are not read again and may expire.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.sources.sinks import path_exists
+from filmtally.sources.sinks import is_complete, path_exists, write_table
 
 BATCH_COLUMN = "batch_id"
+COMPACTED = "_compacted"  # Spark skips folders that begin with "_" when it lists a table
 
 
 def batch_folder(table: str, batch_id: int) -> str:
     return os.path.join(table, f"{BATCH_COLUMN}={batch_id}")
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Store one micro-batch's rows under its batch id (replays overwrite it)."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+    write_table(df, batch_folder(table, batch_id), mode="overwrite", partition_by=partition_by)
+
+
+def read_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows stored for one batch."""
+    return spark.read.schema(schema).parquet(batch_folder(table, batch_id))
 
 
 def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batches of a log table, with ``batch_id``; empty with ``schema`` if none yet."""
+    """All batches of a log table, with ``batch_id``; empty with ``schema`` if none yet.
+
+    Compacted batches come as one, under the id of the last of them.
+    """
     if not path_exists(spark, table):
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
-    return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table)
+    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table)
+    merged = os.path.join(table, COMPACTED)
+    done = last_batch(spark, merged)
+    if done is None:
+        return log
+    earlier = read_batch(spark, merged, schema, done).withColumn(BATCH_COLUMN, F.lit(done).cast("bigint"))
+    return log.where(F.col(BATCH_COLUMN) > done).unionByName(earlier)
+
+
+def compact(spark: SparkSession, table: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Merge the complete batches of a log into one folder; returns the last id covered (None without batches).
+
+    ``merge`` takes the log's rows with their ``batch_id`` and returns rows of
+    ``schema`` that read the same.  The log can be read and appended to
+    meanwhile; a run that stops halfway leaves it as it was.
+    """
+    merged = os.path.join(table, COMPACTED)
+    newest, done = last_batch(spark, table), last_batch(spark, merged)
+    if newest is None or (done is not None and done >= newest):
+        return done
+    rows = merge(read_log(spark, table, schema).where(F.col(BATCH_COLUMN) <= newest))
+    write_batch(rows, merged, newest)
+    return newest
 
 
 def read_changelog(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
     """Current rows of a changelog: per key, the row of the latest batch."""
-    log = read_log(spark, table, schema)
+    return latest_values(read_log(spark, table, schema), keys)
+
+
+def latest_values(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of its latest batch."""
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
     return latest.select(*keys, *[F.col("v." + c).alias(c) for c in values])
 
 
-def batch_ids(spark: SparkSession, table: str) -> list[int]:
-    """Ids of the batches stored in ``table`` whose write completed, ascending."""
+def last_batch(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """Id of the newest batch of ``table`` (below ``before``) whose write completed."""
     if not path_exists(spark, table):
-        return []
+        return None
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = BATCH_COLUMN + "="
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    ids = [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    newest_first = sorted((i for i in ids if before is None or i < before), reverse=True)
+    return next((i for i in newest_first if is_complete(spark, batch_folder(table, i))), None)
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
@@ -73,10 +111,10 @@ def read_snapshot(spark: SparkSession, table: str, schema: str, before: int | No
     Only that one folder is read; earlier snapshots stay as history.  Empty,
     with ``schema``, when there is none yet.
     """
-    ids = [b for b in batch_ids(spark, table) if before is None or b < before]
-    if not ids:
+    newest = last_batch(spark, table, before)
+    if newest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(table, ids[-1]))
+    return read_batch(spark, table, schema, newest)
 
 
 def previous_batches(log: DataFrame, batch_id: int) -> DataFrame:

@@ -90,14 +90,38 @@ def test_latest_rating_breaks_ties_by_text(spark):
     assert same_bag(quality.dedupe_ratings_latest(df).collect(), [(1, 1, "4.0", 5), (2, 1, None, 1)])
 
 
-def test_upsert_is_idempotent_and_versioned(spark, scratch):
+def files_under(folder):
+    """Every stored file with the time it was written."""
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names}
+
+
+def test_upsert_appends_and_compacts(spark, scratch):
+    """A merge leaves earlier files alone; repeated batches, a stopped write and compaction change no row."""
     df = ratings(spark)
     batches = [df.where(F.col("timestamp") < 13), df.where(F.col("timestamp") >= 13)]
     target = os.path.join(scratch, "latest")
+    assert quality.read_target(spark, target).count() == 0
+    assert quality.compact_target(spark, target) is None
     out = quality.upsert_ratings(spark, batches, target).collect()
     assert same_bag(out, quality.dedupe_ratings_latest(df).collect())
-    quality.merge_batch(spark, target, batches[1])
+
+    before = files_under(target)
+    for batch in reversed(batches):
+        quality.merge_batch(spark, target, batch)
+        assert same_bag(quality.read_target(spark, target).collect(), out)
+    assert before.items() <= files_under(target).items()
+
+    assert quality.compact_target(spark, target) == 3
+    before = files_under(target)
+    assert quality.compact_target(spark, target) == 3 and files_under(target) == before
     assert same_bag(quality.read_target(spark, target).collect(), out)
-    quality.merge_batch(spark, target, batches[0])
+
+    later = spark.createDataFrame([(1, 2, "1.0", 99), (9, 9, None, 1)], df.schema)
+    later.write.parquet(os.path.join(target, "batch_id=4"))
+    os.remove(os.path.join(target, "batch_id=4", "_SUCCESS"))  # as if its write had stopped
     assert same_bag(quality.read_target(spark, target).collect(), out)
-    assert sorted(os.listdir(target)) == ["version=0", "version=1", "version=2", "version=3"]
+    assert quality.merge_batch(spark, target, later) == 4
+    expected = quality.dedupe_ratings_latest(df.union(later)).collect()
+    assert same_bag(quality.read_target(spark, target).collect(), expected)
+    assert quality.compact_target(spark, target) == 4
+    assert same_bag(quality.read_target(spark, target).collect(), expected)

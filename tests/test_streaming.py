@@ -113,3 +113,54 @@ def test_replayed_batch_overwrites_itself(spark, scratch):
     write_batch(df, table, 0)
     write_batch(df, table, 0)
     assert read_log(spark, table, "a bigint, b bigint").collect() == [(1, 2, 0)]
+
+
+COMPACTED_JOBS = {
+    "daily_watches": (lambda s, m, o, c: jobs.start_daily_watches(s, o, c), jobs.read_daily_watches, jobs.compact_daily_watches),
+    "movie_stats": (jobs.start_movie_stats, jobs.read_movie_stats, jobs.compact_movie_stats),
+    "user_activity": (jobs.start_user_activity, jobs.read_user_activity, jobs.compact_user_activity),
+    "upserted": (lambda s, m, o, c: jobs.start_upsert_latest(s, o, c), jobs.read_upserted, jobs.compact_upserted),
+}
+
+
+@pytest.mark.parametrize("name", sorted(COMPACTED_JOBS))
+def test_compaction_between_batches_changes_no_result(spark, scratch, name):
+    """The job goes on after its output was compacted, and ends with the result of a job that never was."""
+    start, read, compact = COMPACTED_JOBS[name]
+    movies = fixtures.movies(spark)
+
+    def compacted_first(stream, out, checkpoint):
+        if os.path.exists(out):
+            earlier = read(spark, out).collect()
+            assert compact(spark, out) == 1
+            assert same_bag(read(spark, out).collect(), earlier)
+        return start(stream, movies, out, checkpoint)
+
+    plain = run_two_phases(spark, os.path.join(scratch, "plain"), lambda s, o, c: start(s, movies, o, c))
+    out = run_two_phases(spark, os.path.join(scratch, "compacted"), compacted_first)
+    assert same_bag(read(spark, out).collect(), read(spark, plain).collect())
+
+
+def test_compacted_tag_counts(spark, scratch):
+    out = run_two_phases(spark, scratch, jobs.start_tag_counts, TAG_CHUNKS, jobs.TAGS_SCHEMA)
+    before = jobs.read_tag_counts(spark, out).collect()
+    assert jobs.compact_tag_counts(spark, out) == 2
+    assert same_bag(jobs.read_tag_counts(spark, out).collect(), before)
+
+
+def test_validation_reads_only_the_days_of_a_batch(spark, scratch):
+    """Folders of other days can go without harm to a later batch."""
+    movies = fixtures.movies(spark)
+
+    def start(stream, out, checkpoint):
+        days = os.path.join(out, "judged", "batch_id=0")
+        if os.path.exists(days):
+            assert {"span=3", "span=4"} <= set(os.listdir(days))
+            for name in os.listdir(os.path.join(days, "span=4")):  # no row of the last file is of day 4
+                with open(os.path.join(days, "span=4", name), "wb") as broken:
+                    broken.write(b"unreadable")
+        return jobs.start_validate_ratings(stream, movies, out, checkpoint)
+
+    out = run_two_phases(spark, scratch, start)
+    expected = quality.validate_ratings(all_rows(spark), movies).collect()
+    assert same_bag(jobs.read_quarantine(spark, out).collect(), expected)
