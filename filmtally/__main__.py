@@ -19,12 +19,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from filmtally.plans import audiences, batched, catalog, quality, ratings, requests, sketches, tags, users
+from filmtally.plans import audiences, batched, catalog, datasets, quality, ratings, requests, sketches, tags, tastes, users
 from filmtally.plans.command import run_options
 from filmtally.plans.requests import OPTION_QUERIES
 from filmtally.session import build_session
 
-MODULES = (catalog, ratings, users, tags, quality, sketches, requests, batched, audiences)
+MODULES = (catalog, ratings, users, tags, quality, sketches, requests, batched, audiences, datasets, tastes)
 
 
 def _jobs() -> dict:

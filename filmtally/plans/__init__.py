@@ -5,6 +5,9 @@
 * :mod:`users` - activity, genre profiles, favourite genres
 * :mod:`tags` - tag summaries and usage counts
 * :mod:`quality` - validation, de-duplication, keyed merges
+* :mod:`audiences` - similar movies, recommendations, retention
+* :mod:`tastes` - groups of similar taste, predicted scores
+* :mod:`datasets` - small datasets for development, releases of the stored tables
 * :mod:`sketches` - bounded-memory estimates
 * :mod:`requests`, :mod:`reports`, :mod:`batched` - the request queue: checks,
   the batch that stores every result, and queues answered in one job per option

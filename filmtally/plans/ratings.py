@@ -9,7 +9,7 @@ so they never take a place in a ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmtally.functions.scores import parse_score
@@ -159,6 +159,25 @@ def top_per_year_by_watches(ratings: DataFrame, movies: DataFrame, n: int) -> Da
     return ranked.select("year", "rank", "movieId", "title", "watches")
 
 
+def trending_movies(ratings: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    """For every month, the ``n`` catalogue movies whose watches rose most over the month before, ranked 1..n.
+
+    Months are UTC calendar months.  A month without rows of the movie counts as
+    0 watches; only movies with more watches than before take part.  The
+    earliest month of the ratings has no rows, as nothing precedes it.  Columns
+    ``month, rank, movieId, title, watches, rise``, the month as its first day.
+    """
+    month = F.trunc(utc_day(), "month")
+    counts = ratings.groupBy("movieId", month.alias("month")).agg(F.count(F.lit(1)).alias("watches"))
+    months = Window.partitionBy("movieId").orderBy("month")
+    follows = F.lag("month").over(months) == F.add_months("month", -1)
+    earlier = F.when(follows, F.lag("watches").over(months)).otherwise(0)
+    first = ratings.agg(F.min(month)).scalar()
+    rising = counts.withColumn("rise", F.col("watches") - earlier).where((F.col("rise") > 0) & (F.col("month") > first))
+    ranked = top_n_per_group(_titled_stats(rising, movies), ["month"], [F.desc("rise"), "movieId", "title"], n)
+    return ranked.select("month", "rank", "movieId", "title", "watches", "rise")
+
+
 def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Catalogue (movieId, title) rows whose movie has no ratings row at all."""
     rated = ratings.select("movieId").distinct()
@@ -314,6 +333,11 @@ def top_per_year_by_watches_job(spark: SparkSession, folder: str, n: int = 3) ->
     return top_per_year_by_watches(t.ratings, t.movies, n)
 
 
+def trending_movies_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    t = Catalogue.load(spark, folder)
+    return trending_movies(t.ratings, t.movies, n)
+
+
 def unrated_movies_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Catalogue.load(spark, folder)
     return unrated_movies(t.ratings, t.movies)

@@ -61,6 +61,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers n of all folders ``<prefix><n>`` in ``root``, newest first; none if ``root`` is missing."""
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    tails = [name[len(prefix):] for name in names if name.startswith(prefix)]
+    return sorted((int(t) for t in tails if t.isdigit()), reverse=True)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as CSV with a header to the new folder ``path``; fail if it exists."""
     writer = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)

@@ -27,7 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.sources.sinks import is_complete, path_exists, write_table
+from filmtally.sources.sinks import is_complete, numbered_folders, path_exists, write_table
 
 BATCH_COLUMN = "batch_id"
 COMPACTED = "_compacted"  # Spark skips folders that begin with "_" when it lists a table
@@ -93,16 +93,8 @@ def latest_values(log: DataFrame, keys: list[str]) -> DataFrame:
 
 def last_batch(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     """Id of the newest batch of ``table`` (below ``before``) whose write completed."""
-    if not path_exists(spark, table):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = BATCH_COLUMN + "="
-    names = [status.getPath().getName() for status in fs.listStatus(root)]
-    ids = [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
-    newest_first = sorted((i for i in ids if before is None or i < before), reverse=True)
-    return next((i for i in newest_first if is_complete(spark, batch_folder(table, i))), None)
+    ids = numbered_folders(spark, table, BATCH_COLUMN + "=")
+    return next((i for i in ids if (before is None or i < before) and is_complete(spark, batch_folder(table, i))), None)
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
