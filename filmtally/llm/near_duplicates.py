@@ -183,23 +183,22 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node (_root) reachable from each linked node (_node).
 
     Each turn points the larger neighbours of every node to its smallest one,
-    then the smaller ones, until all nodes point to their root.
+    then the smaller ones, until each node points to one that points to no other.
     """
     edges = links.select(F.greatest("_a", "_b").alias("_u"), F.least("_a", "_b").alias("_v")).where("_u <> _v").distinct()
-    before = None
     while True:
         both = edges.union(edges.select("_v", "_u"))
         least = both.groupBy("_u").agg(F.min("_v").alias("_m")).select("_u", F.least("_u", "_m").alias("_m"))
-        large = both.join(least, "_u").where("_v > _u").select(F.col("_v").alias("_u"), F.col("_m").alias("_v")).distinct()
+        large = both.join(least, "_u").where("_v > _u").select(F.col("_v").alias("_u"), F.col("_m").alias("_v"))
         least = large.groupBy("_u").agg(F.min("_v").alias("_m"))
         small = large.join(least, "_u").select(F.col("_v").alias("_u"), F.col("_m").alias("_v")).where("_u <> _v")
         edges = small.union(least.select("_u", F.col("_m").alias("_v"))).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("_u", "_v").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = edges.select("_u", F.lit(1).alias("_up"), F.lit(0).alias("_down")).union(edges.select("_v", F.lit(0), F.lit(1)))
+        ups = ends.groupBy("_u").agg(F.sum("_up").alias("_up"), F.max("_down").alias("_down"))
+        if ups.where("_up > 1 OR _up = 1 AND _down = 1").isEmpty():
             return edges.select(F.col("_u").alias("_node"), F.col("_v").alias("_root")).union(
                 edges.select(F.col("_v").alias("_node"), F.col("_v").alias("_root")).distinct()
             )
-        before = now
 
 
 def still_apart(entries: DataFrame, roots: DataFrame) -> DataFrame:
@@ -259,8 +258,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     sets = stored(full.join(indexed.select("_node"), "_node", "left_semi").select("_node", "_hashes").dropDuplicates(["_node"]))
 
     links = confirmed(hub_pairs(entries), sets).checkpoint()
-    placed = still_apart(entries, components(links))
-    roots = components(links.union(confirmed(listed_pairs(placed, sets), sets).checkpoint()))
+    joined = components(links)
+    placed = still_apart(entries, joined)
+    further = confirmed(listed_pairs(placed, sets), sets).checkpoint()
+    roots = components(joined.select(F.col("_node").alias("_a"), F.col("_root").alias("_b")).union(further))
 
     members = classes.join(roots, "_node")
     smallest = members.groupBy("_root").agg(F.min("_id").alias("_smallest"))
