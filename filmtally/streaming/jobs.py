@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -89,16 +89,41 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 # De-duplication: first copies only.
 
+FIRSTS_SCHEMA = f"{RATINGS_SCHEMA}, span bigint"
 
-def start_dedupe_ratings(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the first copy of every distinct row; later copies are dropped by state."""
-    firsts = stream.select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
-    writer = firsts.writeStream.format("parquet").outputMode("append").option("path", table)
+
+def event_span(span_days: int) -> Column:
+    """The number of a row's span of ``span_days`` days, by event time; rows without a time are in span 0."""
+    return F.coalesce(F.floor(F.col("timestamp") / (86400 * span_days)), F.lit(0)).alias("span")
+
+
+def start_dedupe_ratings(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, span_days: int = 1
+) -> StreamingQuery:
+    """Append the first copy of every distinct row; later copies are dropped.
+
+    The first copies are stored in folders by event time of ``span_days`` days
+    each.  Identical rows have the same time, so a batch looks for earlier
+    copies only in the folders of the days it brings rows for, and no row is
+    held in memory between batches.
+    """
+    spark = stream.sparkSession
+    span = event_span(span_days)
+
+    def store(df: DataFrame, batch_id: int) -> None:
+        # At most one value for each span of the calendar.
+        spans = [r["span"] for r in df.select(span).distinct().collect()]
+        log = previous_batches(read_log(spark, table, FIRSTS_SCHEMA), batch_id).where(F.col("span").isin(spans))
+        rows = df.withColumn("seen", F.lit(False)).unionByName(log.select(*RATING_COLUMNS, F.lit(True).alias("seen")))
+        firsts = rows.groupBy(*RATING_COLUMNS).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen"))
+        write_batch(firsts.select(*RATING_COLUMNS, span).hint("rebalance", "span"), table, batch_id, partition_by=["span"])
+
+    writer = stream.select(*RATING_COLUMNS).writeStream.foreachBatch(store)
     return _start(writer, checkpoint, available_now)
 
 
 def read_deduped(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*RATING_COLUMNS)
+    return read_log(spark, table, FIRSTS_SCHEMA).select(*RATING_COLUMNS)
 
 
 # Daily watches: tumbling one-day windows by event time.
@@ -331,7 +356,7 @@ def start_validate_ratings(
     """
     spark = stream.sparkSession
     judged_table = os.path.join(table, "judged")
-    span = F.coalesce(F.floor(F.col("timestamp") / (86400 * span_days)), F.lit(0)).alias("span")
+    span = event_span(span_days)
 
     def store(df: DataFrame, batch_id: int) -> None:
         # At most one value for each span of the calendar.

@@ -56,6 +56,25 @@ def test_dedupe(spark, scratch):
     assert same_bag(jobs.read_deduped(spark, out).collect(), all_rows(spark).distinct().collect())
 
 
+def test_dedupe_holds_no_rows_between_batches(spark, scratch):
+    source = os.path.join(scratch, "source")
+    all_rows(spark).write.parquet(source)
+    stream = jobs.read_stream(spark, source, jobs.RATINGS_SCHEMA)
+    query = jobs.start_dedupe_ratings(stream, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+
+
+@pytest.mark.parametrize("span_days", [1, 30])
+def test_dedupe_drops_copies_of_rows_with_nulls_and_old_times(spark, scratch, span_days):
+    # Made-up rows: copies with a null score, without a time, and from before 1970.
+    rows = [(1, 2, None, 5), (1, 2, "3.0", None), (1, 2, "3.0", -86400 * 40)]
+    out = run_two_phases(
+        spark, scratch, lambda s, o, c: jobs.start_dedupe_ratings(s, o, c, span_days=span_days), [rows, rows + [(9, 9, "1.0", 5)], rows]
+    )
+    assert same_bag(jobs.read_deduped(spark, out).collect(), [*rows, (9, 9, "1.0", 5)])
+
+
 def test_daily_watches_counts_late_rows(spark, scratch):
     out = run_two_phases(spark, scratch, jobs.start_daily_watches)
     got = {r["windowStart"].date(): r["watches"] for r in jobs.read_daily_watches(spark, out).collect()}
