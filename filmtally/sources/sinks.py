@@ -30,6 +30,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # A file whose fields may hold line breaks is read by one task, so a large result is stored as several.
+    "maxRecordsPerFile": "500000",
 }
 
 # Sortable UTC stamp used at the start of result folder names.

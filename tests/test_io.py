@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmtally.plans import catalog, ratings, tags
 from filmtally.sources import csv as csv_source
@@ -130,3 +131,9 @@ def test_queries_store_their_rows(spark, data_dir, scratch):
 
     assert tags.compare_tastes_job(spark, folder, 1, -1, out=os.path.join(scratch, "tastes")).isEmpty()
     assert os.listdir(os.path.join(scratch, "tastes")) == ["_rows"]
+
+
+def test_large_csv_is_stored_as_several_files(spark, scratch):
+    folder = sinks.write_csv(spark.range(0, 500_001, 1, 1), os.path.join(scratch, "numbers"))
+    sizes = spark.read.options(header="true").csv(folder).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [1, 500_000]
