@@ -95,7 +95,7 @@ def join_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 def join_totals_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Per-movie totals (watches, scores, score sum) with titles."""
     t = Catalogue.load(spark, folder)
-    return rating_plans.titled_movie_stats(t.ratings, t.movies)
+    return rating_plans.titled_movie_stats(t.ratings, t.movies).drop("exactSum")
 
 
 def semi_join_watched(spark: SparkSession, folder: str, users=(1, 2, 3)) -> DataFrame:
