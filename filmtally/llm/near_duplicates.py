@@ -11,10 +11,10 @@ shingles is at least three quarters.  The way to all links:
    enough that any linked pair meets in some list.
 3. In every list, each class is compared with a few hubs first, which joins a
    large family of copies without forming its pairs.  Only classes that are
-   still apart are then compared with each other, each pair in the first list
-   that both are in.
-4. The smallest hashes of both sketches are the sketch of the union.  Pairs
-   with too few common hashes in it go; the full sets confirm the others.
+   still apart are then compared with each other.
+4. A small bitmap of each full set shows how many shingles two sets at least do
+   not share, at the cost of a few machine instructions a pair.  The full sets
+   confirm the pairs that are left.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ KEPT = 160  # hashes in a sketch
 SCREENED = 32  # of them, those that classes without links are found by
 DEVIATIONS = 5  # a sketch that underestimates an overlap by more happens once in three million pairs
 HUBS = 3  # that a class is compared with
+MAP_WORDS = 16  # 64-bit words of the parity map of a set of up to MAPPED shingles
+MAPPED = 800
+WIDEST = 4 * MAP_WORDS
+TOGETHER = 10_000  # classes of one list that are compared in one task
 
 
 class Shingler:
@@ -144,21 +148,6 @@ def may_link(a: str, b: str) -> Column:
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (~whole | (7 * F.least(s, t) >= 3 * (n + m)))
 
 
-def union_may_link(a: str, b: str) -> Column:
-    """Whether the sketch of the union of two sets allows a similarity of 3/4.
-
-    That sketch is the smallest hashes of both, and the share of them that both
-    sets have estimates the similarity.
-    """
-    s, t = F.col(f"{a}._sketch"), F.col(f"{b}._sketch")
-    union = F.size(F.array_union(s, t))
-    whole = F.greatest(f"{a}._n", f"{b}._n") <= KEPT
-    sample = F.slice(F.array_sort(F.array_union(s, t)), 1, KEPT)
-    both = F.size(F.array_intersect(F.array_intersect(s, t), sample))
-    slack = DEVIATIONS * (0.1875 * KEPT) ** 0.5
-    return F.when(whole, F.size(F.array_intersect(s, t)) >= 0.75 * union - 1).otherwise(both >= 0.75 * KEPT - slack)
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (_a, _b) whose full sets (_node, _hashes) have a similarity of at least 3/4."""
 
@@ -202,10 +191,10 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def still_apart(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries of lists whose classes have several roots, with their _root."""
+    """The entries of lists whose classes have several roots, with their _root and the _size of the list."""
     placed = entries.join(roots, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
-    split = placed.groupBy("_hash").agg(F.min("_root").alias("_l"), F.max("_root").alias("_h")).where("_l < _h").select("_hash")
-    return stored(placed.join(split, "_hash", "left_semi"))
+    split = placed.groupBy("_hash").agg(F.min("_root").alias("_l"), F.max("_root").alias("_h"), F.count("*").alias("_size"))
+    return stored(placed.join(split.where("_l < _h").select("_hash", "_size"), "_hash"))
 
 
 def hub_pairs(entries: DataFrame) -> DataFrame:
@@ -224,20 +213,106 @@ def hub_pairs(entries: DataFrame) -> DataFrame:
     return chosen.select(F.least("_x", "_y").alias("_a"), F.greatest("_x", "_y").alias("_b")).distinct()
 
 
+def parity_map(hashes: np.ndarray) -> bytes:
+    """A bitmap whose bit i tells whether an odd number of the hashes falls there; larger sets have wider maps.
+
+    Shared hashes cancel out, so two maps differ in no more bits than their sets do in elements.
+    """
+    words = MAP_WORDS
+    while words < WIDEST and len(hashes) * MAP_WORDS > MAPPED * words:
+        words *= 2
+    return np.packbits(np.bincount(hashes % (64 * words), minlength=64 * words) % 2 == 1).tobytes()
+
+
+def parity_maps(sets: DataFrame) -> DataFrame:
+    """_node and the parity map (_map) of its full set (_hashes)."""
+
+    def run(batches):
+        for part in batches:
+            maps = [parity_map(x.values.to_numpy()) for x in part.column("_hashes")]
+            yield pa.RecordBatch.from_arrays([part.column("_node"), pa.array(maps, pa.binary())], ["_node", "_map"])
+
+    return sets.select("_node", "_hashes").mapInArrow(run, "_node long, _map binary")
+
+
+def folded_maps(maps: list[bytes]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The words of each map, and for each width all maps that are as wide or wider, folded to it."""
+    width = np.array([len(m) // 8 for m in maps])
+    folded = {int(w): np.zeros((len(maps), w), np.uint64) for w in np.unique(width)}
+    for wide in folded:
+        at = np.flatnonzero(width == wide)
+        own = np.frombuffer(b"".join(maps[i] for i in at), np.uint64)
+        for w in folded:
+            if w <= wide:
+                folded[w][at] = np.bitwise_xor.reduce(own.reshape(len(at), wide // w, w), axis=1)
+    return width, folded
+
+
+def most_differing(both: np.ndarray, words: int) -> np.ndarray:
+    """In how many bits the maps of two linked sets with ``both`` elements in sum may differ; full maps differ in fewer."""
+    bits, apart = 64 * words, both / 7  # as a similarity of 3/4 allows
+    odd = -np.expm1(-2 * apart / bits) / 2
+    return np.minimum(apart, bits * odd + DEVIATIONS * np.sqrt(bits * odd * (1 - odd)))
+
+
+def compared(part: pa.Table):
+    """Pairs of nodes with different roots in the same cell that sizes and maps allow a link; ``part`` is sorted by _cell."""
+    cell, node, root, n, shared, block = (part.column(c).to_numpy() for c in ["_cell", "_node", "_root", "_n", "_shared", "_block"])
+    width, folded = folded_maps(part.column("_map").to_pylist())
+    end = np.searchsorted(cell, cell, "right")
+    found, held = [], 0
+    i, step = np.arange(len(cell)), 0
+    while len(i):
+        step += 1
+        i = i[end[i] > i + step]
+        j = i + step
+        both = n[i] + n[j]
+        whole = np.maximum(n[i], n[j]) <= KEPT
+        may = (root[i] != root[j]) & ((block[i] < 0) | (block[i] != block[j])) & (4 * np.minimum(n[i], n[j]) >= 3 * np.maximum(n[i], n[j]))
+        may &= ~whole | (7 * np.minimum(shared[i], shared[j]) >= 3 * both)
+        for words, maps in folded.items():
+            at = np.flatnonzero(may & (np.minimum(width[i], width[j]) == words))
+            a, b = i[at], j[at]
+            near = np.bitwise_count(maps[a] ^ maps[b]).sum(axis=1, dtype=np.int64) <= most_differing(both[at], words)
+            found.append(np.stack([np.minimum(node[a], node[b])[near], np.maximum(node[a], node[b])[near]]))
+            held += found[-1].shape[1]
+        if held > 1 << 20 or not len(i):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(found, axis=1), axis=1)], ["_a", "_b"])
+            found, held = [], 0
+
+
 def listed_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs (_a, _b) of classes with different roots that share a list and may be linked by their union's sketch.
+    """All pairs (_a, _b) of classes with different roots that share a list and may be linked by their sizes and maps.
 
-    Each pair comes from the first list that both are in.
+    A list of over ``TOGETHER`` classes is dealt into blocks, and every two blocks meet in a cell of their own.
     """
-    upper_bits = F.transform(F.slice("_hashes", 1, KEPT), lambda h: F.shiftright(h, 32).cast("int"))  # enough to tell hashes apart
-    own = placed.groupBy("_node").agg(F.collect_list("_hash").alias("_lists"))
-    rows = placed.join(own, "_node").join(sets.select("_node", upper_bits.alias("_sketch")), "_node")
-    first = F.array_min(F.array_intersect("x._lists", "y._lists")) == F.col("x._hash")
-    apart = (F.col("x._hash") == F.col("y._hash")) & (F.col("x._root") < F.col("y._root")) & may_link("x", "y")
-    return rows.alias("x").join(rows.alias("y"), apart & first & union_may_link("x", "y")).select(
-        F.least("x._node", "y._node").alias("_a"), F.greatest("x._node", "y._node").alias("_b")
+    blocks = F.ceil(F.col("_size") / TOGETHER).cast("int")
+    own = F.pmod(F.xxhash64("_node", "_hash"), blocks).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least("_own", other).alias("i"), F.greatest("_own", other).alias("j")))
+    rows = (
+        placed.withColumn("_own", own)
+        .select("_node", "_root", "_n", "_shared", "_hash", "_own", F.explode(cells).alias("_c"))
+        .withColumn("_block", F.when(F.col("_c.i") == F.col("_c.j"), -1).otherwise(F.col("_own")))
+        .withColumn("_cell", F.xxhash64("_hash", "_c.i", "_c.j"))
+        .join(parity_maps(sets), "_node")
+        .select("_cell", "_node", "_root", "_n", "_shared", "_block", "_map")
     )
 
+    def run(batches):
+        left = None  # the cell that the next batch may go on with
+        for part in batches:
+            part = pa.Table.from_batches([part])
+            part = part if left is None else pa.concat_tables([left, part])
+            cell = part.column("_cell").to_numpy()
+            whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if whole:
+                yield from compared(part.slice(0, whole))
+            left = part.slice(whole)
+        if left is not None and len(left):
+            yield from compared(left)
+
+    return rows.repartition("_cell").sortWithinPartitions("_cell").mapInArrow(run, "_a long, _b long").distinct()
+
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
