@@ -12,9 +12,10 @@ shingles is at least three quarters.  The way to all links:
 3. In every list, each class is compared with a few hubs first, which joins a
    large family of copies without forming its pairs.  Only classes that are
    still apart are then compared with each other.
-4. A small bitmap of each full set shows how many shingles two sets at least do
-   not share, at the cost of a few machine instructions a pair.  The full sets
-   confirm the pairs that are left.
+4. There, a small bitmap of each full set shows how many shingles two sets at
+   least do not share, at the cost of a few machine instructions a pair.  The
+   full sets confirm what is left.  A link joins its groups at once, so a family
+   of n classes gives fewer than n links, however many of its pairs are similar.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ MAP_WORDS = 16  # 64-bit words of the parity map of a set of up to MAPPED shingl
 MAPPED = 800
 WIDEST = 4 * MAP_WORDS
 TOGETHER = 10_000  # classes of one list that are compared in one task
+ELEMENTS = 1 << 24  # shingles that their sets have in sum
 
 
 class Shingler:
@@ -148,16 +150,18 @@ def may_link(a: str, b: str) -> Column:
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (~whole | (7 * F.least(s, t) >= 3 * (n + m)))
 
 
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets have a similarity of at least 3/4."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 4 * both >= 3 * (len(x) + len(y) - both)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (_a, _b) whose full sets (_node, _hashes) have a similarity of at least 3/4."""
 
     def run(batches):
         for part in batches:
-            ok = []
-            for x, y in zip(part.column("_x"), part.column("_y")):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                ok.append(4 * both >= 3 * (len(x) + len(y) - both))
+            ok = [similar(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(part.column("_x"), part.column("_y"))]
             yield part.select(["_a", "_b"]).filter(pa.array(ok, pa.bool_()))
 
     return (
@@ -191,10 +195,15 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def still_apart(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries of lists whose classes have several roots, with their _root and the _size of the list."""
+    """The entries of lists whose classes have several roots, with their _root.
+
+    The lists of a family have much the same classes.  Those with the same
+    smallest root therefore become one, which has each class once; that root
+    takes the place of its _hash.
+    """
     placed = entries.join(roots, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
-    split = placed.groupBy("_hash").agg(F.min("_root").alias("_l"), F.max("_root").alias("_h"), F.count("*").alias("_size"))
-    return stored(placed.join(split.where("_l < _h").select("_hash", "_size"), "_hash"))
+    split = placed.groupBy("_hash").agg(F.min("_root").alias("_l"), F.max("_root").alias("_h")).where("_l < _h").select("_hash", "_l")
+    return stored(placed.join(split, "_hash").select(F.col("_l").alias("_hash"), "_node", "_n", "_shared", "_root").distinct())
 
 
 def hub_pairs(entries: DataFrame) -> DataFrame:
@@ -224,17 +233,6 @@ def parity_map(hashes: np.ndarray) -> bytes:
     return np.packbits(np.bincount(hashes % (64 * words), minlength=64 * words) % 2 == 1).tobytes()
 
 
-def parity_maps(sets: DataFrame) -> DataFrame:
-    """_node and the parity map (_map) of its full set (_hashes)."""
-
-    def run(batches):
-        for part in batches:
-            maps = [parity_map(x.values.to_numpy()) for x in part.column("_hashes")]
-            yield pa.RecordBatch.from_arrays([part.column("_node"), pa.array(maps, pa.binary())], ["_node", "_map"])
-
-    return sets.select("_node", "_hashes").mapInArrow(run, "_node long, _map binary")
-
-
 def folded_maps(maps: list[bytes]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """The words of each map, and for each width all maps that are as wide or wider, folded to it."""
     width = np.array([len(m) // 8 for m in maps])
@@ -255,47 +253,54 @@ def most_differing(both: np.ndarray, words: int) -> np.ndarray:
     return np.minimum(apart, bits * odd + DEVIATIONS * np.sqrt(bits * odd * (1 - odd)))
 
 
-def compared(part: pa.Table):
-    """Pairs of nodes with different roots in the same cell that sizes and maps allow a link; ``part`` is sorted by _cell."""
+def joining_links(part: pa.Table) -> pa.RecordBatch:
+    """Links (_a, _b) that join all classes of the same cell that links join at all; ``part`` is sorted by _cell.
+
+    Classes with one _root are joined already, and every link found gives its two groups one root.
+    """
     cell, node, root, n, shared, block = (part.column(c).to_numpy() for c in ["_cell", "_node", "_root", "_n", "_shared", "_block"])
-    width, folded = folded_maps(part.column("_map").to_pylist())
-    end = np.searchsorted(cell, cell, "right")
-    found, held = [], 0
+    sets = [x.values.to_numpy() for x in part.column("_hashes")]
+    width, folded = folded_maps([parity_map(s) for s in sets])
+    root, end = root.copy(), np.searchsorted(cell, cell, "right")
+    found = []
     i, step = np.arange(len(cell)), 0
     while len(i):
         step += 1
         i = i[end[i] > i + step]
-        j = i + step
-        both = n[i] + n[j]
-        whole = np.maximum(n[i], n[j]) <= KEPT
-        may = (root[i] != root[j]) & ((block[i] < 0) | (block[i] != block[j])) & (4 * np.minimum(n[i], n[j]) >= 3 * np.maximum(n[i], n[j]))
-        may &= ~whole | (7 * np.minimum(shared[i], shared[j]) >= 3 * both)
+        a = i[root[i] != root[i + step]]
+        b = a + step
+        both = n[a] + n[b]
+        may = ((block[a] < 0) | (block[a] != block[b])) & (4 * np.minimum(n[a], n[b]) >= 3 * np.maximum(n[a], n[b]))
+        may &= (np.maximum(n[a], n[b]) > KEPT) | (7 * np.minimum(shared[a], shared[b]) >= 3 * both)
         for words, maps in folded.items():
-            at = np.flatnonzero(may & (np.minimum(width[i], width[j]) == words))
-            a, b = i[at], j[at]
-            near = np.bitwise_count(maps[a] ^ maps[b]).sum(axis=1, dtype=np.int64) <= most_differing(both[at], words)
-            found.append(np.stack([np.minimum(node[a], node[b])[near], np.maximum(node[a], node[b])[near]]))
-            held += found[-1].shape[1]
-        if held > 1 << 20 or not len(i):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(found, axis=1), axis=1)], ["_a", "_b"])
-            found, held = [], 0
+            at = np.flatnonzero(may & (np.minimum(width[a], width[b]) == words))
+            apart = np.bitwise_count(maps[a[at]] ^ maps[b[at]]).sum(axis=1, dtype=np.int64)
+            for x in a[at[apart <= most_differing(both[at], words)]]:
+                y = x + step
+                if root[x] != root[y] and similar(sets[x], sets[y]):
+                    found.append(sorted((node[x], node[y])))
+                    root[root == root[y]] = root[x]
+    links = np.array(found, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["_a", "_b"])
 
 
 def listed_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs (_a, _b) of classes with different roots that share a list and may be linked by their sizes and maps.
+    """Linked pairs (_a, _b) that join all classes of a list that its links join; classes with one _root count as joined.
 
-    A list of over ``TOGETHER`` classes is dealt into blocks, and every two blocks meet in a cell of their own.
+    A list of over ``TOGETHER`` classes or ``ELEMENTS`` shingles is dealt into
+    blocks, and every two blocks meet in a cell of their own.
     """
-    blocks = F.ceil(F.col("_size") / TOGETHER).cast("int")
-    own = F.pmod(F.xxhash64("_node", "_hash"), blocks).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least("_own", other).alias("i"), F.greatest("_own", other).alias("j")))
+    blocks = F.ceil(F.greatest(F.count("*") / TOGETHER, F.sum("_n") / ELEMENTS)).cast("int")
+    dealt = placed.join(placed.groupBy("_hash").agg(blocks.alias("_blocks")), "_hash")
+    own = F.pmod(F.xxhash64("_node", "_hash"), "_blocks").cast("int")
+    cells = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(F.least("_own", other).alias("i"), F.greatest("_own", other).alias("j")))
     rows = (
-        placed.withColumn("_own", own)
+        dealt.withColumn("_own", own)
         .select("_node", "_root", "_n", "_shared", "_hash", "_own", F.explode(cells).alias("_c"))
         .withColumn("_block", F.when(F.col("_c.i") == F.col("_c.j"), -1).otherwise(F.col("_own")))
         .withColumn("_cell", F.xxhash64("_hash", "_c.i", "_c.j"))
-        .join(parity_maps(sets), "_node")
-        .select("_cell", "_node", "_root", "_n", "_shared", "_block", "_map")
+        .join(sets.select("_node", "_hashes"), "_node")
+        .select("_cell", "_node", "_root", "_n", "_shared", "_block", "_hashes")
     )
 
     def run(batches):
@@ -306,12 +311,12 @@ def listed_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
             cell = part.column("_cell").to_numpy()
             whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
             if whole:
-                yield from compared(part.slice(0, whole))
+                yield joining_links(part.slice(0, whole))
             left = part.slice(whole)
         if left is not None and len(left):
-            yield from compared(left)
+            yield joining_links(left)
 
-    return rows.repartition("_cell").sortWithinPartitions("_cell").mapInArrow(run, "_a long, _b long").distinct()
+    return rows.repartition("_cell").sortWithinPartitions("_cell", "_node").mapInArrow(run, "_a long, _b long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
@@ -335,7 +340,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     links = confirmed(hub_pairs(entries), sets).checkpoint()
     joined = components(links)
     placed = still_apart(entries, joined)
-    further = confirmed(listed_pairs(placed, sets), sets).checkpoint()
+    further = listed_pairs(placed, sets).checkpoint()
     roots = components(joined.select(F.col("_node").alias("_a"), F.col("_root").alias("_b")).union(further))
 
     members = classes.join(roots, "_node")

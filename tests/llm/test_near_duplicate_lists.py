@@ -1,4 +1,4 @@
-"""Candidate pairs of near-duplicate classes that share an inverted list, on made-up sets."""
+"""Links between near-duplicate classes that share an inverted list, on made-up sets."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 
 from filmtally.llm import near_duplicates
 from filmtally.llm.near_duplicates import confirmed, listed_pairs
+from tests.llm.test_components import plain_components
 
 
 def similar(x, y):
@@ -33,9 +34,25 @@ def test_listed_pairs_lose_no_link_and_drop_distant_sets(spark, monkeypatch, tog
     found = sorted(map(tuple, pairs.collect()))
     linked = [(a, b) for a in sorted(sets) for b in sorted(sets) if a < b and similar(sets[a], sets[b])]
     assert len(found) == len(set(found))
-    assert set(linked) <= set(found)
-    assert len(found) < 1.5 * len(linked)
-    assert sorted(map(tuple, confirmed(pairs, full).collect())) == linked
+    assert set(found) <= set(linked)
+    assert plain_components(found) == plain_components(linked)
+    joined = plain_components(linked)
+    fewest = len(joined) - len({root for _, root in joined})
+    assert len(found) == fewest if together > len(sets) else fewest <= len(found) < len(linked)
+    assert sorted(map(tuple, confirmed(pairs, full).collect())) == found
+
+
+def test_a_family_gives_fewer_links_than_it_has_classes(spark):
+    """All copies are similar to each other, in several lists; some are joined already."""
+    base = list(range(0, 3000, 7))
+    sets = {k: base[: 10 * k] + base[10 * k + 10 :] for k in range(40)}
+    full = spark.createDataFrame(list(sets.items()), "_node long, _hashes array<long>")
+    lists = [(h, k, len(v), 160, min(k, 30)) for k, v in sets.items() for h in (1, 2, 3)]
+    placed = spark.createDataFrame(lists, "_hash long, _node long, _n long, _shared int, _root long")
+    found = listed_pairs(placed, full).collect()
+    joined = [(k, 30) for k in range(31, 40)]
+    assert len(found) == 30
+    assert {root for _, root in plain_components([*map(tuple, found), *joined])} == {0}
 
 
 def test_maps_differ_in_no_more_bits_than_sets_in_elements():
