@@ -38,6 +38,7 @@ MAPPED = 800
 WIDEST = 4 * MAP_WORDS
 TOGETHER = 10_000  # classes of one list that are compared in one task
 ELEMENTS = 1 << 24  # shingles that their sets have in sum
+BITMAP = 1 << 15  # bits of one of Spark's bitmaps
 
 
 class Shingler:
@@ -96,6 +97,23 @@ def shingled(docs: DataFrame, size: int, kept: int | None) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), "text", run, f"doc_id {doc_type}, _n long, _f long, _g long, _hashes array<long>")
 
 
+def rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, a stored table of one column that ``rows`` has too.
+
+    Bitmaps of hashed keys, at 16 bits a key, reach every task and keep nearly
+    all other rows, with their texts or hashes, out of the shuffle of the join.
+    """
+    (key,) = keys.columns
+    maps = keys.count() * 16 // BITMAP + 1
+    place = F.pmod(F.xxhash64(key, F.lit(maps)), F.lit(maps * BITMAP))
+    map_of, bit = F.shiftright(place, 15), (place % BITMAP).cast("int")
+    bitmaps = keys.groupBy(map_of.alias("_map")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    likely = rows.withColumn("_map", map_of).join(F.broadcast(bitmaps), "_map").where(F.getbit(byte, bit % 8) == 1)
+    # Spark would move a semi join ahead of the bitmaps.
+    return likely.select(rows.columns).join(keys.distinct(), key).select(rows.columns)
+
+
 def needed_overlap(n: Column, kept: int) -> Column:
     """Fewest of its ``kept`` smallest hashes that a set of size ``n`` shares with the sketch of any set linked with it."""
     union = n * 4 / 3
@@ -130,7 +148,7 @@ def inverted_lists(sketches: DataFrame, sizes: DataFrame) -> DataFrame:
         .select("_node")
     )
     own = (
-        shared_hashes(sketches.join(stored(hopeful), "_node", "left_semi"), KEPT)
+        shared_hashes(rows_of(sketches, stored(hopeful)), KEPT)
         .groupBy("_node")
         .agg(F.sort_array(F.collect_list(F.struct("_df", "_hash"))).alias("_own"))
         .join(sizes, "_node")
@@ -332,8 +350,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     classes = with_words.groupBy("_node", "_n").agg(F.min("doc_id").alias("_id"))
     entries = stored(inverted_lists(with_words, classes.select("_node", "_n")))
 
-    indexed = classes.join(entries.select("_node").distinct(), "_node", "left_semi")
-    texts = docs.select("doc_id", "text").join(indexed.select(F.col("_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    indexed = stored(classes.join(entries.select("_node").distinct(), "_node", "left_semi").select("_node", F.col("_id").alias("doc_id")))
+    texts = rows_of(docs.select("doc_id", "text"), indexed.select("doc_id"))
     full = shingled(texts, shingle_words, None).withColumn("_node", node)
     sets = stored(full.join(indexed.select("_node"), "_node", "left_semi").select("_node", "_hashes").dropDuplicates(["_node"]))
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from filmtally.llm.near_duplicates import components
+from pyspark.sql import functions as F
+
+from filmtally.llm.near_duplicates import components, rows_of
 
 
 def plain_components(links):
@@ -37,3 +39,14 @@ def test_components_equal_a_search(spark):
 
 def test_no_links(spark):
     assert components(spark.createDataFrame([], "_a long, _b long")).count() == 0
+
+
+def test_few_rows_travel_to_be_chosen_by_key(spark):
+    """Rows of listed keys are found, repeated ones too; most others are left out before the join moves them."""
+    rows = spark.range(-20_000, 20_000).selectExpr("id div 2 AS doc_id", "'a text' AS text")
+    for one_of in (3, 500, 10**9):
+        keys = rows.select("doc_id").where(F.pmod(F.xxhash64("doc_id", F.lit("k")), F.lit(one_of)) == 0)
+        found, plain = rows_of(rows, keys), rows.join(keys, "doc_id", "left_semi")
+        assert found.columns == rows.columns and found.count() == plain.count() and found.exceptAll(plain).isEmpty()
+    plan = rows_of(rows, keys)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("getbit") > plan.index("Join Inner, (doc_id") and "LeftSemi" not in plan
